@@ -1,0 +1,108 @@
+"""Projections, predicates, joins, aggregates, windows and sorts with the semantics analysts expect.
+
+Most of these are one Spark call; the functions exist where the call needs care: NULL-safe
+deletes, blank tests that reject NULL, left joins used as anti joins, ordered running sums that
+keep the default RANGE frame, and top-k with a deterministic tie-breaker.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def project_columns(df: DataFrame, *cols: str) -> DataFrame:
+    return df.select(*cols)
+
+
+def project_computed(df: DataFrame, **exprs: Column) -> DataFrame:
+    """All columns plus aliased expressions."""
+    return df.select("*", *[e.alias(n) for n, e in exprs.items()])
+
+
+def filter_equals(df: DataFrame, col: str, value, ignore_case: bool = False) -> DataFrame:
+    """Compare with a literal; ``ignore_case`` lowers both sides (and forgoes Parquet pushdown)."""
+    if ignore_case:
+        return df.filter(F.lower(F.col(col)) == F.lower(F.lit(value)))
+    return df.filter(F.col(col) == F.lit(value))
+
+
+def filter_range(df: DataFrame, col: str, lo=None, hi=None, inclusive: bool = False) -> DataFrame:
+    c = F.col(col)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & ((c >= lo) if inclusive else (c > lo))
+    if hi is not None:
+        cond = cond & ((c <= hi) if inclusive else (c < hi))
+    return df.filter(cond)
+
+
+def filter_null(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
+    return df.filter(F.col(col).isNotNull() if negate else F.col(col).isNull())
+
+
+def filter_blank(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
+    """``= ''`` or ``<> ''`` on a text column; both reject NULL."""
+    if df.schema[col].dataType.simpleString() != "string":
+        raise TypeError(f"{col} is not a text column")
+    c = F.col(col)
+    return df.filter((c != F.lit("")) if negate else (c == F.lit("")))
+
+
+def count_equals_null(df: DataFrame, col: str) -> DataFrame:
+    """How many rows ``col = NULL`` matches (always none) beside how many are NULL."""
+    return df.agg(
+        F.count_if(F.col(col) == F.lit(None)).alias("equals_null_matches"),
+        F.count_if(F.col(col).isNull()).alias("is_null_matches"),
+    )
+
+
+def rename_columns(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Name an intermediate result, optionally renaming its columns (a CTE column list)."""
+    return df.toDF(*names) if names else df
+
+
+def filter_scalar(df: DataFrame, col: str, one_value: DataFrame, op: str = ">=") -> DataFrame:
+    """Compare with an uncorrelated one-value query, evaluated once as a scalar subquery."""
+    c, v = F.col(col), one_value.scalar()
+    return df.filter({">=": c >= v, ">": c > v, "<=": c <= v, "<": c < v, "=": c == v}[op])
+
+
+def join_left_is_null(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` with no match in ``right``: a left join plus IS NULL, run as an anti join.
+
+    The right side is reduced to its distinct keys first, so a hot key on that side costs one row.
+    """
+    return left.join(right.select(*on).distinct(), list(on), "left_anti")
+
+
+def join_peers(df: DataFrame, key: str, id_col: str, left_filter: Column | None = None) -> DataFrame:
+    """Pairs of different rows sharing ``key``: an equi-join with an inequality residual."""
+    a = df.alias("a")
+    if left_filter is not None:
+        a = df.filter(left_filter).alias("a")
+    b = df.alias("b")
+    return a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col(f"a.{id_col}") != F.col(f"b.{id_col}")))
+
+
+def running_sum(df: DataFrame, partition: Sequence[str], order: Column | str, expr: Column, name: str) -> DataFrame:
+    """Cumulative sum within a partition with the default RANGE frame: equal order keys share a total."""
+    w = Window.partitionBy(*partition).orderBy(order)
+    return df.withColumn(name, F.sum(expr).over(w))
+
+
+def number_rows(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], name: str = "row_num") -> DataFrame:
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w))
+
+
+def top_k(df: DataFrame, order: Column, tie_break: Sequence[Column], k: int = 10) -> DataFrame:
+    """The first ``k`` rows of a sort; runs as a per-partition top-k plus a final merge."""
+    return df.orderBy(order, *tie_break).limit(k)
+
+
+def sort_hidden_key(df: DataFrame, order: Sequence[Column | str], cols: Sequence[str]) -> DataFrame:
+    """Sort on columns that are not returned."""
+    return df.orderBy(*order).select(*cols)

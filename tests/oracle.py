@@ -1,0 +1,70 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = (
+    "case_reports vaccination_reports products warehouses employees customer_accounts "
+    "order_headers order_details property_transfers"
+).split()
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9) if abs(v) < 1e6 else float(f"{v:.12g}")
+    if isinstance(v, decimal.Decimal):
+        return str(v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    return v
+
+
+def norm_rows(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in rows]
+
+
+def spark_rows(df) -> list[tuple]:
+    return norm_rows([tuple(r) for r in df.collect()])
+
+
+def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duck(data_dir)
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    return names, norm_rows(rel.fetchall())
+
+
+def _key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+
+
+def assert_same(df, data_dir: str, sql: str, ordered_by: list[str] | None = None) -> None:
+    """Same columns, same multiset of rows; ``ordered_by`` also checks the sort keys' order."""
+    names, expected = sql_rows(data_dir, sql)
+    assert [n.lower() for n in names] == [c.lower() for c in df.columns], (names, df.columns)
+    got = spark_rows(df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
+    if ordered_by:
+        idx = [df.columns.index(c) for c in ordered_by]
+        assert [tuple(r[i] for i in idx) for r in got] == [tuple(r[i] for i in idx) for r in expected]
