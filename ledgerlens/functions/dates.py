@@ -19,13 +19,13 @@ MONTH_NAME_SHAPE = r"^[A-Za-z]+ \d{1,2}, \d{4}$"
 def parse_day_first(c: ColumnOrName) -> Column:
     """Parse ``d/m/yyyy`` (one- or two-digit day and month) into a date; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, F.lit("d/M/yyyy")))
+    return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, "d/M/yyyy"))
 
 
 def parse_month_name(c: ColumnOrName) -> Column:
     """Parse ``Month d, yyyy`` (``April 9, 2013``) into a date; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(MONTH_NAME_SHAPE), F.try_to_date(c, F.lit("MMMM d, yyyy")))
+    return F.when(c.rlike(MONTH_NAME_SHAPE), F.try_to_date(c, "MMMM d, yyyy"))
 
 
 def month_of(d: ColumnOrName) -> Column:
