@@ -470,3 +470,42 @@ SELECT
     WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_number = c.sales_rep_employee_number))
     AS customers_without_rep
 """
+
+
+def rep_hierarchy_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.operators.hierarchy import rep_hierarchy_order_rollup as rollup
+
+    employees, customers, orders = _t(spark, data_dir, "employees", "customer_accounts", "order_headers")
+    return rollup(employees, customers, orders)
+
+
+REP_HIERARCHY_ORDER_ROLLUP_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT e.employee_number AS member, e.reports_to AS ancestor
+  FROM employees e JOIN employees m ON e.reports_to = m.employee_number
+), closure(member, ancestor) AS (
+  SELECT member, ancestor FROM edges
+  UNION
+  SELECT c.member, e.ancestor FROM closure c JOIN edges e ON c.ancestor = e.member
+), direct AS (
+  SELECT c.sales_rep_employee_number AS employee_number, COUNT(*) AS n
+  FROM customer_accounts c JOIN order_headers o ON o.customer_number = c.customer_number
+  GROUP BY 1
+), cyc AS (
+  SELECT DISTINCT member AS x FROM closure WHERE member = ancestor
+), team AS (
+  SELECT employee_number AS leader, employee_number AS member FROM employees
+  UNION
+  SELECT ancestor, member FROM closure
+)
+SELECT e.employee_number, e.reports_to, CAST(COALESCE(d.n, 0) AS BIGINT) AS direct_orders,
+       (SELECT COUNT(*) FROM team t WHERE t.leader = e.employee_number) AS team_size,
+       (SELECT CAST(COALESCE(SUM(d2.n), 0) AS BIGINT)
+          FROM team t LEFT JOIN direct d2 ON d2.employee_number = t.member
+         WHERE t.leader = e.employee_number) AS team_orders,
+       CASE WHEN EXISTS (SELECT 1 FROM closure c JOIN cyc ON c.ancestor = cyc.x WHERE c.member = e.employee_number)
+            THEN NULL
+            ELSE CAST((SELECT COUNT(DISTINCT ancestor) FROM closure c WHERE c.member = e.employee_number) AS INTEGER)
+       END AS depth
+FROM employees e LEFT JOIN direct d ON d.employee_number = e.employee_number
+"""

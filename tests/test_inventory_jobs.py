@@ -36,6 +36,7 @@ CASES = [
     (jobs.inventory_reorganization_report, jobs.INVENTORY_REORGANIZATION_REPORT_SQL, None),
     (jobs.unsold_stock_value, jobs.UNSOLD_STOCK_VALUE_SQL, None),
     (jobs.order_book_integrity_audit, jobs.ORDER_BOOK_INTEGRITY_AUDIT_SQL, None),
+    (jobs.rep_hierarchy_order_rollup, jobs.REP_HIERARCHY_ORDER_ROLLUP_SQL, None),
 ]
 
 
