@@ -83,9 +83,9 @@ def running_total_by_day(
     return joined.drop("__k", "__d")
 
 
-def _country_days(cases: DataFrame) -> DataFrame:
+def _country_days(cases: DataFrame, already_latest: bool = False) -> DataFrame:
     """Latest report per (location, date text), country rows only, with the parsed day."""
-    latest = latest_reports(cases, ["location", "date"])
+    latest = cases if already_latest else latest_reports(cases, ["location", "date"])
     return latest.filter(_country()).withColumn("report_date", parse_day_first("date")).filter(
         F.col("report_date").isNotNull()
     )
@@ -297,16 +297,33 @@ def continent_daily_totals(cases: DataFrame) -> DataFrame:
     )
 
 
-def global_daily_totals(cases: DataFrame) -> DataFrame:
-    """New cases, new deaths and the death percentage per calendar day over countries."""
+def global_daily_totals(cases: DataFrame, already_latest: bool = False) -> DataFrame:
+    """New cases, new deaths and the death percentage per calendar day over countries, from the
+    latest report of each location and day (``already_latest`` skips that reduction)."""
     return (
-        _country_days(cases)
+        _country_days(cases, already_latest)
         .groupBy("report_date")
         .agg(F.sum("new_cases").alias("new_cases"), F.sum(leading_integer("new_deaths")).alias("new_deaths"))
         .withColumn("death_pct", percent("new_deaths", "new_cases"))
     )
 
 
+def rolling_doses_by_day(vacc: DataFrame, already_latest: bool = False) -> DataFrame:
+    """Chronological running doses per location from the latest report of each location and day.
+
+    One row per (location, parsed day): new_vaccinations (NULL if blank or NULL) and the running
+    total with missing doses counted as 0. A location's window holds one row per reported day.
+    """
+    latest = vacc if already_latest else latest_reports(vacc, ["location", "date"])
+    days = latest.select(
+        "location",
+        parse_day_first("date").alias("report_date"),
+        leading_integer(blank_to_null("new_vaccinations")).alias("new_vaccinations"),
+    ).filter(F.col("report_date").isNotNull())
+    w = Window.partitionBy("location").orderBy("report_date")
+    return days.withColumn("rolling_vaccinations", F.sum(F.coalesce("new_vaccinations", F.lit(0))).over(w))
+
+
 def location_peak_day(cases: DataFrame) -> DataFrame:
     """Per country, the earliest day with the most new cases, that count and the total then."""
     days = _country_days(cases).filter(F.col("new_cases").isNotNull())

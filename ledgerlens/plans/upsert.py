@@ -56,7 +56,8 @@ class LatestTable:
         self.newest = newest
         self.ascending_ties = list(ascending_ties)
 
-    def _reduce(self, df: DataFrame) -> DataFrame:
+    def reduce(self, df: DataFrame) -> DataFrame:
+        """Latest row per key of ``df`` under this table's ordering."""
         return latest_by(df, self.keys, self.newest, self.ascending_ties)
 
     def merged_batches(self) -> set[str]:
@@ -69,7 +70,7 @@ class LatestTable:
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge one batch; merging the same id again replaces it with the same rows."""
-        reduced = self._reduce(batch).withColumn(BATCH, F.lit(str(batch_id)))
+        reduced = self.reduce(batch).withColumn(BATCH, F.lit(str(batch_id)))
         (
             reduced.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -84,10 +85,13 @@ class LatestTable:
             if str(batch_id) not in done:
                 self.merge(batch, batch_id)
 
+    def log(self) -> DataFrame:
+        """Every merged row, without the batch column."""
+        return self.spark.read.parquet(self.path).drop(BATCH)
+
     def current(self) -> DataFrame:
         """The table as it stands: the latest row per key over every merged batch."""
-        log = self.spark.read.parquet(self.path).drop(BATCH)
-        return self._reduce(log)
+        return self.reduce(self.log())
 
     def compact(self, path: str, base_id: str = "base") -> "LatestTable":
         """Write the current rows as the single base batch of a new table at ``path``.

@@ -1,6 +1,6 @@
 """Reading raw tables with declared schemas, the catalog, and shared storage for outputs."""
 
-from ledgerlens.sources.tables import SCHEMAS, read_stream, read_table, table_path
+from ledgerlens.sources.tables import SCHEMAS, read_stream, read_table, stream_glob, table_path
 from ledgerlens.sources.storage import new_run_dir, read_snapshot, shared_root, write_snapshot
 from ledgerlens.sources.catalog import (
     create_staging_table,
@@ -15,6 +15,7 @@ __all__ = [
     "SCHEMAS",
     "read_stream",
     "read_table",
+    "stream_glob",
     "table_path",
     "new_run_dir",
     "read_snapshot",

@@ -156,8 +156,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_glob(data_dir: str, name: str) -> str:
+    """A file pattern matching table ``name`` under ``data_dir``, whether one file or a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's Parquet files as a stream with its declared schema."""
+    """Read a table's Parquet files (a folder or a file pattern) as a stream with its declared
+    schema; files that appear later are picked up by later micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
