@@ -12,19 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.storage import shared_root
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/ledgerlens/rdd-checkpoints")
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 
 def reporting_closure(employees: DataFrame) -> DataFrame:
     """All (member, ancestor) pairs where ``ancestor`` is reached from ``member`` by one or more
     ``reports_to`` steps through existing employees."""
-    _ensure_checkpoint_dir(employees)
+    ensure_checkpoint_dir(employees.sparkSession)
     staff = employees.select("employee_number", "reports_to")
     edges = (
         staff.alias("e")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import parcel_cities
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 CODE, QTY = "product_code", "quantity_ordered"
 
@@ -96,11 +97,14 @@ def approx_heavy_hitter_products(lines: DataFrame, threshold: float = 0.01, coun
     summaries = lines.select(CODE, QTY).filter(F.col(CODE).isNotNull() & F.col(QTY).isNotNull()).mapInPandas(
         _misra_gries(counters), schema=f"{CODE} string, weight bigint, total bigint"
     )
-    merged = summaries.groupBy(CODE).agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-    grand = merged.filter(F.col(CODE).isNull()).select(F.col("total").alias("__grand"), F.lit(1).alias("__one"))
-    codes = merged.filter(F.col(CODE).isNotNull()).withColumn("__one", F.lit(1))
-    shares = codes.join(F.broadcast(grand), "__one").select(
-        CODE, (F.col("weight").cast("double") / F.col("__grand").cast("double")).alias("approx_share")
+    # The merged summaries hold at most ``counters`` rows per input partition. They are
+    # checkpointed to shared storage, so the shares and the grand total (the row without a
+    # code) both read them from there and the lines are scanned once.
+    ensure_checkpoint_dir(lines.sparkSession)
+    merged = summaries.groupBy(CODE).agg(F.sum("weight").alias("weight"), F.sum("total").alias("total")).checkpoint()
+    grand = merged.filter(F.col(CODE).isNull()).select("total").scalar()
+    shares = merged.filter(F.col(CODE).isNotNull()).select(
+        CODE, (F.col("weight").cast("double") / grand.cast("double")).alias("approx_share")
     )
     slack = 1.0 / (counters + 1)
     return shares.filter(F.col("approx_share") >= F.lit(threshold - slack)).orderBy(F.col("approx_share").desc())

@@ -24,6 +24,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared folder when the context has no folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/ledgerlens/rdd-checkpoints")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/ledgerlens/{purpose}/run-{uuid.uuid4().hex}"
