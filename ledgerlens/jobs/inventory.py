@@ -509,3 +509,46 @@ SELECT e.employee_number, e.reports_to, CAST(COALESCE(d.n, 0) AS BIGINT) AS dire
        END AS depth
 FROM employees e LEFT JOIN direct d ON d.employee_number = e.employee_number
 """
+
+
+def product_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    products, lines = _t(spark, data_dir, "products", "order_details")
+    return inv.product_margin_report(products, lines)
+
+
+PRODUCT_MARGIN_REPORT_SQL = """
+WITH cat AS (
+  SELECT product_code, product_name, buy_price, msrp FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY product_code ORDER BY product_name, buy_price, msrp) AS rn
+    FROM products WHERE product_code IS NOT NULL
+  ) WHERE rn = 1
+), per_code AS (
+  SELECT product_code, SUM(quantity_ordered) AS units, SUM(quantity_ordered * price_each) AS revenue
+  FROM order_details GROUP BY product_code
+), m AS (
+  SELECT c.product_code, c.product_name, CAST(p.units AS BIGINT) AS units,
+         CAST(p.revenue AS DECIMAL(38,2)) AS revenue,
+         CAST(p.units * c.buy_price AS DECIMAL(38,2)) AS cost, c.msrp
+  FROM cat c JOIN per_code p ON c.product_code = p.product_code
+)
+SELECT product_code, product_name, units, revenue, cost, CAST(revenue - cost AS DECIMAL(38,2)) AS gross_margin,
+       CAST(revenue - cost AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) * 100 AS margin_pct,
+       100 - (CAST(revenue AS DOUBLE) / NULLIF(CAST(units AS DOUBLE), 0)) / NULLIF(CAST(msrp AS DOUBLE), 0) * 100
+         AS discount_from_list_pct
+FROM m
+"""
+
+
+def warehouse_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouses, products = _t(spark, data_dir, "warehouses", "products")
+    return inv.warehouse_capacity_use(warehouses, products)
+
+
+WAREHOUSE_CAPACITY_USE_SQL = """
+WITH stock AS (SELECT warehouse_code, SUM(quantity_in_stock) AS s FROM products GROUP BY warehouse_code)
+SELECT w.warehouse_code, w.warehouse_name, w.warehouse_pct_cap, CAST(COALESCE(s.s, 0) AS BIGINT) AS total_inventory,
+       CAST(COALESCE(s.s, 0) AS DOUBLE) / NULLIF(CAST(w.warehouse_pct_cap AS DOUBLE), 0) * 100 AS implied_capacity,
+       CAST(COALESCE(s.s, 0) AS DOUBLE) / NULLIF(CAST(w.warehouse_pct_cap AS DOUBLE), 0) * 100
+         - CAST(COALESCE(s.s, 0) AS DOUBLE) AS free_capacity
+FROM warehouses w LEFT JOIN stock s ON w.warehouse_code = s.warehouse_code
+"""

@@ -153,12 +153,16 @@ def _null_safe_keys(keys: Sequence[str]) -> tuple[list[Column], list[str]]:
 
 
 def find_duplicates(
-    df: DataFrame, keys: Sequence[str] = SALE_KEYS, id_col: str = "unique_id", bucket_width: int = 1 << 16
+    df: DataFrame, keys: Sequence[str] = SALE_KEYS, id_col: str = "unique_id", bucket_bits: int = 16
 ) -> DataFrame:
     """Rows after the lowest id of their group of equal ``keys`` (NULL equal to NULL), with
-    ``row_num``, their 1-based rank by id in the group."""
+    ``row_num``, their 1-based rank by id in the group.
+
+    Ids are split into buckets of ``2 ** bucket_bits`` consecutive values (an exact integer
+    shift), so one (group, bucket) window holds at most that many rows.
+    """
     key_cols, gk = _null_safe_keys(keys)
-    base = df.select("*", *key_cols, F.floor(F.col(id_col) / F.lit(bucket_width)).alias("__bucket"))
+    base = df.select("*", *key_cols, F.shiftright(F.col(id_col).cast("bigint"), bucket_bits).alias("__bucket"))
     sizes = base.groupBy(*gk, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*gk).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*gk, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

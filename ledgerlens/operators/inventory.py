@@ -523,3 +523,55 @@ def order_book_integrity_audit(
         orders_without_lines.cast("bigint").alias("orders_without_lines"),
         customers_without_rep.cast("bigint").alias("customers_without_rep"),
     )
+
+
+def product_margin_report(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Realised revenue against cost at buy price, per product with sales.
+
+    Per code: units and exact revenue from the lines (summed before the join), cost = units x
+    buy_price, gross margin, margin as a percentage of revenue, and the mean realised price's
+    discount from list price (msrp). Should catalogue copies disagree, the smallest
+    (name, buy price, list price) wins.
+    """
+    catalogue = (
+        products.filter(F.col(CODE).isNotNull())
+        .groupBy(CODE)
+        .agg(F.min(F.struct(NAME, "buy_price", "msrp")).alias("__p"))
+        .select(CODE, F.col(f"__p.{NAME}").alias(NAME), "__p.buy_price", "__p.msrp")
+    )
+    per_code = lines.groupBy(CODE).agg(
+        F.sum(QTY).alias("units"), F.sum(_line_revenue(lines)).alias("__revenue")
+    )
+    joined = catalogue.join(per_code, CODE)
+    revenue = F.col("__revenue").cast(MONEY_TOTAL)
+    cost = (F.col("units").cast("decimal(20,0)") * F.col("buy_price")).cast(MONEY_TOTAL)
+    return joined.select(
+        CODE,
+        NAME,
+        "units",
+        revenue.alias("revenue"),
+        cost.alias("cost"),
+        (revenue - cost).cast(MONEY_TOTAL).alias("gross_margin"),
+        safe_ratio(revenue - cost, revenue, 100.0).alias("margin_pct"),
+        (F.lit(100.0) - safe_ratio(safe_ratio(revenue, "units"), "msrp", 100.0)).alias("discount_from_list_pct"),
+    )
+
+
+def warehouse_capacity_use(warehouses: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock per warehouse against the share of capacity the warehouse reports in use.
+
+    The implied capacity is stock / (pct_cap / 100) and the free capacity what remains; both
+    NULL when the reported share is 0. Products match warehouses by exact code.
+    """
+    stock = products.groupBy("warehouse_code").agg(F.sum(STOCK).alias("__stock"))
+    joined = warehouses.join(stock, "warehouse_code", "left")
+    total = F.coalesce("__stock", F.lit(0)).cast("bigint")
+    capacity = safe_ratio(total, F.col("warehouse_pct_cap"), 100.0)
+    return joined.select(
+        "warehouse_code",
+        "warehouse_name",
+        "warehouse_pct_cap",
+        total.alias("total_inventory"),
+        capacity.alias("implied_capacity"),
+        (capacity - total).alias("free_capacity"),
+    )

@@ -37,6 +37,8 @@ CASES = [
     (jobs.unsold_stock_value, jobs.UNSOLD_STOCK_VALUE_SQL, None),
     (jobs.order_book_integrity_audit, jobs.ORDER_BOOK_INTEGRITY_AUDIT_SQL, None),
     (jobs.rep_hierarchy_order_rollup, jobs.REP_HIERARCHY_ORDER_ROLLUP_SQL, None),
+    (jobs.product_margin_report, jobs.PRODUCT_MARGIN_REPORT_SQL, None),
+    (jobs.warehouse_capacity_use, jobs.WAREHOUSE_CAPACITY_USE_SQL, None),
 ]
 
 

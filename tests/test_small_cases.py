@@ -265,13 +265,13 @@ def test_duplicates_with_null_keys(spark):
     assert sorted(kept + list(dups)) == [3, 4, 7, 9]
 
 
-def test_duplicate_numbering_independent_of_bucket_width(spark):
+def test_duplicate_numbering_independent_of_bucket_size(spark):
     # made-up groups: 3 keys, ids spread so that narrow buckets split every group
     rows = [{"unique_id": i * 7 + 1, "parcel_id": f"P{i % 3}", "sale_date": "x", "sale_price": "1",
              "legal_reference": "L"} for i in range(60)]
     df = _transfers(spark, rows)
     wide = sorted(tuple(r) for r in cleaning.find_duplicates(df).select("unique_id", "row_num").collect())
-    narrow = sorted(tuple(r) for r in cleaning.find_duplicates(df, bucket_width=4).select("unique_id", "row_num").collect())
+    narrow = sorted(tuple(r) for r in cleaning.find_duplicates(df, bucket_bits=2).select("unique_id", "row_num").collect())
     assert wide == narrow and len(wide) == 57
 
 
