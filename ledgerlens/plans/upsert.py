@@ -13,17 +13,23 @@ batch:
   skipping batch ids already present.
 
 ``compact`` folds a long log into a new table holding one base batch.
+
+With ``bucket_by`` (an expression over the key columns) the log is also partitioned by a hash
+bucket of that expression. Every version of a key lands in the same bucket, so a job that only
+needs the keys one batch touched reads just those buckets: partition pruning at file listing,
+instead of a scan of the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "merge_batch"
+BUCKET = "merge_bucket"
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], newest: str, ascending_ties: Sequence[str] = ()) -> DataFrame:
@@ -49,12 +55,24 @@ class LatestTable:
         keys: Sequence[str],
         newest: str = "reported_at",
         ascending_ties: Sequence[str] = (),
+        bucket_by: Callable[[], Column] | None = None,
+        buckets: int = 64,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.newest = newest
         self.ascending_ties = list(ascending_ties)
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+
+    def bucket(self) -> Column:
+        """The hash bucket of a row (only with ``bucket_by``)."""
+        return F.pmod(F.xxhash64(self.bucket_by()), F.lit(self.buckets)).cast("int")
+
+    def touched_buckets(self, batch: DataFrame) -> list[int]:
+        """The buckets a batch's rows fall in: at most ``buckets`` small values."""
+        return sorted(r[0] for r in batch.select(self.bucket().alias(BUCKET)).distinct().collect())
 
     def reduce(self, df: DataFrame) -> DataFrame:
         """Latest row per key of ``df`` under this table's ordering."""
@@ -71,10 +89,14 @@ class LatestTable:
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge one batch; merging the same id again replaces it with the same rows."""
         reduced = self.reduce(batch).withColumn(BATCH, F.lit(str(batch_id)))
+        partitions = [BATCH]
+        if self.bucket_by is not None:
+            reduced = reduced.withColumn(BUCKET, self.bucket())
+            partitions = [BUCKET, BATCH]
         (
             reduced.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(*partitions)
             .parquet(self.path)
         )
 
@@ -85,9 +107,12 @@ class LatestTable:
             if str(batch_id) not in done:
                 self.merge(batch, batch_id)
 
-    def log(self) -> DataFrame:
-        """Every merged row, without the batch column."""
-        return self.spark.read.parquet(self.path).drop(BATCH)
+    def log(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Every merged row (of the given buckets only, when given), without the log columns."""
+        df = self.spark.read.parquet(self.path)
+        if buckets is not None and self.bucket_by is not None:
+            df = df.filter(F.col(BUCKET).isin([int(b) for b in buckets]))
+        return df.drop(BATCH, BUCKET)
 
     def current(self) -> DataFrame:
         """The table as it stands: the latest row per key over every merged batch."""
@@ -98,7 +123,9 @@ class LatestTable:
 
         The old log is left in place; callers switch to the returned table.
         """
-        compacted = LatestTable(self.spark, path, self.keys, self.newest, self.ascending_ties)
+        compacted = LatestTable(
+            self.spark, path, self.keys, self.newest, self.ascending_ties, self.bucket_by, self.buckets
+        )
         compacted.merge(self.current(), base_id)
         return compacted
 

@@ -74,7 +74,10 @@ def start_global_daily(
     latest reports of those days only. A day left with no country rows is written as absent.
     """
     paths = _paths(out_dir)
-    latest = LatestTable(spark, paths["latest"], ["location", "date"])
+    # bucketed by calendar day, so a micro-batch reads back only the days it touched
+    latest = LatestTable(
+        spark, paths["latest"], ["location", "date"], bucket_by=lambda: parse_day_first("date")
+    )
     results = ResultLog(spark, paths["results"], ["report_date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -84,8 +87,9 @@ def start_global_daily(
         touched_days = touched_texts.select(parse_day_first("date").alias("report_date")).where(
             F.col("report_date").isNotNull()
         ).distinct()
-        # Every date text that parses to a touched day: other spellings of the same day count too.
-        log = latest.log().withColumn("__day", parse_day_first("date"))
+        # Every date text that parses to a touched day: other spellings of the same day share
+        # its bucket and count too.
+        log = latest.log(latest.touched_buckets(batch)).withColumn("__day", parse_day_first("date"))
         same_days = log.join(touched_days.withColumnRenamed("report_date", "__day"), "__day", "left_semi")
         rows = latest.reduce(same_days.drop("__day"))
         totals = global_daily_totals(rows, already_latest=True).withColumn("present", F.lit(True))
@@ -114,14 +118,16 @@ def start_rolling_vaccinations(
     series of the locations it touches (one row per reported day) from the merged reports.
     """
     paths = _paths(out_dir)
-    latest = LatestTable(spark, paths["latest"], ["location", "date"])
+    # bucketed by location, so a micro-batch reads back only the locations it touched
+    latest = LatestTable(spark, paths["latest"], ["location", "date"], bucket_by=lambda: F.col("location"))
     results = ResultLog(spark, paths["results"], ["location", "report_date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         latest.merge(batch, _batch_name(batch_id))
         touched = batch.select("location").distinct()
-        rows = latest.reduce(latest.log().join(touched, "location", "left_semi"))
+        log = latest.log(latest.touched_buckets(batch))
+        rows = latest.reduce(log.join(touched, "location", "left_semi"))
         results.write(rolling_doses_by_day(rows, already_latest=True), batch_id)
         batch.unpersist()
 
