@@ -3,7 +3,9 @@
 The time-series models are small closed-form fits computed per series with ``groupBy``
 aggregates (sums of t, y, t*y and t*t give ordinary least squares), so a series never leaves
 Spark and the number of series can grow without limit. Each series holds one row per month or
-week, so its size is bounded by the calendar, not by the data volume.
+week, so its size is bounded by the calendar, not by the data volume. The history is
+checkpointed to shared storage once, so the several fits that read it do not rescan the raw
+tables.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import whole_dollars
 from ledgerlens.operators.epidemic import _country_days
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 CODE = "product_code"
 
@@ -65,7 +68,8 @@ def monthly_demand_forecast(
 ) -> DataFrame:
     """Units per product line for the ``horizon`` months after the history, from a linear trend
     times a calendar-month seasonal index fitted on the monthly history."""
-    hist = monthly_line_units(products, lines, orders, history_end).withColumn("cal", F.col("m") % 12)
+    ensure_checkpoint_dir(lines.sparkSession)
+    hist = monthly_line_units(products, lines, orders, history_end).withColumn("cal", F.col("m") % 12).checkpoint()
     level = hist.groupBy("product_line").agg(F.avg("units").alias("__mean"))
     season = (
         hist.groupBy("product_line", "cal").agg(F.avg("units").alias("__cal_mean"))
@@ -112,9 +116,10 @@ def case_trend_forecast(cases: DataFrame, weeks: int = 4, history_weeks: int = 8
     """Each country's weekly new cases for the ``weeks`` weeks after its last reported week,
     from a log-linear trend over its last ``history_weeks`` complete weeks (negatives read as 0)."""
     # week number counted from Monday 1970-01-05 (day 4 of the epoch)
+    ensure_checkpoint_dir(cases.sparkSession)
     weekly = weekly_country_cases(cases, history_end).withColumn(
         "w", ((F.unix_date("week_start") - 4) / 7).cast("int")
-    )
+    ).checkpoint()
     last = weekly.groupBy("location").agg(F.max("w").alias("__last"))
     # the last week may be partial, so the fit uses the complete weeks before it
     recent = weekly.join(last, "location").filter(

@@ -474,24 +474,27 @@ def order_book_integrity_audit(
 ) -> DataFrame:
     """One row of referential and duplicate counts over the order book.
 
-    Lines are scanned once for the reference checks (joined against distinct order numbers and
-    distinct product codes) and once more for exact duplicates; every other count is a scalar
-    subquery over a small table.
+    Lines are grouped once by all their columns (a partial aggregate, so repeated lines cost one
+    row per task); the group counts give the duplicates and, joined against distinct order
+    numbers and distinct product codes, weighted reference checks. The other counts are scalar
+    subqueries over the smaller tables.
     """
+    grouped = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("__n"))
     known_orders = orders.select("order_number").distinct().withColumn("__has_order", F.lit(True))
     known_codes = _distinct_codes(products).withColumn("__has_product", F.lit(True))
-    checked = lines.join(known_orders, "order_number", "left").join(known_codes, CODE, "left")
+    checked = grouped.join(known_orders, "order_number", "left").join(known_codes, CODE, "left")
+    n = F.col("__n")
     line_counts = checked.agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("__has_order").isNull()).alias("lines_unknown_order"),
-        F.count_if(F.col("order_number") == 0).alias("lines_order_zero"),
-        F.count_if(F.col("__has_product").isNull()).alias("lines_unknown_product"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("line_count"),
+        F.coalesce(F.sum(F.when(F.col("__has_order").isNull(), n)), F.lit(0)).cast("bigint").alias("lines_unknown_order"),
+        F.coalesce(F.sum(F.when(F.col("order_number") == 0, n)), F.lit(0)).cast("bigint").alias("lines_order_zero"),
+        F.coalesce(F.sum(F.when(F.col("__has_product").isNull(), n)), F.lit(0)).cast("bigint").alias("lines_unknown_product"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("duplicate_lines"),
     )
-    duplicate_lines = lines.groupBy(*lines.columns).count().agg(F.sum(F.col("count") - 1)).scalar()
-    product_rows = products.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(CODE).isNull()).alias("null_code")
+    product_counts = products.groupBy(*products.columns).agg(F.count(F.lit(1)).alias("__n")).agg(
+        F.coalesce(F.sum(F.when(F.col(CODE).isNull(), F.col("__n"))), F.lit(0)).alias("null_code"),
+        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("duplicates"),
     )
-    duplicate_products = products.groupBy(*products.columns).count().agg(F.sum(F.col("count") - 1)).scalar()
     unknown_warehouse = (
         products.join(warehouses.select("warehouse_code").distinct(), "warehouse_code", "left_anti")
         .agg(F.count(F.lit(1)))
@@ -516,9 +519,9 @@ def order_book_integrity_audit(
         "lines_unknown_order",
         "lines_order_zero",
         "lines_unknown_product",
-        F.coalesce(duplicate_lines, F.lit(0)).cast("bigint").alias("duplicate_lines"),
-        product_rows.select("null_code").scalar().cast("bigint").alias("products_null_code"),
-        F.coalesce(duplicate_products, F.lit(0)).cast("bigint").alias("duplicate_product_rows"),
+        "duplicate_lines",
+        product_counts.select("null_code").scalar().cast("bigint").alias("products_null_code"),
+        product_counts.select("duplicates").scalar().cast("bigint").alias("duplicate_product_rows"),
         unknown_warehouse.cast("bigint").alias("products_unknown_warehouse"),
         orders_without_lines.cast("bigint").alias("orders_without_lines"),
         customers_without_rep.cast("bigint").alias("customers_without_rep"),
