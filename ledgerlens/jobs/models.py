@@ -1,5 +1,5 @@
 """Forecasting and prediction jobs. Their results have no single right answer, so they have
-no SQL statement; the tests judge them by held-out accuracy and by exact recovery of series
+no SQL statement; the tests assess them by held-out accuracy and by exact recovery of series
 built to follow the model."""
 
 from __future__ import annotations

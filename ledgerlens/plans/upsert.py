@@ -135,8 +135,8 @@ def arrival_batches(df: DataFrame, arrival: Column, label: str = "batch") -> lis
 
     Only the distinct batch values reach the driver; every batch stays a lazy DataFrame.
     """
-    values = sorted(r[0] for r in df.select(arrival.alias("__b")).distinct().collect() if r[0] is not None)
-    out = [(f"{label}-{v}", df.filter(arrival == F.lit(v))) for v in values]
-    if df.filter(arrival.isNull()).limit(1).count():
+    found = [r[0] for r in df.select(arrival.alias("__b")).distinct().collect()]
+    out = [(f"{label}-{v}", df.filter(arrival == F.lit(v))) for v in sorted(v for v in found if v is not None)]
+    if any(v is None for v in found):
         out.append((f"{label}-none", df.filter(arrival.isNull())))
     return out

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerlens.jobs import approximate as jobs
-from tests.oracle import duck
+from tests.sql_check import duck
 
 
 @pytest.fixture(params=["odd", "sf0.01"])

@@ -7,7 +7,7 @@ import pytest
 from ledgerlens.jobs import cleaning as jobs
 from ledgerlens.operators import cleaning as cln
 from ledgerlens.sources import read_table
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def _pipeline(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Forecasts and the price model, judged by held-out accuracy and by exact recovery."""
+"""Forecasts and the price model, assessed by held-out accuracy and by exact recovery."""
 
 import datetime
 import math

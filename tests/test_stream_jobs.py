@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.jobs import streams as jobs
 from ledgerlens.sources import read_stream, read_table
 from ledgerlens.streaming import aggregates, reports
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (jobs.case_report_latest_stream, jobs.CASE_REPORT_LATEST_STREAM_SQL),

@@ -106,9 +106,9 @@ def test_latest_table_resumes_after_a_stop(spark, data_root):
     assert table.merged_batches() == {batches[0][0]}
     table.merge_all(batches)
     assert table.merged_batches() == {b for b, _ in batches}
-    reference = LatestTable(spark, new_run_dir(spark, "test-upsert"), ["iso_code", "date"], ascending_ties=["location"])
-    reference.merge(reports, "all")
-    assert _sorted(table.current()) == _sorted(reference.current())
+    whole = LatestTable(spark, new_run_dir(spark, "test-upsert"), ["iso_code", "date"], ascending_ties=["location"])
+    whole.merge(reports, "all")
+    assert _sorted(table.current()) == _sorted(whole.current())
 
 
 def test_ingest_partitions_the_input(spark, data_root):
