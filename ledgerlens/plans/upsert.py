@@ -91,7 +91,8 @@ class LatestTable:
         reduced = self.reduce(batch).withColumn(BATCH, F.lit(str(batch_id)))
         partitions = [BATCH]
         if self.bucket_by is not None:
-            reduced = reduced.withColumn(BUCKET, self.bucket())
+            # one writer per bucket: each bucket of a batch becomes one file, not one per task
+            reduced = reduced.withColumn(BUCKET, self.bucket()).repartition(BUCKET)
             partitions = [BUCKET, BATCH]
         (
             reduced.write.mode("overwrite")

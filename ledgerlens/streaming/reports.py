@@ -66,17 +66,20 @@ def read_case_report_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- global daily totals -------------------------------------------------------------------------------
 
 def start_global_daily(
-    spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute"
+    spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute",
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep per-day global new cases and deaths current as case reports arrive.
 
     Each micro-batch recomputes the totals of the calendar days it touches from the merged
     latest reports of those days only. A day left with no country rows is written as absent.
+    The merged reports are kept in ``buckets`` day buckets; raise it for large tables so a
+    micro-batch reads a smaller share of them.
     """
     paths = _paths(out_dir)
     # bucketed by calendar day, so a micro-batch reads back only the days it touched
     latest = LatestTable(
-        spark, paths["latest"], ["location", "date"], bucket_by=lambda: parse_day_first("date")
+        spark, paths["latest"], ["location", "date"], bucket_by=lambda: parse_day_first("date"), buckets=buckets
     )
     results = ResultLog(spark, paths["results"], ["report_date"])
 
@@ -110,16 +113,20 @@ def read_global_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- running doses -------------------------------------------------------------------------------------------
 
 def start_rolling_vaccinations(
-    spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute"
+    spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute",
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Maintain each location's chronological running doses as vaccination reports arrive.
 
     A late report changes the totals of all later days, so each micro-batch recomputes the whole
-    series of the locations it touches (one row per reported day) from the merged reports.
+    series of the locations it touches (one row per reported day) from the merged reports, kept
+    in ``buckets`` location buckets.
     """
     paths = _paths(out_dir)
     # bucketed by location, so a micro-batch reads back only the locations it touched
-    latest = LatestTable(spark, paths["latest"], ["location", "date"], bucket_by=lambda: F.col("location"))
+    latest = LatestTable(
+        spark, paths["latest"], ["location", "date"], bucket_by=lambda: F.col("location"), buckets=buckets
+    )
     results = ResultLog(spark, paths["results"], ["location", "report_date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
