@@ -164,15 +164,17 @@ def never_sold(products: DataFrame, lines: DataFrame) -> DataFrame:
 def product_line_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct orders and units per product line, most orders first.
 
-    Lines are first reduced to one row per (code, order); the distinct count then runs over
-    those rows after the catalogue join.
+    Lines are first reduced to one row per (code, order); after the catalogue join they are
+    reduced again per (line, order), so the distinct count is a plain count with no row
+    expansion.
     """
     per_code_order = lines.groupBy(CODE, "order_number").agg(F.sum(QTY).alias("__units"))
     joined = products.select(CODE, "product_line").join(per_code_order, CODE)
+    per_line_order = joined.groupBy("product_line", "order_number").agg(F.sum("__units").alias("__units"))
     return (
-        joined.groupBy("product_line")
+        per_line_order.groupBy("product_line")
         .agg(
-            F.count_distinct("order_number").alias("total_orders"),
+            F.count(F.lit(1)).alias("total_orders"),
             F.sum("__units").alias("total_quantity"),
         )
         .orderBy(F.col("total_orders").desc())
@@ -315,7 +317,12 @@ def warehouse_closure_scenarios(warehouses: DataFrame, products: DataFrame) -> D
 # --- revenue and integrity --------------------------------------------------------------------------
 
 def monthly_product_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Units, exact revenue and distinct orders per product and calendar month, years apart."""
+    """Units, exact revenue and distinct orders per product and calendar month, years apart.
+
+    Two-level aggregation: lines are first summed per (product, month, order), then counted per
+    (product, month), so the distinct order count needs no row expansion, and a best-selling
+    product spreads over its many orders in the first shuffle.
+    """
     dated = lines.join(
         orders.select(
             "order_number",
@@ -324,10 +331,13 @@ def monthly_product_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
         ),
         "order_number",
     )
-    return dated.groupBy(CODE, "year", "month").agg(
-        F.sum(QTY).alias("total_quantity"),
-        F.sum(_line_revenue(dated)).cast(MONEY_TOTAL).alias("revenue"),
-        F.count_distinct("order_number").alias("order_count"),
+    per_order = dated.groupBy(CODE, "year", "month", "order_number").agg(
+        F.sum(QTY).alias("__units"), F.sum(_line_revenue(dated)).alias("__revenue")
+    )
+    return per_order.groupBy(CODE, "year", "month").agg(
+        F.sum("__units").alias("total_quantity"),
+        F.sum("__revenue").cast(MONEY_TOTAL).alias("revenue"),
+        F.count(F.lit(1)).alias("order_count"),
     )
 
 
