@@ -56,14 +56,6 @@ def latest_reports(df: DataFrame, keys: Sequence[str], order: str = "reported_at
     return latest.select(*[F.col(k) for k in keys], "__latest.*").select(*df.columns)
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: str, tie: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the row with the smallest ``order`` (ties by the remaining columns)."""
-    rest = [c for c in df.columns if c not in keys and c != order and c not in tie]
-    packed = F.struct(F.col(order), *[F.col(c) for c in tie], *[F.col(c) for c in rest])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("__first"))
-    return first.select(*[F.col(k) for k in keys], "__first.*").select(*df.columns)
-
-
 def running_total_by_day(
     rows: DataFrame, key: str, day: str, value: Column, name: str, nulls_first: bool = True
 ) -> DataFrame:

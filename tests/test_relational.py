@@ -1,0 +1,137 @@
+"""General relational operators, and properties checked against brute force. Every input row
+here is made up for the test."""
+
+import os
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from ledgerlens.functions import leading_integer
+from ledgerlens.operators import cleaning, inventory, relational
+from ledgerlens.sources import SCHEMAS, read_table
+
+
+def _people(spark):
+    return spark.createDataFrame(
+        [(1, "Ann", "x", 5), (2, "bob", "", 7), (3, "Cid", None, 7), (4, "ann", "y", None)],
+        "id int, name string, tag string, score int",
+    )
+
+
+def test_filters(spark):
+    df = _people(spark)
+    ids = lambda d: sorted(r.id for r in d.collect())
+    assert ids(relational.filter_equals(df, "name", "ANN", ignore_case=True)) == [1, 4]
+    assert ids(relational.filter_equals(df, "name", "Ann")) == [1]
+    assert ids(relational.filter_range(df, "score", 5, 7)) == []
+    assert ids(relational.filter_range(df, "score", 5, 7, inclusive=True)) == [1, 2, 3]
+    assert ids(relational.filter_null(df, "tag")) == [3]
+    assert ids(relational.filter_null(df, "tag", negate=True)) == [1, 2, 4]
+    assert ids(relational.filter_blank(df, "tag")) == [2]
+    assert ids(relational.filter_blank(df, "tag", negate=True)) == [1, 4]
+    top = spark.createDataFrame([(6,)], "v int")
+    assert ids(relational.filter_scalar(df, "score", top, ">=")) == [2, 3]
+
+
+def test_projection_and_names(spark):
+    df = _people(spark)
+    out = relational.project_computed(df, double=F.col("score") * 2)
+    assert out.columns == ["id", "name", "tag", "score", "double"]
+    assert relational.rename_columns(relational.project_columns(df, "id", "name"), ["a", "b"]).columns == ["a", "b"]
+
+
+def test_peers_numbering_and_sorting(spark):
+    df = spark.createDataFrame([(1, "p"), (2, "p"), (3, "p"), (4, "q")], "id int, k string")
+    pairs = relational.join_peers(df, "k", "id").select("a.id", "b.id").collect()
+    assert len(pairs) == 6 and all(a != b for a, b in pairs)
+    numbered = relational.number_rows(df, ["k"], [F.col("id").desc()]).orderBy("id").collect()
+    assert [r.row_num for r in numbered] == [3, 2, 1, 1]
+    assert [r.k for r in relational.sort_hidden_key(df, [F.col("id").desc()], ["k"]).collect()] == ["q", "p", "p", "p"]
+    ties = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9)], "code string, n int")
+    assert [r.code for r in relational.top_k(ties, F.col("n").desc(), [F.col("code")], k=2).collect()] == ["c", "a"]
+
+
+def test_anti_join(spark):
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    right = spark.createDataFrame([(2,), (2,)], "k int")
+    assert sorted((r.k for r in relational.join_left_is_null(left, right, ["k"]).collect()), key=str) == [1, None]
+
+
+def _leading_integer_by_hand(text):
+    if text is None:
+        return None
+    m = re.match(r"\s*([+-]?\d+)", text)
+    if not m:
+        return 0
+    value = int(m.group(1))
+    return value if -(2**63) <= value < 2**63 else 0
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" +-0123456789.x,$", max_size=24)), min_size=1, max_size=30))
+def test_leading_integer_matches_brute_force(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(leading_integer("t")).collect()]
+    assert got == [_leading_integer_by_hand(t) for t in texts]
+
+
+_sale = st.fixed_dictionaries(
+    {
+        "parcel_id": st.sampled_from(["P1", "P2", None]),
+        "property_address": st.sampled_from(["", "1 A ST, X", "2 B RD, Y", None]),
+        "sale_date": st.sampled_from(["May 1, 2014", "June 2, 2015"]),
+        "sale_price": st.sampled_from(["100", "$1,000"]),
+        "legal_reference": st.sampled_from(["L1", "L2"]),
+    }
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_sale, min_size=1, max_size=40), st.randoms())
+def test_duplicates_and_filling_match_brute_force(spark, sales, rnd):
+    ids = rnd.sample(range(1, 10_000), len(sales))
+    rows = [dict(s, unique_id=i) for s, i in zip(sales, ids)]
+    names = SCHEMAS["property_transfers"].fieldNames()
+    df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS["property_transfers"])
+    key = lambda r: tuple(r[k] for k in cleaning.SALE_KEYS)
+    # brute force: rank by id within equal keys (None equal to None)
+    expected_dups = {}
+    for r in rows:
+        rank = 1 + sum(1 for o in rows if key(o) == key(r) and o["unique_id"] < r["unique_id"])
+        if rank > 1:
+            expected_dups[r["unique_id"]] = rank
+    got = {r.unique_id: r.row_num for r in cleaning.find_duplicates(df, bucket_bits=8).collect()}
+    assert got == expected_dups
+    kept = sorted(r.unique_id for r in cleaning.remove_duplicates(df).collect())
+    assert kept == sorted(r["unique_id"] for r in rows if r["unique_id"] not in expected_dups)
+    # brute force: blank addresses take the lowest-id non-blank address of the same parcel
+    expected_fill = {}
+    for r in rows:
+        value = r["property_address"]
+        if value == "" and r["parcel_id"] is not None:
+            donors = sorted((o["unique_id"], o["property_address"]) for o in rows
+                            if o["parcel_id"] == r["parcel_id"] and o["property_address"] not in ("", None))
+            value = donors[0][1] if donors else ""
+        expected_fill[r["unique_id"]] = value
+    assert {r.unique_id: r.property_address for r in cleaning.fill_from_peers(df).collect()} == expected_fill
+
+
+def test_repartitioning_changes_no_result(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    products = read_table(spark, data_dir, "products")
+    lines = read_table(spark, data_dir, "order_details")
+    orders = read_table(spark, data_dir, "order_headers")
+    transfers = read_table(spark, data_dir, "property_transfers")
+
+    def run(n):
+        p, l, o, t = (df.repartition(n) for df in (products, lines, orders, transfers))
+        return [
+            sorted(map(tuple, inventory.stock_vs_sales(p, l).collect()), key=repr),
+            sorted(map(tuple, inventory.recent_slow_movers(p, l, o).collect()), key=repr),
+            sorted(map(tuple, cleaning.clean_property_transfers(t).collect()), key=repr),
+            sorted(map(tuple, cleaning.find_duplicates(t, bucket_bits=4).collect()), key=repr),
+        ]
+
+    assert run(1) == run(7)
