@@ -1,6 +1,8 @@
 """Physical plans of the read-only jobs: no Cartesian products or nested-loop joins, no Python
 row UDFs, no window without a partition, and Parquet scans that read only needed columns."""
 
+import contextlib
+import io
 import os
 import re
 
@@ -19,7 +21,11 @@ JOBS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j in JOBS])

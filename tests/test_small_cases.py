@@ -3,7 +3,6 @@
 import datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 

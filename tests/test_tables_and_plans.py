@@ -1,7 +1,6 @@
 """Row operators, catalog helpers, upserts, ingest and snapshots. Inputs are made up or read
 from the shared test tables."""
 
-import datetime
 import os
 import random
 
@@ -20,7 +19,6 @@ from ledgerlens.sources import (
     read_table,
     scan_namespaced,
 )
-from ledgerlens.sources.tables import SCHEMAS
 
 
 @pytest.fixture
