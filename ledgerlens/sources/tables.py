@@ -152,8 +152,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read every row and column of a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read every row and column of a table with its declared schema (and only those columns,
+    even when the files sit in partition folders)."""
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
 def stream_glob(data_dir: str, name: str) -> str:
@@ -164,7 +166,8 @@ def stream_glob(data_dir: str, name: str) -> str:
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's Parquet files (a folder or a file pattern) as a stream with its declared
     schema; files that appear later are picked up by later micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    schema = SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.fieldNames())

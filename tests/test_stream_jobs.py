@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.jobs import streams as jobs
-from ledgerlens.sources import read_stream, read_table
+from ledgerlens.sources import SCHEMAS, read_stream, read_table
 from ledgerlens.streaming import aggregates, reports
 from tests.sql_check import assert_same
 
@@ -54,6 +54,14 @@ def _sorted(df):
             jobs.ROLLING_VACCINATIONS_STREAM_SQL,
         ),
         ("order_details", aggregates.start_product_demand, aggregates.read_product_demand, jobs.PRODUCT_DEMAND_STREAM_SQL),
+        ("case_reports", reports.start_case_report_latest, reports.read_case_report_latest,
+         jobs.CASE_REPORT_LATEST_STREAM_SQL),
+        (
+            "property_transfers",
+            aggregates.start_transfer_dedup,
+            lambda spark, out: aggregates.read_transfer_dedup(spark, out, SCHEMAS["property_transfers"].fieldNames()),
+            jobs.PROPERTY_TRANSFER_DEDUP_STREAM_SQL,
+        ),
     ],
 )
 def test_restart_and_replay_change_nothing(spark, data_root, name, start, read, batch_sql):
