@@ -7,12 +7,11 @@ main result read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.jobs.cleaning import CLEAN_PROPERTY_TRANSFERS_SQL
 from ledgerlens.jobs.epidemic import COVERAGE_SERIES_SQL
 from ledgerlens.plans import ingest, snapshots, staging
-from ledgerlens.plans.upsert import LatestTable, arrival_batches
+from ledgerlens.plans.upsert import LatestTable, yearly_batches
 from ledgerlens.sources import new_run_dir, read_table
 
 
@@ -96,7 +95,7 @@ def case_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the case reports in batches by arrival year into a fresh current table."""
     reports = read_table(spark, data_dir, "case_reports")
     table = LatestTable(spark, new_run_dir(spark, "case_report_upsert"), ["location", "date"])
-    table.merge_all(arrival_batches(reports, F.year("reported_at"), "arrived"))
+    table.merge_all(yearly_batches(reports, "reported_at", "arrived"))
     return table.current()
 
 
@@ -112,7 +111,7 @@ def vaccination_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = LatestTable(
         spark, new_run_dir(spark, "vaccination_report_upsert"), ["iso_code", "date"], ascending_ties=["location"]
     )
-    table.merge_all(arrival_batches(reports, F.year("reported_at"), "arrived"))
+    table.merge_all(yearly_batches(reports, "reported_at", "arrived"))
     return table.current()
 
 

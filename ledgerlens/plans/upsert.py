@@ -141,3 +141,20 @@ def arrival_batches(df: DataFrame, arrival: Column, label: str = "batch") -> lis
     if any(v is None for v in found):
         out.append((f"{label}-none", df.filter(arrival.isNull())))
     return out
+
+
+def yearly_batches(df: DataFrame, ts_col: str, label: str = "year") -> list[tuple[str, DataFrame]]:
+    """Split ``df`` into one batch per calendar year (UTC) of the timestamp ``ts_col``.
+
+    Each batch is a half-open timestamp range, a predicate Parquet can use to skip row groups;
+    rows with a NULL timestamp form a batch of their own.
+    """
+    years = [r[0] for r in df.select(F.year(F.col(ts_col)).alias("__y")).distinct().collect()]
+    out = []
+    for y in sorted(v for v in years if v is not None):
+        start = F.make_timestamp(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+        end = F.make_timestamp(F.lit(y + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+        out.append((f"{label}-{y}", df.filter((F.col(ts_col) >= start) & (F.col(ts_col) < end))))
+    if any(v is None for v in years):
+        out.append((f"{label}-none", df.filter(F.col(ts_col).isNull())))
+    return out
