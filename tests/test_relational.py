@@ -135,3 +135,17 @@ def test_repartitioning_changes_no_result(spark, data_root):
         ]
 
     assert run(1) == run(7)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-5000, 5000)), min_size=1, max_size=60),
+       st.integers(0, 6))
+def test_exact_median_matches_brute_force(spark, rows, bits):
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: r.m for r in cleaning.exact_median(df, ["g"], "v", "m", bucket_bits=bits).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for h, v in rows if h == g)
+        n = len(values)
+        expected[g] = (values[(n - 1) // 2] + values[n // 2]) / 2
+    assert got == expected
