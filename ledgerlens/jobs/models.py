@@ -25,3 +25,7 @@ def case_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.sale_price_model(read_table(spark, data_dir, "property_transfers"))
+
+
+def case_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.case_trend_backtest(read_table(spark, data_dir, "case_reports"), weeks=4, history_weeks=8)

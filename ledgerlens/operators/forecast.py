@@ -182,3 +182,34 @@ def sale_price_model(transfers: DataFrame, holdout_pct: int = 20) -> DataFrame:
         F.expm1(F.col("prediction")).alias("predicted_price"),
         "in_training",
     )
+
+
+def case_trend_backtest(cases: DataFrame, weeks: int = 4, history_weeks: int = 8) -> DataFrame:
+    """Held-out accuracy of the weekly case trend forecast, per country.
+
+    The last ``weeks`` complete weeks are held out; the log-linear trend is fitted on the
+    ``history_weeks`` complete weeks before them and scored against the held-out actuals, beside
+    a baseline that repeats the last week before the hold-out. ``skill`` = 1 - model error /
+    baseline error (positive when the trend beats the baseline; NULL when the baseline is exact).
+    """
+    ensure_checkpoint_dir(cases.sparkSession)
+    weekly = weekly_country_cases(cases).withColumn(
+        "w", ((F.unix_date("week_start") - 4) / 7).cast("int")
+    ).checkpoint()
+    framed = weekly.join(weekly.groupBy("location").agg(F.max("w").alias("__last")), "location")
+    held_from = F.col("__last") - weeks
+    history = framed.filter((F.col("w") < held_from) & (F.col("w") >= held_from - history_weeks)).withColumn(
+        "z", F.log1p(F.greatest(F.col("new_cases"), F.lit(0)).cast("double"))
+    )
+    fit = _ols(history, ["location"], "w", "z").select("location", "a", "b")
+    baseline = framed.filter(F.col("w") == held_from - 1).select("location", F.col("new_cases").alias("__naive"))
+    held = framed.filter((F.col("w") >= held_from) & (F.col("w") < F.col("__last")))
+    scored = held.join(fit, "location").join(baseline, "location", "left").withColumn(
+        "__pred", F.greatest(F.expm1(F.col("a") + F.col("b") * F.col("w")), F.lit(0.0))
+    )
+    out = scored.groupBy("location").agg(
+        F.count(F.lit(1)).alias("weeks_scored"),
+        F.avg(F.abs(F.col("__pred") - F.col("new_cases"))).alias("mae_model"),
+        F.avg(F.abs(F.col("__naive") - F.col("new_cases"))).alias("mae_last_week"),
+    )
+    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae_model"), F.col("mae_last_week")))

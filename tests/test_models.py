@@ -88,3 +88,24 @@ def test_sale_price_model_scores_every_record_and_matches_the_mean_on_held_out(s
     # the assessed values in these tables carry little signal, so the bar is the mean predictor
     assert row.model <= 1.02 * row.mean
     assert scored.filter(F.col("predicted_price").isNull() | (F.col("predicted_price") <= 0)).count() == 0
+
+
+def test_case_trend_backtest_scores_an_exact_trend(spark):
+    # made-up reports: weekly cases grow by 10% a week (all on Mondays), plus a partial last week
+    rows = []
+    start = datetime.date(2021, 1, 4)
+    for k in range(16):
+        day = start + datetime.timedelta(weeks=k)
+        cases = round(math.exp(5 + 0.1 * k) - 1)
+        rows.append(("X1", "Test", "Testland", day.strftime("%d/%m/%Y"), "1000", None, cases, "", "",
+                     datetime.datetime(2021, 6, 1)))
+    df = spark.createDataFrame(rows, SCHEMAS["case_reports"])
+    out = forecast.case_trend_backtest(df, weeks=4, history_weeks=8).collect()
+    assert len(out) == 1 and out[0].weeks_scored == 4
+    # the trend is exact up to rounding, and beats repeating the last week by far
+    assert out[0].mae_model < 0.01 * out[0].mae_last_week and out[0].skill > 0.99
+
+
+def test_case_trend_backtest_runs_on_reports(spark, data_root):
+    rows = models.case_trend_backtest(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows and all(1 <= r.weeks_scored <= 4 and r.mae_model >= 0 for r in rows)
