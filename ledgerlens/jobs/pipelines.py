@@ -10,23 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.jobs.cleaning import CLEAN_PROPERTY_TRANSFERS_SQL
 from ledgerlens.jobs.epidemic import COVERAGE_SERIES_SQL
+from ledgerlens.jobs.sql_fragments import day_first, strict_int
 from ledgerlens.plans import ingest, snapshots, staging
 from ledgerlens.plans.upsert import LatestTable, yearly_batches
 from ledgerlens.sources import new_run_dir, read_table
 
 
-def _strict_sql(x: str, fraction: bool) -> tuple[str, str]:
-    shape = "[+-]?\\d+(\\.0)?" if fraction else "[+-]?\\d+"
-    value = f"TRY_CAST(regexp_extract({x}, '^([+-]?\\d+)', 1) AS BIGINT)"
-    ok = f"({x} IS NULL OR {x} = '' OR (regexp_full_match({x}, '{shape}') AND {value} IS NOT NULL))"
-    typed = f"(CASE WHEN {x} IS NULL OR {x} = '' THEN NULL ELSE {value} END)"
-    return ok, typed
-
-
-_DAY_FIRST = (
-    "(CASE WHEN regexp_full_match(date, '\\d{1,2}/\\d{1,2}/\\d{4}') "
-    "THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END)"
-)
+_DAY_FIRST = day_first("date")
 
 
 def case_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +26,7 @@ def case_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _case_ingest_sql() -> str:
-    checks = {c: _strict_sql(c, True) for c in ("population", "total_deaths", "new_deaths")}
+    checks = {c: strict_int(c, True) for c in ("population", "total_deaths", "new_deaths")}
     valid = " AND ".join(ok for ok, _ in checks.values())
     return f"""
 SELECT iso_code, continent, location, {_DAY_FIRST} AS report_date, {checks['population'][1]} AS population,
@@ -57,7 +47,7 @@ def vaccination_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vaccination_ingest_sql() -> str:
     names = ("total_vaccinations", "new_vaccinations", "people_vaccinated")
-    checks = {c: _strict_sql(c, False) for c in names}
+    checks = {c: strict_int(c, False) for c in names}
     valid = " AND ".join(ok for ok, _ in checks.values())
     typed = ", ".join(f"{checks[c][1]} AS {c}" for c in names)
     return f"""

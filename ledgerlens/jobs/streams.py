@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.jobs.cleaning import REMOVE_DUPLICATES_SQL
-from ledgerlens.jobs.epidemic import _LATEST_CASES, _day_first, _lead_int, _pct
+from ledgerlens.jobs.sql_fragments import LATEST_CASES, day_first, lead_int, pct
 from ledgerlens.jobs.pipelines import CASE_REPORT_UPSERT_SQL
 from ledgerlens.sources import SCHEMAS, new_run_dir, read_stream, stream_glob
 from ledgerlens.streaming import aggregates, reports
@@ -32,10 +32,10 @@ def global_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GLOBAL_DAILY_STREAM_SQL = f"""
-WITH {_LATEST_CASES.strip()}
-SELECT report_date, new_cases, new_deaths, {_pct('new_deaths', 'new_cases')} AS death_pct FROM (
+WITH {LATEST_CASES.strip()}
+SELECT report_date, new_cases, new_deaths, {pct('new_deaths', 'new_cases')} AS death_pct FROM (
   SELECT report_date, CAST(SUM(new_cases) AS BIGINT) AS new_cases,
-         CAST(SUM({_lead_int('new_deaths')}) AS BIGINT) AS new_deaths
+         CAST(SUM({lead_int('new_deaths')}) AS BIGINT) AS new_deaths
   FROM country_days GROUP BY report_date
 )
 """
@@ -54,9 +54,9 @@ WITH latest AS (
   SELECT * FROM vaccination_reports
   QUALIFY ROW_NUMBER() OVER (PARTITION BY location, date ORDER BY reported_at DESC) = 1
 ), days AS (
-  SELECT location, {_day_first('date')} AS report_date,
-         {_lead_int("NULLIF(new_vaccinations, '')")} AS new_vaccinations
-  FROM latest WHERE {_day_first('date')} IS NOT NULL
+  SELECT location, {day_first('date')} AS report_date,
+         {lead_int("NULLIF(new_vaccinations, '')")} AS new_vaccinations
+  FROM latest WHERE {day_first('date')} IS NOT NULL
 )
 SELECT *, CAST(SUM(COALESCE(new_vaccinations, 0)) OVER (PARTITION BY location ORDER BY report_date) AS BIGINT)
           AS rolling_vaccinations

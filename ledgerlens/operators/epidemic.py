@@ -75,7 +75,7 @@ def running_total_by_day(
     return joined.drop("__k", "__d")
 
 
-def _country_days(cases: DataFrame, already_latest: bool = False) -> DataFrame:
+def country_days(cases: DataFrame, already_latest: bool = False) -> DataFrame:
     """Latest report per (location, date text), country rows only, with the parsed day."""
     latest = cases if already_latest else latest_reports(cases, ["location", "date"])
     return latest.filter(_country()).withColumn("report_date", parse_day_first("date")).filter(
@@ -246,7 +246,7 @@ def coverage_milestone_dates(cases: DataFrame, vacc: DataFrame, thresholds: Sequ
 def location_daily_metrics(cases: DataFrame, vacc: DataFrame) -> DataFrame:
     """One chronological row per country and day from the latest report of each day, with
     deaths, rates, doses and running doses."""
-    c = _country_days(cases)
+    c = country_days(cases)
     v = latest_reports(vacc, ["location", "date"]).select(
         "location", "date", leading_integer(blank_to_null("new_vaccinations")).alias("new_vaccinations")
     )
@@ -282,7 +282,7 @@ def location_daily_metrics(cases: DataFrame, vacc: DataFrame) -> DataFrame:
 
 def continent_daily_totals(cases: DataFrame) -> DataFrame:
     """New cases, new deaths and reporting countries per continent and calendar day."""
-    return _country_days(cases).groupBy("continent", "report_date").agg(
+    return country_days(cases).groupBy("continent", "report_date").agg(
         F.sum("new_cases").alias("new_cases"),
         F.sum(leading_integer("new_deaths")).alias("new_deaths"),
         F.count_distinct("location").alias("reporting_locations"),
@@ -293,7 +293,7 @@ def global_daily_totals(cases: DataFrame, already_latest: bool = False) -> DataF
     """New cases, new deaths and the death percentage per calendar day over countries, from the
     latest report of each location and day (``already_latest`` skips that reduction)."""
     return (
-        _country_days(cases, already_latest)
+        country_days(cases, already_latest)
         .groupBy("report_date")
         .agg(F.sum("new_cases").alias("new_cases"), F.sum(leading_integer("new_deaths")).alias("new_deaths"))
         .withColumn("death_pct", percent("new_deaths", "new_cases"))
@@ -318,7 +318,7 @@ def rolling_doses_by_day(vacc: DataFrame, already_latest: bool = False) -> DataF
 
 def location_peak_day(cases: DataFrame) -> DataFrame:
     """Per country, the earliest day with the most new cases, that count and the total then."""
-    days = _country_days(cases).filter(F.col("new_cases").isNotNull())
+    days = country_days(cases).filter(F.col("new_cases").isNotNull())
     best = days.groupBy("location").agg(
         F.max(
             F.struct(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import whole_dollars
-from ledgerlens.operators.epidemic import _country_days
+from ledgerlens.operators.epidemic import country_days
 from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 CODE = "product_code"
@@ -103,7 +103,7 @@ def monthly_demand_forecast(
 
 def weekly_country_cases(cases: DataFrame, history_end=None) -> DataFrame:
     """New cases per country and Monday-started week from the latest report of each day."""
-    days = _country_days(cases).select(
+    days = country_days(cases).select(
         "location", "report_date", F.coalesce("new_cases", F.lit(0)).alias("new_cases")
     )
     if history_end is not None:
