@@ -3,6 +3,7 @@ from the shared test tables."""
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,24 @@ def test_catalog_snapshot_rerun_is_stable(spark, data_root):
     second = _sorted(snapshots.maintain_catalog(spark, products, path))
     assert first == second
     assert len(first) == products.filter("product_code IS NOT NULL").count()
+
+
+def test_bucketed_log_reads_only_the_touched_buckets(spark, data_root):
+    import contextlib
+    import io
+
+    reports = read_table(spark, os.path.join(data_root, "odd"), "case_reports")
+    table = LatestTable(spark, new_run_dir(spark, "test-buckets"), ["location", "date"],
+                        bucket_by=lambda: F.col("location"), buckets=8)
+    batches = arrival_batches(reports, F.year("reported_at"), "y")
+    table.merge_all(batches)
+    touched = table.touched_buckets(batches[0][1])
+    assert 0 < len(touched) <= 8
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        table.log(touched).explain()
+    assert re.search(r"PartitionFilters: \[merge_bucket#\d+ IN \(", plan.getvalue())
+    # the touched buckets hold every version of the batch's keys
+    keys = batches[0][1].select("location", "date").distinct()
+    assert keys.join(table.log(touched), ["location", "date"], "left_anti").count() == 0
+    assert _sorted(table.current()) == _sorted(table.reduce(table.log()))
