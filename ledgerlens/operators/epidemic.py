@@ -7,7 +7,8 @@ neither NULL nor ``''`` (aggregate rows such as World carry ``''``).
 Scale notes. Every running total is computed in two steps: values are first summed per
 (location, day), then the window runs over those per-day rows and the totals are joined back.
 A location's window partition therefore holds at most one row per calendar day, however many
-reports or repeated rows the location has. "Latest report per key" is a ``max`` over a struct
+reports or repeated rows the location has. Where the rows are case x vaccination pairs, the
+per-day sums come from one partial aggregate of each side, not from the pair join. "Latest report per key" is a ``max`` over a struct
 led by ``reported_at``: a partial aggregate, so a key repeated many times never gathers its rows
 in one task, and ties (which are identical rows) resolve deterministically.
 """
@@ -171,20 +172,42 @@ def cases_with_vaccinations(cases: DataFrame, vacc: DataFrame) -> DataFrame:
     )
 
 
+def _pair_day_sums(c: DataFrame, v: DataFrame, dose: Column) -> DataFrame:
+    """Per (location, date text): the sum of ``dose`` over all (case row, vaccination row) pairs.
+
+    Every case row of a (location, date) pairs with every vaccination row of it, so the pair sum
+    is (number of case rows) x (sum over vaccination rows). Both factors are partial aggregates
+    of one side, so the per-day sums never need the pair join itself.
+    """
+    case_rows = c.groupBy("location", "date").agg(F.count(F.lit(1)).alias("__n"))
+    dose_sums = v.groupBy("location", "date").agg(F.sum(dose).alias("__s"))
+    return case_rows.join(dose_sums, ["location", "date"]).select(
+        "location", "date", (F.col("__n") * F.col("__s")).alias("__day_sum")
+    )
+
+
+def _running(per_day: DataFrame, day: str, name: str) -> DataFrame:
+    """Running sum of ``__day_sum`` per location over ``day`` (NULL days first)."""
+    w = Window.partitionBy("location").orderBy(F.col(day).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_day.select("location", day, F.sum("__day_sum").over(w).alias(name))
+
+
 def rolling_vaccinations(cases: DataFrame, vacc: DataFrame) -> DataFrame:
     """Running doses per country over matched days, ordered by the date *as stored text*.
 
     Day-first text does not sort chronologically ('01/02/2021' precedes '31/01/2021'); this
     reproduces that ordering on purpose. For a chronological total use ``coverage_series``.
-    NULL doses add nothing and the total is NULL until some dose is known.
+    NULL doses add nothing and the total is NULL until some dose is known. The running totals
+    come from per-day sums of each side (one row per location and day in the window), joined
+    back to the pairs.
     """
     c = cases.filter(F.col("continent") != F.lit("")).select("continent", "location", "date", "population")
     v = vacc.select("location", "date", "new_vaccinations")
+    totals = _running(_pair_day_sums(c, v, leading_integer("new_vaccinations")), "date", "rolling_vaccinations")
     pairs = c.join(v, ["location", "date"])
-    out = running_total_by_day(
-        pairs, "location", "date", leading_integer("new_vaccinations"), "rolling_vaccinations"
-    )
-    return out.select(
+    return pairs.join(totals, ["location", "date"]).select(
         "continent", "location", "date", "population", "new_vaccinations", "rolling_vaccinations"
     )
 
@@ -205,21 +228,26 @@ def coverage_series(cases: DataFrame, vacc: DataFrame) -> DataFrame:
     Columns: continent, location, date (parsed day-first, NULL if unparseable), population
     (integer, NULL if blank), new_vaccinations_text (NULL if blank), new_vaccinations (integer,
     NULL if blank or NULL), rolling_vaccinations (sum with missing doses as 0, NULL dates first).
+    Date texts that parse to the same day share one total.
     """
     c = cases.filter(_country()).select("continent", "location", "date", "population")
     v = vacc.select("location", "date", "new_vaccinations")
+    dose = F.coalesce(leading_integer(blank_to_null("new_vaccinations")), F.lit(0))
+    per_text = _pair_day_sums(c, v, dose).withColumn("day", parse_day_first("date"))
+    per_day = per_text.groupBy("location", "day").agg(F.sum("__day_sum").alias("__day_sum"))
+    totals = _running(per_day, "day", "rolling_vaccinations").withColumnRenamed("location", "__loc")
     pairs = c.join(v, ["location", "date"]).select(
         "continent",
         "location",
-        parse_day_first("date").alias("day"),
+        parse_day_first("date").alias("date"),
         leading_integer(blank_to_null("population")).alias("population"),
         blank_to_null("new_vaccinations").alias("new_vaccinations_text"),
         leading_integer(blank_to_null("new_vaccinations")).alias("new_vaccinations"),
     )
-    out = running_total_by_day(
-        pairs, "location", "day", F.coalesce("new_vaccinations", F.lit(0)), "rolling_vaccinations"
+    joined = pairs.join(
+        totals, (pairs["location"] == totals["__loc"]) & pairs["date"].eqNullSafe(totals["day"]), "left"
     )
-    return out.withColumnRenamed("day", "date")
+    return joined.drop("__loc", "day")
 
 
 def coverage_milestone_dates(cases: DataFrame, vacc: DataFrame, thresholds: Sequence[int] = (10, 50, 100)) -> DataFrame:
