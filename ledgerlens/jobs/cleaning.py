@@ -35,6 +35,7 @@ parcel_city AS (
 
 
 def standardize_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn ``Month d, yyyy`` text into a date in place; other text becomes NULL."""
     return cln.standardize_date(_transfers(spark, data_dir))
 
 
@@ -44,6 +45,7 @@ SELECT * REPLACE ({_month_name('sale_date')} AS sale_date) FROM property_transfe
 
 
 def fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (blank record, other record of the same parcel) pair and the address it would take."""
     return cln.fill_candidates(_transfers(spark, data_dir))
 
 
@@ -58,6 +60,8 @@ WHERE a.property_address = ''
 
 
 def fill_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill blank property addresses from the lowest-id record of the same parcel that has an
+    address; without one the address stays blank. Row count is unchanged."""
     return cln.fill_from_peers(_transfers(spark, data_dir))
 
 
@@ -77,6 +81,7 @@ FROM property_transfers p LEFT JOIN donors d ON p.parcel_id = d.parcel_id
 
 
 def split_property_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add property_street and property_city: the address before and after its first comma."""
     return cln.split_property_address(_transfers(spark, data_dir))
 
 
@@ -96,6 +101,7 @@ SPLIT_PROPERTY_ADDRESS_SQL = _split_property_sql("property_transfers")
 
 
 def split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add owner_street, owner_city and owner_state: comma fields 1 to 3, the last repeated."""
     return cln.split_owner_address(_transfers(spark, data_dir))
 
 
@@ -113,6 +119,7 @@ SPLIT_OWNER_ADDRESS_SQL = _split_owner_sql("property_transfers")
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stored value occurs, most first; the NULL group counts 0."""
     return cln.value_counts(_transfers(spark, data_dir))
 
 
@@ -123,6 +130,7 @@ FROM property_transfers GROUP BY sold_as_vacant ORDER BY value_count DESC
 
 
 def recode_vacant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y becomes Yes and N becomes No, ignoring case; other values are unchanged."""
     return cln.recode_vacant(_transfers(spark, data_dir))
 
 
@@ -133,6 +141,8 @@ RECODE_VACANT_SQL = f"SELECT * REPLACE ({_RECODE} AS sold_as_vacant) FROM proper
 
 
 def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale records after the lowest id among those equal in parcel, address, date, price and
+    legal reference (NULL equal to NULL), with ``row_num``, their rank by id."""
     return cln.find_duplicates(_transfers(spark, data_dir))
 
 
@@ -146,6 +156,8 @@ FIND_DUPLICATES_SQL = f"SELECT * FROM ({_NUMBERED.format(source='property_transf
 
 
 def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the lowest-id record of each group equal in parcel, address, date, price and legal
+    reference (NULL equal to NULL)."""
     return cln.remove_duplicates(_transfers(spark, data_dir))
 
 
@@ -155,6 +167,7 @@ REMOVE_DUPLICATES_SQL = (
 
 
 def drop_unused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property transfers without land use, owner address and tax district."""
     return cln.drop_unused(_transfers(spark, data_dir))
 
 
@@ -177,6 +190,7 @@ SELECT * EXCLUDE (row_num, land_use, owner_address, tax_district) FROM numbered
 
 
 def property_sales_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, total and exact median price per city and year of sale, copies counted once."""
     return cln.property_sales_by_city_year(_transfers(spark, data_dir))
 
 
@@ -195,6 +209,7 @@ GROUP BY city, year
 
 
 def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel: number of sales, first and last sale dates, lowest and highest prices."""
     return cln.parcel_sale_history(_transfers(spark, data_dir))
 
 
@@ -208,6 +223,7 @@ FROM sales GROUP BY parcel_id
 
 
 def owner_state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, distinct parcels and mean assessed value per owner state (third address field)."""
     return cln.owner_state_distribution(_transfers(spark, data_dir))
 
 

@@ -13,6 +13,7 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows with no product code, all columns unchanged."""
     (products,) = _t(spark, data_dir, "products")
     return inv.null_key_audit(products)
 
@@ -21,6 +22,7 @@ NULL_KEY_AUDIT_SQL = "SELECT * FROM products WHERE product_code IS NULL"
 
 
 def null_key_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue without rows lacking a product code; with the audit it partitions the input."""
     (products,) = _t(spark, data_dir, "products")
     return inv.null_key_purge(products)
 
@@ -29,6 +31,7 @@ NULL_KEY_PURGE_SQL = "SELECT * FROM products WHERE product_code IS NOT NULL"
 
 
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with 0 < stock < limit, strictly; sales are not consulted."""
     (products,) = _t(spark, data_dir, "products")
     return inv.low_stock(products, limit=1000)
 
@@ -40,6 +43,7 @@ FROM products WHERE quantity_in_stock > 0 AND quantity_in_stock < 1000
 
 
 def discount_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale the buy price where 0 < stock < limit, rounding half up to cents."""
     (products,) = _t(spark, data_dir, "products")
     return inv.discount_low_stock(products, limit=500, factor="0.80")
 
@@ -55,6 +59,7 @@ FROM products
 
 
 def top_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most units ordered, ties broken by ascending code."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.top_demand(products, lines, k=10)
 
@@ -69,6 +74,7 @@ LIMIT 10
 
 
 def reorder_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line of a product stocked at or below 1000 units: 1000 - stock - ordered."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.reorder_quantity(products, lines, orders, target=1000)
 
@@ -85,6 +91,7 @@ ORDER BY o.order_date NULLS FIRST
 
 
 def product_line_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a code per product line, fewest first; a line without codes shows 0."""
     (products,) = _t(spark, data_dir, "products")
     return inv.product_line_sizes(products)
 
@@ -96,6 +103,7 @@ FROM products GROUP BY product_line ORDER BY total_products
 
 
 def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per customer who has any, most first. Orders are counted before the join."""
     customers, orders = _t(spark, data_dir, "customer_accounts", "order_headers")
     return inv.customer_order_counts(customers, orders)
 
@@ -109,6 +117,7 @@ ORDER BY total_orders DESC
 
 
 def sales_rep_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per representative through their assigned customers, most first."""
     employees, customers, orders = _t(spark, data_dir, "employees", "customer_accounts", "order_headers")
     return inv.sales_rep_orders(employees, customers, orders)
 
@@ -124,6 +133,7 @@ ORDER BY total_orders DESC
 
 
 def warehouse_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per warehouse (exact code match), sorted by warehouse then stock."""
     warehouses, products = _t(spark, data_dir, "warehouses", "products")
     return inv.warehouse_stock(warehouses, products)
 
@@ -136,6 +146,7 @@ ORDER BY w.warehouse_code, p.quantity_in_stock
 
 
 def stock_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock beside all-time units ordered, most first; unsold products show NULL, sorted last."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.stock_vs_sales(products, lines)
 
@@ -150,6 +161,7 @@ ORDER BY total_quantity DESC NULLS LAST
 
 
 def non_moving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with no lines (order_number NULL), plus each pairing with a line on order 0."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.non_moving(products, lines)
 
@@ -163,6 +175,7 @@ ORDER BY p.quantity_in_stock DESC
 
 
 def low_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold products whose all-time units ordered / stock is under 0.5, highest first."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.low_turnover(products, lines, threshold=0.5)
 
@@ -181,6 +194,7 @@ ORDER BY turnover DESC
 
 
 def never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows whose code appears on no order line (NULL codes match nothing)."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.never_sold(products, lines)
 
@@ -193,6 +207,7 @@ WHERE d.product_code IS NULL
 
 
 def product_line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and units per product line, most orders first."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.product_line_sales(products, lines)
 
@@ -207,6 +222,7 @@ ORDER BY total_orders DESC
 
 
 def recent_slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered in the six months before the latest order, divided by stock, under 0.5."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.recent_slow_movers(products, lines, orders, months=6, threshold=0.5)
 
@@ -230,6 +246,7 @@ ORDER BY turnover
 
 
 def seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product and calendar month, all years pooled; undated orders form a NULL month."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.seasonal_demand(products, lines, orders)
 
@@ -246,6 +263,7 @@ ORDER BY p.product_code NULLS FIRST, month NULLS FIRST
 
 
 def storage_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock profile per product line over products stored in a known warehouse, largest first."""
     products, warehouses = _t(spark, data_dir, "products", "warehouses")
     return inv.storage_by_product_line(products, warehouses)
 
@@ -262,6 +280,7 @@ ORDER BY total_inventory DESC
 
 
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock profile of one warehouse, chosen ignoring letter case; no row if it stores nothing."""
     products, warehouses = _t(spark, data_dir, "products", "warehouses")
     return inv.warehouse_summary(products, warehouses, code="a")
 
@@ -277,6 +296,7 @@ GROUP BY w.warehouse_code
 
 
 def warehouse_closure_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every warehouse's stock profile and its share of all stock held in known warehouses."""
     warehouses, products = _t(spark, data_dir, "warehouses", "products")
     return inv.warehouse_closure_scenarios(warehouses, products)
 
@@ -297,6 +317,7 @@ FROM per_w
 
 
 def monthly_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, exact revenue and distinct orders per product and calendar month, years apart."""
     lines, orders = _t(spark, data_dir, "order_details", "order_headers")
     return inv.monthly_product_demand(lines, orders)
 
@@ -312,6 +333,7 @@ GROUP BY d.product_code, year(o.order_date), month(o.order_date)
 
 
 def product_line_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue and units per product line and calendar month; lines are summed per code first."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.product_line_monthly_revenue(products, lines, orders)
 
@@ -332,6 +354,7 @@ GROUP BY c.product_line, year(o.order_date), month(o.order_date)
 
 
 def customer_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ordering customer: orders, lines, units, exact revenue, first and last order dates."""
     customers, orders, lines = _t(spark, data_dir, "customer_accounts", "order_headers", "order_details")
     return inv.customer_order_value(customers, orders, lines)
 
@@ -354,6 +377,7 @@ GROUP BY c.customer_number, c.customer_name
 
 
 def sales_rep_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per representative named by a customer: customers, their orders and exact order revenue."""
     employees, customers, orders, lines = _t(
         spark, data_dir, "employees", "customer_accounts", "order_headers", "order_details"
     )
@@ -379,6 +403,7 @@ GROUP BY e.employee_number, e.first_name, e.last_name
 
 
 def open_order_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units still to ship per product on open orders, against stock, with the shortfall."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.open_order_shortfall(products, lines, orders)
 
@@ -403,6 +428,7 @@ FROM cat c JOIN open_q USING (product_code)
 
 
 def inventory_reorganization_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct catalogue row with a code: stock, warehouse, all-time demand, turnover."""
     products, warehouses, lines = _t(spark, data_dir, "products", "warehouses", "order_details")
     return inv.inventory_reorganization_report(products, warehouses, lines)
 
@@ -426,6 +452,7 @@ LEFT JOIN per_code pc ON c.product_code = pc.product_code
 
 
 def unsold_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value at buy price of stock of never-sold products, per stored warehouse code."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.unsold_stock_value(products, lines)
 
@@ -442,6 +469,7 @@ GROUP BY warehouse_code
 
 
 def order_book_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of referential and duplicate counts over the order book."""
     lines, orders, products, warehouses, customers, employees = _t(
         spark, data_dir, "order_details", "order_headers", "products", "warehouses", "customer_accounts", "employees"
     )
@@ -473,6 +501,7 @@ SELECT
 
 
 def rep_hierarchy_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per employee directly and through everyone reporting to them, with team size and depth."""
     from ledgerlens.operators.hierarchy import rep_hierarchy_order_rollup as rollup
 
     employees, customers, orders = _t(spark, data_dir, "employees", "customer_accounts", "order_headers")
@@ -512,6 +541,7 @@ FROM employees e LEFT JOIN direct d ON d.employee_number = e.employee_number
 
 
 def product_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised revenue against cost at buy price, per product with sales."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.product_margin_report(products, lines)
 
@@ -540,6 +570,7 @@ FROM m
 
 
 def warehouse_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock per warehouse against the share of capacity the warehouse reports in use."""
     warehouses, products = _t(spark, data_dir, "warehouses", "products")
     return inv.warehouse_capacity_use(warehouses, products)
 

@@ -11,6 +11,8 @@ from ledgerlens.sources import read_table
 
 
 def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product line for the six months after the last order, from a linear trend times
+    a calendar-month seasonal index fitted on the monthly history."""
     return forecast.monthly_demand_forecast(
         read_table(spark, data_dir, "products"),
         read_table(spark, data_dir, "order_details"),
@@ -20,12 +22,17 @@ def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's weekly new cases for four weeks from its last reported week, from a
+    log-linear trend over its last eight complete weeks (negatives read as 0)."""
     return forecast.case_trend_forecast(read_table(spark, data_dir, "case_reports"), weeks=4, history_weeks=8)
 
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a sale price model on 80% of the records (chosen by a hash of the id) and score every
+    record: unique_id, actual price, predicted price and whether it was used for training."""
     return forecast.sale_price_model(read_table(spark, data_dir, "property_transfers"))
 
 
 def case_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the weekly case trend forecast, per country."""
     return forecast.case_trend_backtest(read_table(spark, data_dir, "case_reports"), weeks=4, history_weeks=8)

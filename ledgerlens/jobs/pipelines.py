@@ -20,6 +20,7 @@ _DAY_FIRST = day_first("date")
 
 
 def case_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and type the case reports, quarantining invalid rows, and read back the typed rows."""
     path = new_run_dir(spark, "case_report_ingest")
     ingest.ingest_case_reports(read_table(spark, data_dir, "case_reports"), path)
     return ingest.read_valid(spark, path, ingest.CASE_TYPED)
@@ -40,6 +41,8 @@ CASE_REPORT_INGEST_SQL = _case_ingest_sql()
 
 
 def vaccination_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and type the vaccination reports, quarantining invalid rows, and read back the
+    typed rows."""
     path = new_run_dir(spark, "vaccination_report_ingest")
     ingest.ingest_vaccination_reports(read_table(spark, data_dir, "vaccination_reports"), path)
     return ingest.read_valid(spark, path, ingest.VACCINATION_TYPED)
@@ -60,6 +63,8 @@ VACCINATION_REPORT_INGEST_SQL = _vaccination_ingest_sql()
 
 
 def order_book_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check distinct order lines against orders and products, quarantining failures, and read back
+    the clean dated lines."""
     path = new_run_dir(spark, "order_book_ingest")
     ingest.ingest_order_lines(
         read_table(spark, data_dir, "order_details"),
@@ -112,6 +117,8 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY iso_code, date ORDER BY reported_at DESC
 
 
 def vaccination_coverage_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and re-create the staging table at a fresh shared location, insert the typed rows,
+    and report running doses as a percentage of population from the stored rows."""
     return staging.stage_vaccination_coverage(
         spark,
         read_table(spark, data_dir, "case_reports"),
@@ -130,6 +137,7 @@ FROM ({COVERAGE_SERIES_SQL})
 
 
 def vaccination_coverage_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create or replace the named view of the typed country-day series and read it back."""
     return staging.publish_vaccination_series(
         spark, read_table(spark, data_dir, "case_reports"), read_table(spark, data_dir, "vaccination_reports")
     )
@@ -142,6 +150,7 @@ FROM ({COVERAGE_SERIES_SQL})
 
 
 def property_transfer_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the property transfers, write them as a new snapshot and read it back."""
     return snapshots.snapshot_cleaned_transfers(
         spark, read_table(spark, data_dir, "property_transfers"), new_run_dir(spark, "property_transfer_cleaning")
     )
@@ -151,6 +160,7 @@ PROPERTY_TRANSFER_CLEANING_SQL = CLEAN_PROPERTY_TRANSFERS_SQL
 
 
 def product_catalog_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove rows without a code, then discount low-stock prices once, as a new snapshot."""
     return snapshots.maintain_catalog(
         spark, read_table(spark, data_dir, "products"), new_run_dir(spark, "product_catalog_maintenance")
     )

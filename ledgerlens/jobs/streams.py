@@ -17,6 +17,7 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def case_report_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the case reports into a latest-report table and read it."""
     out = new_run_dir(spark, "case_report_latest_stream")
     reports.start_case_report_latest(spark, _source(spark, data_dir, "case_reports"), out).awaitTermination()
     return reports.read_case_report_latest(spark, out)
@@ -26,6 +27,7 @@ CASE_REPORT_LATEST_STREAM_SQL = CASE_REPORT_UPSERT_SQL
 
 
 def global_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the case reports into per-day global totals kept current under revisions, and read them."""
     out = new_run_dir(spark, "global_daily_stream")
     reports.start_global_daily(spark, _source(spark, data_dir, "case_reports"), out).awaitTermination()
     return reports.read_global_daily(spark, out)
@@ -42,6 +44,7 @@ SELECT report_date, new_cases, new_deaths, {pct('new_deaths', 'new_cases')} AS d
 
 
 def rolling_vaccinations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the vaccination reports into per-location running doses, and read them."""
     out = new_run_dir(spark, "rolling_vaccinations_stream")
     reports.start_rolling_vaccinations(
         spark, _source(spark, data_dir, "vaccination_reports"), out
@@ -65,6 +68,7 @@ FROM days
 
 
 def product_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order lines into running per-product line counts, units and revenue, and read them."""
     out = new_run_dir(spark, "product_demand_stream")
     aggregates.start_product_demand(spark, _source(spark, data_dir, "order_details"), out).awaitTermination()
     return aggregates.read_product_demand(spark, out)
@@ -78,6 +82,7 @@ FROM order_details GROUP BY product_code
 
 
 def property_transfer_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the property transfers and keep the lowest-id record of each sale, and read them."""
     out = new_run_dir(spark, "property_transfer_dedup_stream")
     aggregates.start_transfer_dedup(spark, _source(spark, data_dir, "property_transfers"), out).awaitTermination()
     return aggregates.read_transfer_dedup(spark, out, SCHEMAS["property_transfers"].fieldNames())
