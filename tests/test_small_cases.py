@@ -330,3 +330,34 @@ def test_heavy_hitter_summary_bound_with_few_counters(spark):
     for code, est in out.items():
         share = true.get(code, 1 / total)
         assert share - 1 / (counters + 1) - 1e-9 <= est <= share + 1e-9
+
+
+def test_calendar_and_text_helpers(spark):
+    from ledgerlens.functions import (
+        equals_ignore_case,
+        hours_since_utc_midnight,
+        locate,
+        month_of,
+        months_back,
+        safe_ratio,
+        substring_index,
+        whole_dollars,
+    )
+
+    dates = spark.createDataFrame(
+        [(datetime.date(2001, 8, 31),), (datetime.date(2001, 3, 31),), (datetime.date(2000, 8, 31),)], "d date"
+    )
+    back = [r[0] for r in dates.select(months_back("d", 6)).collect()]
+    assert back == [datetime.date(2001, 2, 28), datetime.date(2000, 9, 30), datetime.date(2000, 2, 29)]
+    assert [r[0] for r in dates.select(month_of("d")).collect()] == [8, 3, 8]
+    assert _col_values(spark, ["$125,400", "125400", "12.5", None, "x"], whole_dollars) == [125400, 125400, None, None, None]
+    assert _col_values(spark, ["Ümlaut", "ümlaut", "UMLAUT"], lambda c: equals_ignore_case(c, "ümlaut")) == [True, True, False]
+    assert _col_values(spark, ["a,b,c", "abc", None], lambda c: locate(",", c)) == [2, 0, None]
+    assert _col_values(spark, ["a,b,c"], lambda c: substring_index(c, ",", -2)) == ["b,c"]
+    ts = spark.createDataFrame(
+        [(datetime.datetime(2021, 1, 3, 12, 0), datetime.date(2021, 1, 1))], "ts timestamp, d date"
+    )
+    # the session runs in UTC, so 12:00 on the 3rd is 60 hours after midnight of the 1st
+    assert ts.select(hours_since_utc_midnight("ts", "d")).first()[0] == 60.0
+    ratios = spark.createDataFrame([(1, 4), (1, 0), (None, 2)], "a int, b int")
+    assert [r[0] for r in ratios.select(safe_ratio("a", "b", 100.0)).collect()] == [25.0, None, None]
