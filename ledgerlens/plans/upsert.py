@@ -12,7 +12,9 @@ batch:
 * a batch is visible only once its write job commits, so after a stop the loop resumes by
   skipping batch ids already present.
 
-``compact`` folds a long log into a new table holding one base batch.
+``fold`` writes the current rows into the latest batch's partitions and marks that batch, so
+reads skip the older partitions by partition pruning; nothing is deleted. ``compact`` writes the
+current rows to a new table instead.
 
 With ``bucket_by`` (an expression over the key columns) the log is also partitioned by a hash
 bucket of that expression. Every version of a key lands in the same bucket, so a job that only
@@ -28,8 +30,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.storage import ensure_checkpoint_dir
+
 BATCH = "merge_batch"
 BUCKET = "merge_bucket"
+# Hidden from partition discovery by its leading underscore.
+FOLDED_AT = "_folded_at"
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], newest: str, ascending_ties: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +90,7 @@ class LatestTable:
             log = self.spark.read.parquet(self.path)
         except AnalysisException:
             return set()
-        return {r[0] for r in log.select(BATCH).distinct().collect()}
+        return {str(r[0]) for r in log.select(BATCH).distinct().collect()}
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge one batch; merging the same id again replaces it with the same rows."""
@@ -108,13 +114,39 @@ class LatestTable:
             if str(batch_id) not in done:
                 self.merge(batch, batch_id)
 
+    def _base(self) -> str | None:
+        """The newest batch the log was folded into, if any."""
+        try:
+            return self.spark.read.parquet(f"{self.path}/{FOLDED_AT}").agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            return None
+
     def log(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """Every merged row (of the given buckets only, when given), without the log columns."""
+        """Every merged row that still matters (from the newest fold on; of the given buckets only,
+        when given), without the log columns."""
         df = self.spark.read.parquet(self.path)
+        base = self._base()
+        if base is not None:
+            df = df.filter(F.col(BATCH) >= F.lit(base))
         if buckets is not None and self.bucket_by is not None:
             df = df.filter(F.col(BUCKET).isin([int(b) for b in buckets]))
         return df.drop(BATCH, BUCKET)
 
+    def fold(self, batch_id: str) -> None:
+        """Write the current rows as the batch ``<batch_id>~fold`` and read from there on.
+
+        Batch ids must sort in merge order (for example zero-padded and prefixed by a letter),
+        so the fold sorts right after its batch. Call after the batch's own merge. A replay of the
+        batch rewrites only its own partitions, never the fold; older partitions stay on storage
+        but are no longer read.
+        """
+        ensure_checkpoint_dir(self.spark)
+        folded = f"{batch_id}~fold"
+        self.merge(self.current().checkpoint(), folded)
+        self.spark.createDataFrame([(folded,)], "batch string").write.mode("append").parquet(
+            f"{self.path}/{FOLDED_AT}"
+        )
+
     def current(self) -> DataFrame:
         """The table as it stands: the latest row per key over every merged batch."""
         return self.reduce(self.log())

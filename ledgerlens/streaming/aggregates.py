@@ -5,7 +5,7 @@ are checkpointed with the source offsets, so a restarted query neither loses nor
 row. Aggregation is partial before the state shuffle, so a product code carrying a large share
 of all lines adds one row per task to the shuffle. In update mode each micro-batch emits the
 keys it changed; they are written to a keyed result log (``ResultLog``) whose newest row per
-key is the current value.
+key is the current value, folded every 100 micro-batches so reads stay short.
 """
 
 from __future__ import annotations
@@ -20,17 +20,27 @@ from ledgerlens.operators.cleaning import SALE_KEYS, remove_duplicates
 from ledgerlens.streaming.results import ResultLog
 
 
-def _start(agg: DataFrame, results: ResultLog, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+def _start(
+    agg: DataFrame, results: ResultLog, checkpoint: str, available_now: bool, interval: str, fold_every: int = 100
+) -> StreamingQuery:
+    def process(df: DataFrame, batch_id: int) -> None:
+        results.write(df, batch_id)
+        if fold_every > 0 and batch_id > 0 and batch_id % fold_every == 0:
+            results.fold(batch_id)
+
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: results.write(df, batch_id))
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def start_product_demand(spark: SparkSession, lines: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def start_product_demand(
+    spark: SparkSession, lines: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute",
+    fold_every: int = 100,
+) -> StreamingQuery:
     """Running line count, units and exact revenue per product code as order lines arrive."""
     agg = lines.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -38,7 +48,7 @@ def start_product_demand(spark: SparkSession, lines: DataFrame, out_dir: str, av
         F.sum(F.col("quantity_ordered").cast("decimal(10,0)") * F.col("price_each")).cast("decimal(38,2)").alias("revenue"),
     )
     results = ResultLog(spark, f"{out_dir.rstrip('/')}/results", ["product_code"])
-    return _start(agg, results, f"{out_dir.rstrip('/')}/checkpoint", available_now, interval)
+    return _start(agg, results, f"{out_dir.rstrip('/')}/checkpoint", available_now, interval, fold_every)
 
 
 def read_product_demand(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -48,7 +58,7 @@ def read_product_demand(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_transfer_dedup(
     spark: SparkSession, transfers: DataFrame, out_dir: str, keys: Sequence[str] = SALE_KEYS,
-    id_col: str = "unique_id", available_now: bool = True, interval: str = "1 minute",
+    id_col: str = "unique_id", available_now: bool = True, interval: str = "1 minute", fold_every: int = 100,
 ) -> StreamingQuery:
     """Pass on one record per group of alike sales: the lowest id, whatever the arrival order.
 
@@ -59,10 +69,10 @@ def start_transfer_dedup(
     agg = transfers.groupBy(*keys).agg(F.min(F.struct(F.col(id_col), *[F.col(c) for c in rest])).alias("__kept"))
     records = agg.select(*keys, "__kept.*").select(*transfers.columns)
     results = ResultLog(spark, f"{out_dir.rstrip('/')}/results", list(keys))
-    return _start(records, results, f"{out_dir.rstrip('/')}/checkpoint", available_now, interval)
+    return _start(records, results, f"{out_dir.rstrip('/')}/checkpoint", available_now, interval, fold_every)
 
 
 def read_transfer_dedup(spark: SparkSession, out_dir: str, columns: Sequence[str], keys: Sequence[str] = SALE_KEYS) -> DataFrame:
     """The de-duplicated records: per group, the lowest-id record ever passed on."""
-    log = spark.read.parquet(f"{out_dir.rstrip('/')}/results").select(*columns)
+    log = ResultLog(spark, f"{out_dir.rstrip('/')}/results", list(keys)).log().select(*columns)
     return remove_duplicates(log, keys)

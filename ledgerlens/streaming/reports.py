@@ -35,7 +35,12 @@ def _paths(out_dir: str) -> dict[str, str]:
 
 
 def _batch_name(batch_id: int) -> str:
-    return f"{int(batch_id):012d}"
+    """Merge-log name of a micro-batch: sorts in batch order and stays text when read back."""
+    return f"b{int(batch_id):012d}"
+
+
+def _fold_due(batch_id: int, fold_every: int) -> bool:
+    return fold_every > 0 and batch_id > 0 and batch_id % fold_every == 0
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
@@ -47,14 +52,20 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, int
 # --- latest report per location and day -------------------------------------------------------------
 
 def start_case_report_latest(
-    spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute"
+    spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute",
+    fold_every: int = 100,
 ) -> StreamingQuery:
-    """Continuously merge streamed case reports into the latest report per (location, date)."""
+    """Continuously merge streamed case reports into the latest report per (location, date).
+
+    Every ``fold_every`` micro-batches the merge log is folded, so reads stay short.
+    """
     paths = _paths(out_dir)
     latest = LatestTable(spark, paths["latest"], ["location", "date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest.merge(batch, _batch_name(batch_id))
+        if _fold_due(batch_id, fold_every):
+            latest.fold(_batch_name(batch_id))
 
     return _start(reports, process, paths["checkpoint"], available_now, interval)
 
@@ -67,14 +78,14 @@ def read_case_report_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_global_daily(
     spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute",
-    buckets: int = 16,
+    buckets: int = 16, fold_every: int = 100,
 ) -> StreamingQuery:
     """Keep per-day global new cases and deaths current as case reports arrive.
 
     Each micro-batch recomputes the totals of the calendar days it touches from the merged
     latest reports of those days only. A day left with no country rows is written as absent.
     The merged reports are kept in ``buckets`` day buckets; raise it for large tables so a
-    micro-batch reads a smaller share of them.
+    micro-batch reads a smaller share of them. Both logs are folded every ``fold_every`` batches.
     """
     paths = _paths(out_dir)
     # bucketed by calendar day, so a micro-batch reads back only the days it touched
@@ -100,6 +111,9 @@ def start_global_daily(
             "present", F.coalesce("present", F.lit(False))
         )
         results.write(marked, batch_id)
+        if _fold_due(batch_id, fold_every):
+            latest.fold(_batch_name(batch_id))
+            results.fold(batch_id)
         batch.unpersist()
 
     return _start(reports, process, paths["checkpoint"], available_now, interval)
@@ -114,13 +128,13 @@ def read_global_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_rolling_vaccinations(
     spark: SparkSession, reports: DataFrame, out_dir: str, available_now: bool = True, interval: str = "1 minute",
-    buckets: int = 16,
+    buckets: int = 16, fold_every: int = 100,
 ) -> StreamingQuery:
     """Maintain each location's chronological running doses as vaccination reports arrive.
 
     A late report changes the totals of all later days, so each micro-batch recomputes the whole
     series of the locations it touches (one row per reported day) from the merged reports, kept
-    in ``buckets`` location buckets.
+    in ``buckets`` location buckets. Both logs are folded every ``fold_every`` batches.
     """
     paths = _paths(out_dir)
     # bucketed by location, so a micro-batch reads back only the locations it touched
@@ -136,6 +150,9 @@ def start_rolling_vaccinations(
         log = latest.log(latest.touched_buckets(batch))
         rows = latest.reduce(log.join(touched, "location", "left_semi"))
         results.write(rolling_doses_by_day(rows, already_latest=True), batch_id)
+        if _fold_due(batch_id, fold_every):
+            latest.fold(_batch_name(batch_id))
+            results.fold(batch_id)
         batch.unpersist()
 
     return _start(reports, process, paths["checkpoint"], available_now, interval)

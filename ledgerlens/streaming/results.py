@@ -5,6 +5,10 @@ micro-batch's rows go to their own partition (``stream_batch=<id>``) with a dyna
 overwrite, so when a micro-batch is replayed after a failure it rewrites exactly its own
 partition and nothing is counted twice. Reading the table keeps, per key, the row from the
 newest micro-batch.
+
+A long-running stream folds its log now and then (``fold``): the current state is written into
+a slot of its own right after the latest micro-batch and that slot is appended to a marker,
+after which reads skip every older partition by partition pruning. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +19,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.storage import ensure_checkpoint_dir
+
 STREAM_BATCH = "stream_batch"
+# Hidden from partition discovery by its leading underscore.
+FOLDED_AT = "_folded_at"
 
 
 class ResultLog:
@@ -27,19 +35,46 @@ class ResultLog:
         self.keys = list(keys)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's changed rows (slot 2 x id; 2 x id + 1 is kept for folds)."""
+        self._write(df, 2 * int(batch_id))
+
+    def _write(self, df: DataFrame, slot: int) -> None:
         (
-            df.withColumn(STREAM_BATCH, F.lit(int(batch_id)).cast("bigint"))
+            df.withColumn(STREAM_BATCH, F.lit(int(slot)).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(STREAM_BATCH)
             .parquet(self.path)
         )
 
+    def _base(self) -> int | None:
+        """The newest batch the log was folded into, if any."""
+        try:
+            return self.spark.read.parquet(f"{self.path}/{FOLDED_AT}").agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            return None
+
     def log(self) -> DataFrame | None:
+        """The partitions that still matter: from the newest fold on (all of them before any)."""
         try:
-            return self.spark.read.parquet(self.path)
+            df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        base = self._base()
+        return df if base is None else df.filter(F.col(STREAM_BATCH) >= F.lit(base))
+
+    def fold(self, batch_id: int) -> None:
+        """Write the current state into the slot just after ``batch_id`` and read from there on.
+
+        Call after the batch's own write. The state is checkpointed first, so the write does not
+        read the partition it replaces. The fold has its own slot, so a replay of the batch never
+        overwrites it; a stop before the marker is written leaves the log correct, only not yet
+        folded, and a replay folds again to the same state.
+        """
+        ensure_checkpoint_dir(self.spark)
+        slot = 2 * int(batch_id) + 1
+        self._write(self.current().checkpoint(), slot)
+        self.spark.createDataFrame([(slot,)], "batch bigint").write.mode("append").parquet(f"{self.path}/{FOLDED_AT}")
 
     def current(self) -> DataFrame:
         """The newest row per key over all committed micro-batches."""

@@ -64,23 +64,25 @@ def _sorted(df):
         ),
     ],
 )
-def test_restart_and_replay_change_nothing(spark, data_root, name, start, read, batch_sql):
+@pytest.mark.parametrize("fold_every", [100, 1])
+def test_restart_and_replay_change_nothing(spark, data_root, name, start, read, batch_sql, fold_every):
     data_dir = os.path.join(data_root, "odd")
     src = _split_into_files(spark, data_dir, name, 4)
     out = tempfile.mkdtemp(prefix="ledgerlens-stream-out-")
     pattern = os.path.join(src, f"{name}.parquet")
     # first run stops after two micro-batches, the second resumes from the checkpoint
     first = start(
-        spark, read_stream(spark, pattern, name, max_files_per_trigger=1), out, available_now=False, interval="0 seconds"
+        spark, read_stream(spark, pattern, name, max_files_per_trigger=1), out, available_now=False,
+        interval="0 seconds", fold_every=fold_every,
     )
     while first.lastProgress is None or first.lastProgress.get("batchId", -1) < 1:
         first.awaitTermination(1)
     first.stop()
-    second = start(spark, read_stream(spark, pattern, name, max_files_per_trigger=1), out)
+    second = start(spark, read_stream(spark, pattern, name, max_files_per_trigger=1), out, fold_every=fold_every)
     second.awaitTermination()
     result = _sorted(read(spark, out))
     # a third run over the same input finds nothing new and changes nothing
-    third = start(spark, read_stream(spark, pattern, name, max_files_per_trigger=1), out)
+    third = start(spark, read_stream(spark, pattern, name, max_files_per_trigger=1), out, fold_every=fold_every)
     third.awaitTermination()
     assert _sorted(read(spark, out)) == result
     assert_same(read(spark, out), data_dir, batch_sql)

@@ -152,3 +152,37 @@ def test_bucketed_log_reads_only_the_touched_buckets(spark, data_root):
     keys = batches[0][1].select("location", "date").distinct()
     assert keys.join(table.log(touched), ["location", "date"], "left_anti").count() == 0
     assert _sorted(table.current()) == _sorted(table.reduce(table.log()))
+
+
+def test_result_log_fold_keeps_state_and_survives_a_replay(spark):
+    from ledgerlens.streaming.results import ResultLog
+
+    log = ResultLog(spark, new_run_dir(spark, "test-results"), ["k"])
+    # made-up micro-batches: (key, value) rows changed by each batch
+    batches = {0: [("a", 1), ("b", 1)], 1: [("a", 2)], 2: [("c", 5)], 3: [("b", 7)], 4: [("a", 9)]}
+    for batch_id, rows_ in batches.items():
+        log.write(spark.createDataFrame(rows_, "k string, v int"), batch_id)
+        if batch_id == 2:
+            log.fold(2)
+    expected = {"a": 9, "b": 7, "c": 5}
+    assert {r.k: r.v for r in log.current().collect()} == expected
+    # reads start at the fold: batches 0 and 1 are no longer read
+    assert log.log().filter("stream_batch < 5").count() == 0
+    # a replay of batch 2 (its rows, then the fold again) changes nothing
+    log.write(spark.createDataFrame(batches[2], "k string, v int"), 2)
+    log.fold(2)
+    assert {r.k: r.v for r in log.current().collect()} == expected
+
+
+def test_latest_table_fold_keeps_state(spark, data_root):
+    reports = read_table(spark, os.path.join(data_root, "odd"), "case_reports")
+    batches = arrival_batches(reports, F.year("reported_at"), "y")
+    table = LatestTable(spark, new_run_dir(spark, "test-fold"), ["location", "date"],
+                        bucket_by=lambda: F.col("location"), buckets=4)
+    table.merge_all(batches[:2])
+    table.fold(batches[1][0])
+    table.merge_all(batches)
+    whole = LatestTable(spark, new_run_dir(spark, "test-fold"), ["location", "date"])
+    whole.merge(reports, "all")
+    assert _sorted(table.current()) == _sorted(whole.current())
+    assert table.merged_batches() >= {b for b, _ in batches}
