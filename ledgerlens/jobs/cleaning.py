@@ -234,3 +234,26 @@ FROM property_transfers
 WHERE len(string_split(owner_address, ',')) >= 3
 GROUP BY 1
 """
+
+
+def fill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per blank-address record: its peers in the parcel, possible donors, and the address and
+    donor it would take."""
+    return cln.fill_preview(_transfers(spark, data_dir))
+
+
+FILL_PREVIEW_SQL = """
+WITH per_parcel AS (
+  SELECT parcel_id, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE property_address <> '') AS d,
+         arg_min(property_address, unique_id) FILTER (WHERE property_address <> '') AS addr,
+         MIN(unique_id) FILTER (WHERE property_address <> '') AS did
+  FROM property_transfers WHERE parcel_id IS NOT NULL
+  GROUP BY parcel_id
+)
+SELECT t.unique_id, t.parcel_id, t.property_address,
+       COALESCE(p.n, 1) - 1 AS peer_count, COALESCE(p.d, 0) AS donor_count,
+       p.did AS donor_unique_id, COALESCE(p.addr, '') AS filled_address
+FROM property_transfers t LEFT JOIN per_parcel p ON t.parcel_id = p.parcel_id
+WHERE t.property_address = ''
+"""

@@ -71,6 +71,38 @@ def fill_candidates(
     )
 
 
+def fill_preview(
+    df: DataFrame, key: str = "parcel_id", id_col: str = "unique_id", col: str = "property_address"
+) -> DataFrame:
+    """Per record with a blank ``col``: how many other records share its key, how many of them
+    could donate a value, and the value and id of the donor it would take.
+
+    A linear-size preview of the fill: parcels are reduced to one row (record count, donor
+    count, lowest-id donor) by a partial aggregate and joined to the blank records only.
+    """
+    donor = is_not_blank(col)
+    per_key = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("__rows"),
+            F.count_if(donor).alias("__donors"),
+            F.min(F.when(donor, F.struct(F.col(id_col), F.col(col)))).alias("__donor"),
+        )
+    )
+    blanks = df.filter(F.col(col) == F.lit("")).select(id_col, key, col)
+    joined = blanks.join(per_key, key, "left")
+    return joined.select(
+        id_col,
+        key,
+        col,
+        (F.coalesce("__rows", F.lit(1)) - 1).cast("bigint").alias("peer_count"),
+        F.coalesce("__donors", F.lit(0)).cast("bigint").alias("donor_count"),
+        F.col(f"__donor.{id_col}").alias("donor_unique_id"),
+        F.coalesce(F.col(f"__donor.{col}"), F.lit("")).alias("filled_address"),
+    )
+
+
 def fill_from_peers(
     df: DataFrame, key: str = "parcel_id", id_col: str = "unique_id", col: str = "property_address"
 ) -> DataFrame:

@@ -29,6 +29,7 @@ CASES = [
     (jobs.property_sales_by_city_year, jobs.PROPERTY_SALES_BY_CITY_YEAR_SQL, None),
     (jobs.parcel_sale_history, jobs.PARCEL_SALE_HISTORY_SQL, None),
     (jobs.owner_state_distribution, jobs.OWNER_STATE_DISTRIBUTION_SQL, None),
+    (jobs.fill_preview, jobs.FILL_PREVIEW_SQL, None),
 ]
 
 

@@ -361,3 +361,12 @@ def test_calendar_and_text_helpers(spark):
     assert ts.select(hours_since_utc_midnight("ts", "d")).first()[0] == 60.0
     ratios = spark.createDataFrame([(1, 4), (1, 0), (None, 2)], "a int, b int")
     assert [r[0] for r in ratios.select(safe_ratio("a", "b", 100.0)).collect()] == [25.0, None, None]
+
+
+def test_fill_preview_counts_peers_and_donors(spark):
+    df = _transfers(spark, [
+        {"unique_id": i, "parcel_id": "P", "property_address": a} for i, a in ((1, ""), (2, "A"), (3, "B"), (4, None))
+    ] + [{"unique_id": 5, "parcel_id": "Q", "property_address": ""}, {"unique_id": 6, "parcel_id": None, "property_address": ""}])
+    got = {r.unique_id: (r.peer_count, r.donor_count, r.donor_unique_id, r.filled_address)
+           for r in cleaning.fill_preview(df).collect()}
+    assert got == {1: (3, 2, 2, "A"), 5: (0, 0, None, ""), 6: (0, 0, None, "")}
