@@ -149,3 +149,59 @@ def test_exact_median_matches_brute_force(spark, rows, bits):
         n = len(values)
         expected[g] = (values[(n - 1) // 2] + values[n // 2]) / 2
     assert got == expected
+
+
+def _hierarchy_by_hand(managers, direct):
+    """Team, team orders and depth per employee by walking the chains one step at a time."""
+    staff = set(managers)
+    out = {}
+    for e in staff:
+        # ancestors: follow reports_to through existing employees until it ends or repeats
+        seen, cur, loops = [], managers[e], False
+        while cur is not None and cur in staff:
+            if cur in seen:
+                loops = True
+                break
+            seen.append(cur)
+            if cur == e:
+                loops = True
+                break
+            cur = managers[cur]
+        out[e] = (set(seen), loops)
+    result = {}
+    for e in staff:
+        team = {e} | {m for m in staff if e in out[m][0]}
+        depth = None if out[e][1] else len(out[e][0])
+        result[e] = (direct.get(e, 0), len(team), sum(direct.get(m, 0) for m in team), depth)
+    return result
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.integers(2, 8).flatmap(
+        lambda n: st.tuples(
+            st.just(n),
+            st.lists(st.one_of(st.none(), st.integers(1, n + 1)), min_size=n, max_size=n),
+            st.lists(st.integers(1, n + 1), max_size=12),
+        )
+    )
+)
+def test_hierarchy_matches_brute_force(spark, case):
+    from ledgerlens.operators.hierarchy import rep_hierarchy_order_rollup
+
+    # made-up staff 1..n; a manager n+1 names nobody on the staff
+    n, reports_to, order_reps = case
+    managers = {i + 1: reports_to[i] for i in range(n)}
+    employees = spark.createDataFrame(
+        [(e, m) for e, m in managers.items()], "employee_number bigint, reports_to bigint"
+    )
+    customers = spark.createDataFrame(
+        [(100 + i, rep) for i, rep in enumerate(order_reps)], "customer_number bigint, sales_rep_employee_number bigint"
+    )
+    orders = spark.createDataFrame([(i, 100 + i) for i in range(len(order_reps))], "order_number bigint, customer_number bigint")
+    direct = {}
+    for rep in order_reps:
+        direct[rep] = direct.get(rep, 0) + 1
+    got = {r.employee_number: (r.direct_orders, r.team_size, r.team_orders, r.depth)
+           for r in rep_hierarchy_order_rollup(employees, customers, orders).collect()}
+    assert got == _hierarchy_by_hand(managers, direct)
