@@ -28,8 +28,10 @@ def main(argv: list[str] | None = None) -> int:
 
     jobs = all_jobs()
     if args.command == "list":
+        width = max(len(name) for name in jobs)
         for name in sorted(jobs):
-            print(name)
+            summary = " ".join((jobs[name].__doc__ or "").split("\n\n")[0].split())
+            print(f"{name:<{width}}  {summary}")
         return 0
     if args.job not in jobs:
         print(f"unknown job {args.job}; see 'list'", file=sys.stderr)

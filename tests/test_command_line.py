@@ -23,7 +23,8 @@ def test_run_writes_the_result(data_root):
     env = dict(os.environ, PYTHONPATH=ROOT)
     listed = subprocess.run([sys.executable, "-m", "ledgerlens", "list"], capture_output=True, text=True, env=env,
                             timeout=120, check=True)
-    assert "inventory.low_stock" in listed.stdout.split()
+    lines = {line.split()[0]: line for line in listed.stdout.splitlines() if line.strip()}
+    assert "inventory.low_stock" in lines and "stock" in lines["inventory.low_stock"].split(None, 1)[1]
     subprocess.run(
         [sys.executable, "-m", "ledgerlens", "run", "inventory.low_stock", "--data",
          os.path.join(data_root, "odd"), "--out", out],
