@@ -32,6 +32,7 @@ from ledgerlens.functions import (
     parse_month_name,
     whole_dollars,
 )
+from ledgerlens.operators.selection import select_ranks
 
 SALE_KEYS = ("parcel_id", "property_address", "sale_date", "sale_price", "legal_reference")
 UNUSED_COLUMNS = ("land_use", "owner_address", "tax_district")
@@ -250,47 +251,17 @@ def distinct_sales(df: DataFrame) -> DataFrame:
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, bucket_bits: int = 10) -> DataFrame:
     """Exact median of an integer ``value`` per group (mean of the two middle values for an even
-    count), found by selection rather than a sort of the whole group.
-
-    1. Values are counted per (group, value) and again per (group, value >> bucket_bits): a
-       group's coarse histogram has one row per block of 2**bucket_bits values.
-    2. A running count over the coarse histogram finds the block holding each middle rank.
-    3. Only the values of those (at most two) blocks per group are ranked exactly.
-    No task ever orders all of one group's values, however many rows the group holds.
-    """
-    hist = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("__c"))
-        .withColumn("__block", F.shiftright(F.col(value).cast("bigint"), bucket_bits))
-    )
-    blocks = hist.groupBy(*keys, "__block").agg(F.sum("__c").alias("__bc"))
-    upto = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = blocks.withColumn("__cum", F.sum("__bc").over(upto)).withColumn(
-        "__tot", F.sum("__bc").over(Window.partitionBy(*keys))
-    )
-    ranks = blocks.select(
-        *keys, "__block", "__bc", "__cum",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("which"), F.floor((F.col("__tot") + 1) / 2).alias("rank")),
-                F.struct(F.lit(1).alias("which"), (F.floor(F.col("__tot") / 2) + 1).alias("rank")),
-            )
-        ).alias("__r"),
-    )
-    targets = ranks.filter(
-        (F.col("__cum") - F.col("__bc") < F.col("__r.rank")) & (F.col("__r.rank") <= F.col("__cum"))
-    ).select(
-        *keys, "__block",
-        F.col("__r.which").alias("__which"),
-        (F.col("__r.rank") - (F.col("__cum") - F.col("__bc"))).alias("__rank_in_block"),
+    count), found by selection over a value histogram rather than a sort of the whole group."""
+    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    middle = select_ranks(
+        hist,
+        keys,
+        value,
+        "__c",
+        {"lo": F.floor((F.col("__tot") + 1) / 2), "hi": F.floor(F.col("__tot") / 2) + 1},
+        bucket_bits,
     )
-    within = Window.partitionBy(*keys, "__block").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chosen_blocks = hist.join(targets.select(*keys, "__block").distinct(), [*keys, "__block"])
-    ranked = chosen_blocks.withColumn("__cum_in_block", F.sum("__c").over(within))
-    picked = ranked.join(targets, [*keys, "__block"]).filter(F.col("__cum_in_block") >= F.col("__rank_in_block"))
-    middle = picked.groupBy(*keys, "__which").agg(F.min(value).alias("__v"))
-    return middle.groupBy(*keys).agg((F.sum(F.col("__v").cast("double")) / F.lit(2.0)).alias(name))
+    return middle.select(*keys, ((F.col("lo").cast("double") + F.col("hi").cast("double")) / F.lit(2.0)).alias(name))
 
 
 def property_sales_by_city_year(df: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 * Distinct counts use mergeable HyperLogLog sketches: one sketch per product code is built by a
   partial aggregate (a hot code costs one sketch per task), and sketches are unioned per
   product line after the small catalogue join.
-* Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``), merged per group.
+* Quantiles are selected exactly from per-line histograms built after a per-(code, quantity)
+  partial aggregate (see ``ledgerlens.operators.selection``).
 * Heavy hitters use weighted Misra-Gries summaries built per partition in one pass over the
   lines, then summed; the summed summary under-counts any code by at most W / (k + 1), where W
   is the total weight and k the number of counters.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import parcel_cities
+from ledgerlens.operators.selection import select_ranks
 from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 CODE, QTY = "product_code", "quantity_ordered"
@@ -43,21 +45,27 @@ def approx_distinct_parcels_per_city(transfers: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_quantity_quantiles(
-    products: DataFrame, lines: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+    products: DataFrame, lines: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)
 ) -> DataFrame:
-    """Exact line counts and approximate quantity quantiles per product line (rank error at most
-    n / accuracy)."""
+    """Exact line counts and quantity quantiles per product line.
+
+    Lines are first counted per (code, quantity): a partial aggregate, so a best-selling code
+    becomes one row per distinct quantity before the catalogue join. The quantiles are then
+    selected exactly (rank ceil(q x n)) from the per-line histogram, which is well within any
+    rank tolerance and needs no sort of a whole product line.
+    """
     catalogue = products.filter(F.col(CODE).isNotNull()).groupBy(CODE).agg(
         F.min("product_line").alias("product_line")
     )
-    joined = lines.select(CODE, QTY).join(catalogue, CODE)
-    agg = joined.groupBy("product_line").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.percentile_approx(QTY, list(quantiles), accuracy).alias("__q"),
-    )
+    per_code = lines.filter(F.col(QTY).isNotNull()).groupBy(CODE, QTY).agg(F.count(F.lit(1)).alias("__c"))
+    hist = per_code.join(catalogue, CODE).groupBy("product_line", QTY).agg(F.sum("__c").alias("__c"))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
-    return agg.select(
-        "product_line", "line_count", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]
+    ranks = {n: F.greatest(F.ceil(F.col("__tot") * F.lit(float(q))), F.lit(1)) for n, q in zip(names, quantiles)}
+    picked = select_ranks(hist, ["product_line"], QTY, "__c", ranks)
+    return picked.select(
+        "product_line",
+        F.col("__tot").cast("bigint").alias("line_count"),
+        *[F.col(n).cast("int").alias(n) for n in names],
     )
 
 
