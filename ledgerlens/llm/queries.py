@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, exact_copies, language, mixing, quality, repeated_lines, simhash, urls
+from ledgerlens.llm import decontamination, exact_copies, language, likelihood, mixing, quality, repeated_lines, simhash, surrogates, urls
 from ledgerlens.llm.folds import held_out
 
 
@@ -79,3 +79,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _read(spark, data_dir, "pages").select("page_id", "url")
     listed = urls.with_host_and_path(pages).withColumn("verdict", urls.longest_rule(urls.RULES)["verdict"])
     return urls.judge_urls(pages, listed.filter("verdict IS NOT NULL")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is by words and by bytes, learnt from four fifths of the documents."""
+    kept_out = held_out(parts=5)
+    scores = likelihood.score_texts(_read(spark, data_dir, "documents"), ~kept_out)
+    return scores.select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def surrogate_documents(spark: SparkSession, data_dir: str, key: bytes = b"ledgerlens") -> DataFrame:
+    """Every document with personal data replaced by stand-ins that depend on ``key``.
+
+    Use a secret key for real data: whoever knows it can test guesses.
+    """
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key).select("doc_id", "text", "n_replaced")
