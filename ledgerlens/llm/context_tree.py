@@ -7,6 +7,7 @@ weights follow from how well either codes all the training data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,18 +52,46 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return out
 
 
-def _node_counts(counts: Counts, nodes: np.ndarray) -> np.ndarray:
-    """Choices of 0 and of 1 at each context's nodes: an array of 2 x contexts x nodes."""
-    size = len(counts.contexts) * len(nodes)
+def _blocks(counts: Counts, nodes: np.ndarray, size: int = 4096) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some contexts at a time, with their choices of 0 and of 1 at each node: 2 x contexts x nodes."""
     column = np.zeros(255, dtype=np.int64)
     column[nodes] = np.arange(len(nodes))
-    out = np.zeros((2, size), dtype=np.float32)
-    for step in range(8):
-        at, choice = counts.row * len(nodes) + column[PATH[counts.byte, step]], CHOICE[counts.byte, step]
-        for k in (0, 1):
-            own = choice == k
-            out[k] += np.bincount(at[own], counts.n[own], minlength=size)
-    return out.reshape(2, len(counts.contexts), len(nodes))
+    order = np.argsort(counts.row, kind="stable")
+    row, byte, n = counts.row[order], counts.byte[order], counts.n[order]
+    for start in range(0, len(counts.contexts), size):
+        stop = min(start + size, len(counts.contexts))
+        part = slice(*np.searchsorted(row, [start, stop]))
+        out = np.zeros((2, (stop - start) * len(nodes)))
+        for step in range(8):
+            at = (row[part] - start) * len(nodes) + column[PATH[byte[part], step]]
+            for k in (0, 1):
+                own = CHOICE[byte[part], step] == k
+                out[k] += np.bincount(at[own], n[part][own], minlength=out.shape[1])
+        yield slice(start, stop), out.reshape(2, stop - start, len(nodes))
+
+
+def _leads(levels: list[Counts], parents: list[np.ndarray], nodes: np.ndarray) -> list[np.ndarray]:
+    """For each context and node, how much better (in nats) it codes its data alone than its children do."""
+    leads: list[np.ndarray] = []
+    below = covered = None
+    for depth in range(len(levels) - 1, -1, -1):
+        lead = np.full((len(levels[depth].contexts), len(nodes)), 60, dtype=np.float16)
+        if depth:
+            up = np.zeros((3, len(levels[depth - 1].contexts), len(nodes)))
+        for part, own in _blocks(levels[depth], nodes):
+            weighed = alone = log_estimate(own[0], own[1])
+            if below is not None:
+                rest = np.maximum(own - covered[:, part], 0)  # of contexts that are not listed
+                children = below[part] + log_estimate(rest[0], rest[1])
+                lead[part] = np.clip(alone - children, -60, 60)
+                weighed = np.logaddexp(alone, children) - np.log(2)
+            if depth:
+                for total, value in zip(up, (own[0], own[1], weighed)):
+                    np.add.at(total, parents[depth][part], value)
+        if depth:
+            covered, below = up[:2], up[2]
+        leads.append(lead)
+    return leads[::-1]
 
 
 def build_context_model(levels: list[Counts]) -> ContextModel:
@@ -73,55 +102,38 @@ def build_context_model(levels: list[Counts]) -> ContextModel:
     """
     if not len(levels[0].byte):
         return ContextModel([np.zeros(1, np.int64)], [0], np.zeros(256, np.int64), np.full((1, 1), -np.log10(256), np.float32))
-    nodes, known = np.unique(PATH[np.unique(levels[0].byte)]), np.unique(levels[0].byte)
-    parents = [
+    known = np.unique(levels[0].byte)
+    nodes = np.unique(PATH[known])
+    parents = [np.zeros(1, dtype=np.int64)] + [
         np.searchsorted(levels[d - 1].contexts, levels[d].contexts & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))
     ]
-    # Upwards: how much better each node codes its data alone than through its children.
-    lead: list[np.ndarray] = []
-    children = None
-    for d in range(len(levels) - 1, -1, -1):
-        own = _node_counts(levels[d], nodes)
-        alone = log_estimate(own[0], own[1])
-        if children is None:
-            lead.append(np.full(alone.shape, 60, dtype=np.float16))
-            weighed = alone
-        else:
-            covered, below = np.zeros_like(own), np.zeros_like(alone)
-            np.add.at(below, parents[d], children[1])
-            for k in (0, 1):
-                np.add.at(covered[k], parents[d], children[0][k])
-            rest = np.maximum(own - covered, 0)
-            below += log_estimate(rest[0], rest[1])
-            lead.append(np.clip(alone - below, -60, 60).astype(np.float16))
-            weighed = np.logaddexp(alone, below) - np.log(2)
-        children = own, weighed
-    lead.reverse()
-    # Downwards: mix in each depth's estimate; a node without data leaves its share to the depth before.
+    leads = _leads(levels, parents, nodes)
     column = np.zeros(255, dtype=np.int64)
     column[nodes] = np.arange(len(nodes))
-    logs, before = [], None
-    for d, level in enumerate(levels):
-        own = _node_counts(level, nodes)
-        some = own.sum(axis=0) > 0
-        estimate = (own[1] + 0.5) / (own.sum(axis=0) + 1)
-        weight = 1 / (1 + np.exp(-lead[d].astype(np.float32)))
-        if before is None:
-            mixed, left, chance = weight * estimate, 1 - weight, estimate
-        else:
-            mixed, left, chance = (x[parents[d - 1]] for x in before)
-            chance = np.where(some, mixed + left * estimate, chance)
-            mixed, left = np.where(some, mixed + left * weight * estimate, mixed), np.where(some, left * (1 - weight), left)
-        before = mixed, left, chance
-        chance = np.clip(chance, 1e-7, 1 - 1e-7)
-        both = np.log10(1 - chance), np.log10(chance)
-        table = np.zeros((len(level.contexts), len(known) + 1), dtype=np.float32)
-        for i, byte in enumerate(known):
-            for node, choice in zip(column[PATH[byte]], CHOICE[byte]):
-                table[:, i] += both[choice][:, node]
-        # A byte never seen in training: the chance of leaving the known ones, taken as 1 in all bytes.
-        table[:, -1] = -np.log10(levels[0].n.sum() + 1.0) - np.log10(256)
-        logs.append(table.astype(np.float16))
+    # Downwards: mix in each depth's estimate; a node without data leaves its share to the depth before.
+    # Kept of the depth before: the mixture so far, the share still open, and the chance if it is the deepest.
+    logs, before = [], np.stack([np.zeros((1, len(nodes))), np.ones((1, len(nodes))), np.full((1, len(nodes)), 0.5)])
+    for depth, level in enumerate(levels):
+        rows, deepest = len(level.contexts), depth == len(levels) - 1
+        after = np.zeros((3, 0 if deepest else rows, len(nodes)), dtype=np.float32)
+        # The last column is for bytes never seen in training: all of them share one more observation.
+        table = np.full((rows, len(known) + 1), -np.log10(levels[0].n.sum() + 1.0) - np.log10(256), dtype=np.float16)
+        for part, own in _blocks(level, nodes):
+            total = own.sum(axis=0)
+            estimate = (own[1] + 0.5) / (total + 1)
+            weight = 1 / (1 + np.exp(-leads[depth][part].astype(np.float32)))
+            mixed, left, chance = before[:, parents[depth][part]]
+            chance = np.where(total > 0, mixed + left * estimate, chance)
+            if not deepest:
+                after[0, part] = np.where(total > 0, mixed + left * weight * estimate, mixed)
+                after[1, part] = np.where(total > 0, left * (1 - weight), left)
+                after[2, part] = chance
+            chance = np.clip(chance, 1e-7, 1 - 1e-7)
+            both = np.log10(1 - chance), np.log10(chance)
+            for i, byte in enumerate(known):
+                table[part, i] = sum(both[choice][:, node] for node, choice in zip(column[PATH[byte]], CHOICE[byte]))
+        before = after
+        logs.append(table)
     place = np.full(256, len(known), dtype=np.int64)
     place[known] = np.arange(len(known))
     sizes = [len(level.contexts) for level in levels]

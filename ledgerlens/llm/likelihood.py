@@ -71,7 +71,7 @@ def _word_keys(texts: pa.Array) -> np.ndarray:
     return word_hashes(find_words(*text_bytes(texts), SOLID_BYTES)).view(np.int64)
 
 
-def fit_context_model(docs: DataFrame, *, text: str = "text", contexts_each: int = 1 << 16) -> ContextModel:
+def fit_context_model(docs: DataFrame, *, text: str = "text", contexts_each: int = 1 << 15) -> ContextModel:
     """Count which byte follows which ``DEPTH`` bytes in all texts, and weigh the context depths.
 
     The model has a fixed size: at every depth it holds the ``contexts_each`` most frequent
