@@ -72,7 +72,7 @@ def word_vectors(docs: DataFrame, text: str = "text", window: int = 2) -> np.nda
 
     parts = docs.select(text).mapInArrow(add, "sums binary")
     total = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype=np.int32).astype(np.int64)).treeAggregate(
-        np.zeros(BUCKETS * SIZE, dtype=np.int64), np.add, np.add
+        np.zeros(BUCKETS * SIZE, dtype=np.int64), np.add, np.add, depth=3
     )
     vectors = total.reshape(BUCKETS, SIZE).astype(np.float64)
     vectors -= np.outer(np.abs(vectors).sum(axis=1), vectors.sum(axis=0) / max(np.abs(vectors).sum(), 1))
