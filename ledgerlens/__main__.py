@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet for each table")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    run.add_argument("--state", help="for upserts and streams: the folder that a later run goes on from")
     args = parser.parse_args(argv)
 
     jobs = all_jobs()
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"ledgerlens {args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data)
+    result = jobs[args.job](spark, args.data, **({"state_dir": args.state} if args.state else {}))
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer = writer.option("header", True)

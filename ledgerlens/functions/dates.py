@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import ColumnOrName, _col
 
-DAY_FIRST_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-MONTH_NAME_SHAPE = r"^[A-Za-z]+ \d{1,2}, \d{4}$"
+DAY_FIRST_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+MONTH_NAME_SHAPE = r"^[A-Za-z]+ \d{1,2}, \d{4}\z"
 
 
 def parse_day_first(c: ColumnOrName) -> Column:

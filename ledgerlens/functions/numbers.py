@@ -37,10 +37,12 @@ def leading_integer(c: ColumnOrName) -> Column:
     )
 
 
-def leading_number(c: ColumnOrName) -> Column:
-    """Double from the leading number of a text (fraction and exponent allowed); blank gives 0."""
+def leading_number(c: ColumnOrName, exponent: bool = True) -> Column:
+    """Double from the leading number of a text, with a fraction and, if allowed, an exponent; blank gives 0."""
     c = _col(c)
     digits = F.regexp_extract(c, LEADING_NUMBER_PATTERN, 1)
+    if not exponent:
+        digits = F.regexp_extract(digits, r"^([^eE]*)", 1)
     return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(
         F.coalesce(digits.try_cast("double"), F.lit(0.0))
     )
@@ -54,7 +56,7 @@ def strict_integer(c: ColumnOrName, allow_zero_fraction: bool = False) -> tuple[
     whose value fits in 64 bits.
     """
     c = _col(c)
-    pattern = r"^[+-]?\d+(\.0)?$" if allow_zero_fraction else r"^[+-]?\d+$"
+    pattern = r"^[+-]?\d+(\.0)?\z" if allow_zero_fraction else r"^[+-]?\d+\z"
     integer_part = F.regexp_extract(c, r"^([+-]?\d+)", 1)
     value = F.when(c.rlike(pattern), integer_part.try_cast("bigint"))
     empty = c.isNull() | (c == F.lit(""))

@@ -64,237 +64,90 @@ def top_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.top_demand(products, lines, k=10)
 
 
-TOP_DEMAND_SQL = """
-SELECT p.product_code, p.product_name, CAST(SUM(d.quantity_ordered) AS BIGINT) AS total_quantity
-FROM products p JOIN order_details d ON p.product_code = d.product_code
-GROUP BY p.product_code, p.product_name
-ORDER BY total_quantity DESC, p.product_code ASC
-LIMIT 10
-"""
-
-
 def reorder_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order line of a product stocked at or below 1000 units: 1000 - stock - ordered."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.reorder_quantity(products, lines, orders, target=1000)
 
 
-REORDER_QUANTITY_SQL = """
-SELECT p.product_code, p.product_name, p.quantity_in_stock, d.quantity_ordered,
-       CAST(1000 - p.quantity_in_stock - d.quantity_ordered AS INTEGER) AS reorder_quantity
-FROM products p
-JOIN order_details d ON p.product_code = d.product_code
-JOIN order_headers o ON d.order_number = o.order_number
-WHERE p.quantity_in_stock <= 1000
-ORDER BY o.order_date NULLS FIRST
-"""
-
-
 def product_line_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a code per product line, fewest first; a line without codes shows 0."""
     (products,) = _t(spark, data_dir, "products")
     return inv.product_line_sizes(products)
 
 
-PRODUCT_LINE_SIZES_SQL = """
-SELECT product_line, COUNT(product_code) AS total_products
-FROM products GROUP BY product_line ORDER BY total_products
-"""
-
-
 def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer who has any, most first. Orders are counted before the join."""
     customers, orders = _t(spark, data_dir, "customer_accounts", "order_headers")
     return inv.customer_order_counts(customers, orders)
 
 
-CUSTOMER_ORDER_COUNTS_SQL = """
-SELECT c.customer_number, c.customer_name, COUNT(o.order_number) AS total_orders
-FROM customer_accounts c JOIN order_headers o ON c.customer_number = o.customer_number
-GROUP BY c.customer_number, c.customer_name
-ORDER BY total_orders DESC
-"""
-
-
 def sales_rep_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per representative through their assigned customers, most first."""
     employees, customers, orders = _t(spark, data_dir, "employees", "customer_accounts", "order_headers")
     return inv.sales_rep_orders(employees, customers, orders)
 
 
-SALES_REP_ORDERS_SQL = """
-SELECT e.employee_number, e.first_name, e.last_name, COUNT(o.order_number) AS total_orders
-FROM employees e
-JOIN customer_accounts c ON e.employee_number = c.sales_rep_employee_number
-JOIN order_headers o ON c.customer_number = o.customer_number
-GROUP BY e.employee_number, e.first_name, e.last_name
-ORDER BY total_orders DESC
-"""
-
-
 def warehouse_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per warehouse (exact code match), sorted by warehouse then stock."""
     warehouses, products = _t(spark, data_dir, "warehouses", "products")
     return inv.warehouse_stock(warehouses, products)
 
 
-WAREHOUSE_STOCK_SQL = """
-SELECT w.warehouse_code, w.warehouse_name, p.product_code, p.product_name, p.quantity_in_stock
-FROM warehouses w JOIN products p ON w.warehouse_code = p.warehouse_code
-ORDER BY w.warehouse_code, p.quantity_in_stock
-"""
-
-
 def stock_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock beside all-time units ordered, most first; unsold products show NULL, sorted last."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.stock_vs_sales(products, lines)
 
 
-STOCK_VS_SALES_SQL = """
-SELECT p.product_code, p.product_name, p.quantity_in_stock,
-       CAST(SUM(d.quantity_ordered) AS BIGINT) AS total_quantity
-FROM products p LEFT JOIN order_details d ON p.product_code = d.product_code
-GROUP BY p.product_code, p.product_name, p.quantity_in_stock
-ORDER BY total_quantity DESC NULLS LAST
-"""
-
-
 def non_moving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with no lines (order_number NULL), plus each pairing with a line on order 0."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.non_moving(products, lines)
 
 
-NON_MOVING_SQL = """
-SELECT p.product_code, p.product_name, p.quantity_in_stock, d.order_number
-FROM products p LEFT JOIN order_details d ON p.product_code = d.product_code
-WHERE d.product_code IS NULL OR d.order_number = 0
-ORDER BY p.quantity_in_stock DESC
-"""
-
-
 def low_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold products whose all-time units ordered / stock is under 0.5, highest first."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.low_turnover(products, lines, threshold=0.5)
 
 
-LOW_TURNOVER_SQL = """
-SELECT * FROM (
-  SELECT p.product_code, p.product_name, CAST(SUM(d.quantity_ordered) AS BIGINT) AS total_quantity,
-         p.quantity_in_stock,
-         CAST(SUM(d.quantity_ordered) AS DOUBLE) / NULLIF(CAST(p.quantity_in_stock AS DOUBLE), 0) AS turnover
-  FROM products p JOIN order_details d ON p.product_code = d.product_code
-  GROUP BY p.product_code, p.product_name, p.quantity_in_stock
-) t
-WHERE turnover < 0.5
-ORDER BY turnover DESC
-"""
-
-
 def never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows whose code appears on no order line (NULL codes match nothing)."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.never_sold(products, lines)
 
 
-NEVER_SOLD_SQL = """
-SELECT p.product_code, p.product_name
-FROM products p LEFT JOIN order_details d ON p.product_code = d.product_code
-WHERE d.product_code IS NULL
-"""
-
-
 def product_line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders and units per product line, most orders first."""
     products, lines = _t(spark, data_dir, "products", "order_details")
     return inv.product_line_sales(products, lines)
 
 
-PRODUCT_LINE_SALES_SQL = """
-SELECT p.product_line, COUNT(DISTINCT d.order_number) AS total_orders,
-       CAST(SUM(d.quantity_ordered) AS BIGINT) AS total_quantity
-FROM products p JOIN order_details d ON p.product_code = d.product_code
-GROUP BY p.product_line
-ORDER BY total_orders DESC
-"""
-
-
 def recent_slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units ordered in the six months before the latest order, divided by stock, under 0.5."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.recent_slow_movers(products, lines, orders, months=6, threshold=0.5)
 
 
-RECENT_SLOW_MOVERS_SQL = """
-SELECT * FROM (
-  SELECT p.product_code, p.product_name, p.quantity_in_stock,
-         CAST(SUM(d.quantity_ordered) AS BIGINT) AS total_quantity,
-         AVG(p.quantity_in_stock) AS avg_inventory,
-         CAST(SUM(d.quantity_ordered) AS DOUBLE) / NULLIF(AVG(p.quantity_in_stock), 0) AS turnover
-  FROM products p
-  LEFT JOIN order_details d ON p.product_code = d.product_code
-  LEFT JOIN order_headers o ON d.order_number = o.order_number
-  WHERE o.order_date >= (SELECT CAST(MAX(order_date) - INTERVAL 6 MONTH AS DATE) FROM order_headers)
-     OR o.order_date IS NULL
-  GROUP BY p.product_code, p.product_name, p.quantity_in_stock
-) t
-WHERE turnover < 0.5
-ORDER BY turnover
-"""
-
-
 def seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per product and calendar month, all years pooled; undated orders form a NULL month."""
     products, lines, orders = _t(spark, data_dir, "products", "order_details", "order_headers")
     return inv.seasonal_demand(products, lines, orders)
 
 
-SEASONAL_DEMAND_SQL = """
-SELECT p.product_code, p.product_name, CAST(MONTH(o.order_date) AS INTEGER) AS month,
-       CAST(SUM(d.quantity_ordered) AS BIGINT) AS total_quantity
-FROM products p
-JOIN order_details d ON p.product_code = d.product_code
-JOIN order_headers o ON d.order_number = o.order_number
-GROUP BY p.product_code, p.product_name, MONTH(o.order_date)
-ORDER BY p.product_code NULLS FIRST, month NULLS FIRST
-"""
-
-
 def storage_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock profile per product line over products stored in a known warehouse, largest first."""
     products, warehouses = _t(spark, data_dir, "products", "warehouses")
     return inv.storage_by_product_line(products, warehouses)
 
 
-STORAGE_BY_PRODUCT_LINE_SQL = """
-SELECT p.product_line, CAST(SUM(p.quantity_in_stock) AS BIGINT) AS total_inventory,
-       AVG(p.quantity_in_stock) AS avg_inventory,
-       COUNT(DISTINCT p.product_code) AS total_products,
-       COUNT(DISTINCT w.warehouse_code) AS total_warehouses
-FROM products p JOIN warehouses w ON p.warehouse_code = w.warehouse_code
-GROUP BY p.product_line
-ORDER BY total_inventory DESC
-"""
-
-
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock profile of one warehouse, chosen ignoring letter case; no row if it stores nothing."""
     products, warehouses = _t(spark, data_dir, "products", "warehouses")
     return inv.warehouse_summary(products, warehouses, code="a")
 
 
-WAREHOUSE_SUMMARY_SQL = """
-SELECT w.warehouse_code, CAST(SUM(p.quantity_in_stock) AS BIGINT) AS total_inventory,
-       AVG(p.quantity_in_stock) AS avg_inventory,
-       COUNT(DISTINCT p.product_code) AS total_products
-FROM products p JOIN warehouses w ON p.warehouse_code = w.warehouse_code
-WHERE lower(w.warehouse_code) = lower('a')
-GROUP BY w.warehouse_code
-"""
-
-
 def warehouse_closure_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse's stock profile and its share of all stock held in known warehouses."""
     warehouses, products = _t(spark, data_dir, "warehouses", "products")

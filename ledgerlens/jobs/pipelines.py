@@ -86,10 +86,14 @@ WHERE EXISTS (SELECT 1 FROM products p WHERE p.product_code = dl.product_code)
 """
 
 
-def case_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the case reports in batches by arrival year into a fresh current table."""
+def case_report_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the case reports in batches by arrival year into a current table.
+
+    The table lies in ``state_dir``, where a later run goes on after the last merged batch; without
+    one it is a fresh table.
+    """
     reports = read_table(spark, data_dir, "case_reports")
-    table = LatestTable(spark, new_run_dir(spark, "case_report_upsert"), ["location", "date"])
+    table = LatestTable(spark, state_dir or new_run_dir(spark, "case_report_upsert"), ["location", "date"])
     table.merge_all(yearly_batches(reports, "reported_at", "arrived"))
     return table.current()
 
@@ -100,11 +104,15 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY location, date ORDER BY reported_at DESC
 """
 
 
-def vaccination_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the vaccination reports in batches by arrival year into a fresh current table."""
+def vaccination_report_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the vaccination reports in batches by arrival year into a current table.
+
+    The table lies in ``state_dir``, where a later run goes on after the last merged batch; without
+    one it is a fresh table.
+    """
     reports = read_table(spark, data_dir, "vaccination_reports")
     table = LatestTable(
-        spark, new_run_dir(spark, "vaccination_report_upsert"), ["iso_code", "date"], ascending_ties=["location"]
+        spark, state_dir or new_run_dir(spark, "vaccination_report_upsert"), ["iso_code", "date"], ascending_ties=["location"]
     )
     table.merge_all(yearly_batches(reports, "reported_at", "arrived"))
     return table.current()

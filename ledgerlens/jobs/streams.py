@@ -1,5 +1,9 @@
 """Streaming jobs: each reads its table as a stream, runs until the available input is
-processed, and returns the maintained result read back from storage."""
+processed, and returns the maintained result read back from storage.
+
+State and results lie in ``state_dir``; a later run with the same folder goes on where the last
+one stopped. Without it each run starts afresh. ``files_each`` limits the files of a micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -12,24 +16,24 @@ from ledgerlens.sources import SCHEMAS, new_run_dir, read_stream, stream_glob
 from ledgerlens.streaming import aggregates, reports
 
 
-def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, stream_glob(data_dir, name), name, max_files_per_trigger=1)
+def _source(spark: SparkSession, data_dir: str, name: str, files_each: int | None) -> DataFrame:
+    return read_stream(spark, stream_glob(data_dir, name), name, max_files_per_trigger=files_each)
 
 
-def case_report_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_report_latest_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_each: int | None = None) -> DataFrame:
     """Stream the case reports into a latest-report table and read it."""
-    out = new_run_dir(spark, "case_report_latest_stream")
-    reports.start_case_report_latest(spark, _source(spark, data_dir, "case_reports"), out).awaitTermination()
+    out = state_dir or new_run_dir(spark, "case_report_latest_stream")
+    reports.start_case_report_latest(spark, _source(spark, data_dir, "case_reports", files_each), out).awaitTermination()
     return reports.read_case_report_latest(spark, out)
 
 
 CASE_REPORT_LATEST_STREAM_SQL = CASE_REPORT_UPSERT_SQL
 
 
-def global_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_each: int | None = None) -> DataFrame:
     """Stream the case reports into per-day global totals kept current under revisions, and read them."""
-    out = new_run_dir(spark, "global_daily_stream")
-    reports.start_global_daily(spark, _source(spark, data_dir, "case_reports"), out).awaitTermination()
+    out = state_dir or new_run_dir(spark, "global_daily_stream")
+    reports.start_global_daily(spark, _source(spark, data_dir, "case_reports", files_each), out).awaitTermination()
     return reports.read_global_daily(spark, out)
 
 
@@ -43,11 +47,11 @@ SELECT report_date, new_cases, new_deaths, {pct('new_deaths', 'new_cases')} AS d
 """
 
 
-def rolling_vaccinations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_vaccinations_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_each: int | None = None) -> DataFrame:
     """Stream the vaccination reports into per-location running doses, and read them."""
-    out = new_run_dir(spark, "rolling_vaccinations_stream")
+    out = state_dir or new_run_dir(spark, "rolling_vaccinations_stream")
     reports.start_rolling_vaccinations(
-        spark, _source(spark, data_dir, "vaccination_reports"), out
+        spark, _source(spark, data_dir, "vaccination_reports", files_each), out
     ).awaitTermination()
     return reports.read_rolling_vaccinations(spark, out)
 
@@ -67,10 +71,10 @@ FROM days
 """
 
 
-def product_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_each: int | None = None) -> DataFrame:
     """Stream the order lines into running per-product line counts, units and revenue, and read them."""
-    out = new_run_dir(spark, "product_demand_stream")
-    aggregates.start_product_demand(spark, _source(spark, data_dir, "order_details"), out).awaitTermination()
+    out = state_dir or new_run_dir(spark, "product_demand_stream")
+    aggregates.start_product_demand(spark, _source(spark, data_dir, "order_details", files_each), out).awaitTermination()
     return aggregates.read_product_demand(spark, out)
 
 
@@ -81,10 +85,10 @@ FROM order_details GROUP BY product_code
 """
 
 
-def property_transfer_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_transfer_dedup_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_each: int | None = None) -> DataFrame:
     """Stream the property transfers and keep the lowest-id record of each sale, and read them."""
-    out = new_run_dir(spark, "property_transfer_dedup_stream")
-    aggregates.start_transfer_dedup(spark, _source(spark, data_dir, "property_transfers"), out).awaitTermination()
+    out = state_dir or new_run_dir(spark, "property_transfer_dedup_stream")
+    aggregates.start_transfer_dedup(spark, _source(spark, data_dir, "property_transfers", files_each), out).awaitTermination()
     return aggregates.read_transfer_dedup(spark, out, SCHEMAS["property_transfers"].fieldNames())
 
 

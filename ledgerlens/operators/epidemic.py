@@ -98,7 +98,7 @@ def case_fatality(cases: DataFrame, location: str) -> DataFrame:
         "date",
         "total_cases",
         "total_deaths",
-        percent(leading_number("total_deaths"), "total_cases").alias("death_pct"),
+        percent(leading_number("total_deaths", exponent=False), "total_cases").alias("death_pct"),
     )
 
 
@@ -390,8 +390,8 @@ def _count_category(c: Column) -> Column:
     return (
         F.when(c.isNull(), "null")
         .when(c == F.lit(""), "blank")
-        .when(c.rlike(r"^-?\d+$"), "clean")
-        .when(c.rlike(r"^\d+\.\d+$"), "fractional")
+        .when(c.rlike(r"^-?\d+\z"), "clean")
+        .when(c.rlike(r"^\d+\.\d+\z"), "fractional")
         .otherwise("other")
     )
 

@@ -440,9 +440,9 @@ def open_order_shortfall(
 
 def inventory_reorganization_report(products: DataFrame, warehouses: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per distinct catalogue row with a code: stock, warehouse, all-time demand, turnover."""
-    catalogue = products.filter(F.col(CODE).isNotNull()).select(
+    catalogue = products.filter(F.col(CODE).isNotNull()).distinct().select(
         CODE, NAME, "product_line", STOCK, "warehouse_code"
-    ).distinct()
+    )
     per_code = _units_per_code(lines)
     joined = catalogue.join(
         warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left"

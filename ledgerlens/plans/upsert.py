@@ -36,6 +36,7 @@ BATCH = "merge_batch"
 BUCKET = "merge_bucket"
 # Hidden from partition discovery by its leading underscore.
 FOLDED_AT = "_folded_at"
+BUCKET_COUNT = "_bucket_count"
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], newest: str, ascending_ties: Sequence[str] = ()) -> DataFrame:
@@ -71,9 +72,24 @@ class LatestTable:
         self.ascending_ties = list(ascending_ties)
         self.bucket_by = bucket_by
         self.buckets = buckets
+        self._buckets_agree = False
+
+    def _check_buckets(self) -> None:
+        """Store the bucket count with a new table; refuse another count for an existing one."""
+        if self._buckets_agree:
+            return
+        try:
+            stored = self.spark.read.parquet(f"{self.path}/{BUCKET_COUNT}").first()[0]
+        except AnalysisException:
+            stored = self.buckets
+            self.spark.createDataFrame([(stored,)], "buckets int").write.mode("overwrite").parquet(f"{self.path}/{BUCKET_COUNT}")
+        if stored != self.buckets:
+            raise ValueError(f"{self.path} has {stored} buckets, not {self.buckets}; compact it into a new table to change them")
+        self._buckets_agree = True
 
     def bucket(self) -> Column:
         """The hash bucket of a row (only with ``bucket_by``)."""
+        self._check_buckets()
         return F.pmod(F.xxhash64(self.bucket_by()), F.lit(self.buckets)).cast("int")
 
     def touched_buckets(self, batch: DataFrame) -> list[int]:
@@ -90,11 +106,21 @@ class LatestTable:
             log = self.spark.read.parquet(self.path)
         except AnalysisException:
             return set()
-        return {str(r[0]) for r in log.select(BATCH).distinct().collect()}
+        return {str(r[0]).rsplit("~", 1)[-1] for r in log.select(BATCH).distinct().collect()} - {"fold"}
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge one batch; merging the same id again replaces it with the same rows."""
-        reduced = self.reduce(batch).withColumn(BATCH, F.lit(str(batch_id)))
+        """Merge one batch; merging the same id again replaces it with the same rows.
+
+        A batch that comes after a fold but sorts before it is stored under the fold's name and
+        its own, so that it still counts. Ids must not contain ``~``.
+        """
+        base, name = self._base(), str(batch_id)
+        if "~" in name:
+            raise ValueError(f"a batch id must not contain '~': {name}")
+        self._write(batch, name if base is None or name > base else f"{base}~{name}")
+
+    def _write(self, batch: DataFrame, name: str) -> None:
+        reduced = self.reduce(batch).withColumn(BATCH, F.lit(name))
         partitions = [BATCH]
         if self.bucket_by is not None:
             # one writer per bucket: each bucket of a batch becomes one file, not one per task
@@ -141,8 +167,8 @@ class LatestTable:
         but are no longer read.
         """
         ensure_checkpoint_dir(self.spark)
-        folded = f"{batch_id}~fold"
-        self.merge(self.current().checkpoint(), folded)
+        folded = f"{max(str(batch_id), self._base() or '')}~fold"
+        self._write(self.current().checkpoint(), folded)
         self.spark.createDataFrame([(folded,)], "batch string").write.mode("append").parquet(
             f"{self.path}/{FOLDED_AT}"
         )
@@ -181,7 +207,8 @@ def yearly_batches(df: DataFrame, ts_col: str, label: str = "year") -> list[tupl
     Each batch is a half-open timestamp range, a predicate Parquet can use to skip row groups;
     rows with a NULL timestamp form a batch of their own.
     """
-    years = [r[0] for r in df.select(F.year(F.col(ts_col)).alias("__y")).distinct().collect()]
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col(ts_col))
+    years = [r[0] for r in df.select(F.year(utc).alias("__y")).distinct().collect()]
     out = []
     for y in sorted(v for v in years if v is not None):
         start = F.make_timestamp(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

@@ -55,9 +55,18 @@ def insert_select(df: DataFrame, target: str) -> None:
 
 
 def create_view(spark: SparkSession, name: str, query: DataFrame | str) -> DataFrame:
-    """Create or replace a session view evaluated on each read, and return its rows."""
+    """Create or replace a session view, and return its rows.
+
+    The view keeps the file list of its tables; ``read_view`` renews it.
+    """
     if isinstance(query, str):
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
     else:
         query.createOrReplaceTempView(name)
+    return read_view(spark, name)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """The view's rows as its tables stand now, with files that arrived since it was made."""
+    spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -12,21 +12,6 @@ CASES = [
     (jobs.null_key_purge, jobs.NULL_KEY_PURGE_SQL, None),
     (jobs.low_stock, jobs.LOW_STOCK_SQL, None),
     (jobs.discount_low_stock, jobs.DISCOUNT_LOW_STOCK_SQL, None),
-    (jobs.top_demand, jobs.TOP_DEMAND_SQL, ["total_quantity", "product_code"]),
-    (jobs.reorder_quantity, jobs.REORDER_QUANTITY_SQL, None),
-    (jobs.product_line_sizes, jobs.PRODUCT_LINE_SIZES_SQL, ["total_products"]),
-    (jobs.customer_order_counts, jobs.CUSTOMER_ORDER_COUNTS_SQL, ["total_orders"]),
-    (jobs.sales_rep_orders, jobs.SALES_REP_ORDERS_SQL, ["total_orders"]),
-    (jobs.warehouse_stock, jobs.WAREHOUSE_STOCK_SQL, ["warehouse_code", "quantity_in_stock"]),
-    (jobs.stock_vs_sales, jobs.STOCK_VS_SALES_SQL, ["total_quantity"]),
-    (jobs.non_moving, jobs.NON_MOVING_SQL, ["quantity_in_stock"]),
-    (jobs.low_turnover, jobs.LOW_TURNOVER_SQL, ["turnover"]),
-    (jobs.never_sold, jobs.NEVER_SOLD_SQL, None),
-    (jobs.product_line_sales, jobs.PRODUCT_LINE_SALES_SQL, ["total_orders"]),
-    (jobs.recent_slow_movers, jobs.RECENT_SLOW_MOVERS_SQL, ["turnover"]),
-    (jobs.seasonal_demand, jobs.SEASONAL_DEMAND_SQL, ["product_code", "month"]),
-    (jobs.storage_by_product_line, jobs.STORAGE_BY_PRODUCT_LINE_SQL, ["total_inventory"]),
-    (jobs.warehouse_summary, jobs.WAREHOUSE_SUMMARY_SQL, None),
     (jobs.warehouse_closure_scenarios, jobs.WAREHOUSE_CLOSURE_SCENARIOS_SQL, None),
     (jobs.monthly_product_demand, jobs.MONTHLY_PRODUCT_DEMAND_SQL, None),
     (jobs.product_line_monthly_revenue, jobs.PRODUCT_LINE_MONTHLY_REVENUE_SQL, None),

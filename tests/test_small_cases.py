@@ -370,3 +370,56 @@ def test_fill_preview_counts_peers_and_donors(spark):
     got = {r.unique_id: (r.peer_count, r.donor_count, r.donor_unique_id, r.filled_address)
            for r in cleaning.fill_preview(df).collect()}
     assert got == {1: (3, 2, 2, "A"), 5: (0, 0, None, ""), 6: (0, 0, None, "")}
+
+
+def test_order_book_reports(spark):
+    """A made-up order book: P1 and P2 sold, P3 never; one row without a code; one order is missing."""
+    products = _df(spark, "products", [
+        {"product_code": c, "product_name": n, "product_line": l, "quantity_in_stock": s, "warehouse_code": w}
+        for c, n, l, s, w in [("P1", "A", "L1", 10, "a"), ("P2", "B", "L1", 5, "b"), ("P3", "C", "L2", 7, "a"), (None, "D", "L2", 1, "a")]
+    ])
+    lines = _df(spark, "order_details", [
+        {"order_number": o, "product_code": c, "quantity_ordered": q}
+        for o, c, q in [(1, "P1", 3), (1, "P1", 3), (2, "P1", 4), (2, "P2", 4), (3, "P2", 9), (9, "P2", 1)]
+    ])
+    orders = _df(spark, "order_headers", [
+        {"order_number": 1, "order_date": datetime.date(2021, 1, 5), "customer_number": 1},
+        {"order_number": 2, "order_date": datetime.date(2022, 1, 7), "customer_number": 1},
+        {"order_number": 3, "customer_number": 2},
+    ])
+    customers = _df(spark, "customer_accounts", [{"customer_number": 1, "sales_rep_employee_number": 7}, {"customer_number": 2}])
+    employees = _df(spark, "employees", [{"employee_number": 7}, {"employee_number": 8}])
+    warehouses = _df(spark, "warehouses", [{"warehouse_code": c} for c in "abf"])
+
+    def rows(df, *columns):
+        return [tuple(r) for r in df.select(*columns).collect()]
+
+    assert rows(inventory.top_demand(products, lines), "product_code", "total_quantity") == [("P2", 14), ("P1", 10)]
+    assert rows(inventory.product_line_sizes(products), "product_line", "total_products") == [("L2", 1), ("L1", 2)]
+    sold = rows(inventory.stock_vs_sales(products, lines), "product_name", "total_quantity")
+    assert sold[:2] == [("B", 14), ("A", 10)] and set(sold[2:]) == {("C", None), ("D", None)}
+    assert rows(inventory.product_line_sales(products, lines), "product_line", "total_orders", "total_quantity") == [("L1", 4, 24)]
+    seasons = rows(inventory.seasonal_demand(products, lines, orders), "product_code", "month", "total_quantity")
+    assert seasons == [("P1", 1, 10), ("P2", None, 9), ("P2", 1, 4)]
+    assert rows(inventory.customer_order_counts(customers, orders), "customer_number", "total_orders") == [(1, 2), (2, 1)]
+    assert rows(inventory.sales_rep_orders(employees, customers, orders), "employee_number", "total_orders") == [(7, 2)]
+    stock = rows(inventory.warehouse_stock(warehouses, products), "warehouse_code", "product_name")
+    assert stock == [("a", "D"), ("a", "C"), ("a", "A"), ("b", "B")]
+    profile = ["total_inventory", "avg_inventory", "total_products"]
+    storage = rows(inventory.storage_by_product_line(products, warehouses), "product_line", *profile, "total_warehouses")
+    assert storage == [("L1", 15, 7.5, 2, 2), ("L2", 8, 4.0, 1, 1)]
+    assert rows(inventory.warehouse_summary(products, warehouses, "A"), *profile) == [(18, 6.0, 2)]
+
+
+def test_texts_with_a_newline_or_exponent_are_not_clean_numbers(spark):
+    valid = _col_values(spark, ["12", "12\n", "1e3"], lambda c: strict_integer(c)[0])
+    assert valid == [True, False, False]
+    assert _col_values(spark, ["1e3", "2.5x"], lambda c: leading_number(c, exponent=False)) == [1.0, 2.5]
+
+
+def test_reorganization_report_keeps_rows_that_differ_elsewhere(spark):
+    products = _df(spark, "products", [
+        {"product_code": "P1", "product_name": "A", "quantity_in_stock": 1, "buy_price": Decimal(p)} for p in ("1.00", "2.00", "2.00")
+    ])
+    report = inventory.inventory_reorganization_report(products, _df(spark, "warehouses", []), _df(spark, "order_details", []))
+    assert report.count() == 2

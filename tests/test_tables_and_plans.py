@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import rows
 from ledgerlens.plans import ingest, snapshots
-from ledgerlens.plans.upsert import LatestTable, arrival_batches
+from ledgerlens.plans.upsert import LatestTable, arrival_batches, yearly_batches
+from ledgerlens.sources.catalog import read_view
 from ledgerlens.sources import (
     create_staging_table,
     create_view,
@@ -186,3 +187,51 @@ def test_latest_table_fold_keeps_state(spark, data_root):
     whole.merge(reports, "all")
     assert _sorted(table.current()) == _sorted(whole.current())
     assert table.merged_batches() >= {b for b, _ in batches}
+
+
+def _reports(spark, rows):
+    """Made-up case reports: location, value and arrival time in UTC."""
+    df = spark.createDataFrame(rows, "location string, value int, at string")
+    return df.select("location", "value", F.to_timestamp(F.concat("at", F.lit("+00:00")), "yyyy-MM-dd HH:mmXXX").alias("reported_at"))
+
+
+def test_yearly_batches_hold_every_row_in_any_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = _reports(spark, [("a", 1, "2021-01-01 03:00"), ("b", 2, "2021-12-31 22:00")])
+            batches = yearly_batches(df, "reported_at")
+            assert [name for name, _ in batches] == ["year-2021"] and batches[0][1].count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_batches_merged_after_a_fold_count_whatever_their_name(spark):
+    table = LatestTable(spark, new_run_dir(spark, "test-late-batch"), ["location"])
+    table.merge(_reports(spark, [("a", 1, "2021-05-01 00:00")]), "y-2021")
+    table.fold("y-2021")
+    table.merge(_reports(spark, [("b", 2, "2020-05-01 00:00"), ("a", 0, "2020-05-01 00:00")]), "y-2020")
+    expected = [("a", 1), ("b", 2)]
+    assert sorted((r.location, r.value) for r in table.current().collect()) == expected
+    assert table.merged_batches() == {"y-2020", "y-2021"}
+    table.fold("y-2020")
+    table.merge(_reports(spark, [("c", 3, "2019-05-01 00:00")]), "y-2019")
+    assert sorted((r.location, r.value) for r in table.current().collect()) == [*expected, ("c", 3)]
+
+
+def test_another_bucket_count_is_refused(spark):
+    path = new_run_dir(spark, "test-bucket-count")
+    start = lambda n: LatestTable(spark, path, ["location"], bucket_by=lambda: F.col("location"), buckets=n)
+    start(4).merge(_reports(spark, [("a", 1, "2021-05-01 00:00")]), "b1")
+    with pytest.raises(ValueError, match="4 buckets"):
+        start(8).merge(_reports(spark, [("a", 2, "2021-06-01 00:00")]), "b2")
+    assert start(4).current().count() == 1
+
+
+def test_view_shows_rows_appended_later(spark):
+    path = new_run_dir(spark, "test-view")
+    spark.range(2).write.parquet(path)
+    assert create_view(spark, "appended_rows", spark.read.parquet(path)).count() == 2
+    spark.range(2).write.mode("append").parquet(path)
+    assert read_view(spark, "appended_rows").count() == 4
