@@ -5,20 +5,16 @@
   product line after the small catalogue join.
 * Quantiles are selected exactly from per-line histograms built after a per-(code, quantity)
   partial aggregate (see ``ledgerlens.operators.selection``).
-* Heavy hitters use weighted Misra-Gries summaries built per partition in one pass over the
-  lines, then summed; the summed summary under-counts any code by at most W / (k + 1), where W
-  is the total weight and k the number of counters.
+* Heavy hitters come from exact sums per code: one row per code and task is all that is shuffled.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import parcel_cities
 from ledgerlens.operators.selection import select_ranks
-from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 CODE, QTY = "product_code", "quantity_ordered"
 
@@ -69,50 +65,14 @@ def approx_quantity_quantiles(
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition weighted Misra-Gries summary; the last row carries the partition's total."""
+def approx_heavy_hitter_products(lines: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Codes whose share of all units is at least ``threshold``, with their shares, largest first.
 
-    def summarize(batches):
-        state = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            weights = pdf[QTY].astype("int64")
-            total += int(weights.sum())
-            state = state.add(weights.groupby(pdf[CODE]).sum(), fill_value=0).astype("int64")
-            if len(state) > counters:
-                cut = state.nlargest(counters + 1).iloc[-1]
-                state = state - cut
-                state = state[state > 0]
-        out = pd.DataFrame(
-            {
-                CODE: pd.Series(list(state.index) + [None], dtype="object"),
-                "weight": pd.Series(list(state.values) + [0], dtype="int64"),
-                "total": pd.Series([0] * len(state) + [total], dtype="int64"),
-            }
-        )
-        yield out
-
-    return summarize
-
-
-def approx_heavy_hitter_products(lines: DataFrame, threshold: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Codes whose share of all units is at least ``threshold``, with approximate shares.
-
-    One pass over the lines builds the summaries. Every code with share >= ``threshold`` is
-    reported; no code with share below ``threshold - 1 / (counters + 1)`` is; the reported
-    share is low by at most ``1 / (counters + 1)``.
+    Units are summed per code before the shuffle, so a hot code is one row per task; the total
+    is the sum of those sums. Lines without a code or a quantity are left out.
     """
-    summaries = lines.select(CODE, QTY).filter(F.col(CODE).isNotNull() & F.col(QTY).isNotNull()).mapInPandas(
-        _misra_gries(counters), schema=f"{CODE} string, weight bigint, total bigint"
-    )
-    # The merged summaries hold at most ``counters`` rows per input partition. They are
-    # checkpointed to shared storage, so the shares and the grand total (the row without a
-    # code) both read them from there and the lines are scanned once.
-    ensure_checkpoint_dir(lines.sparkSession)
-    merged = summaries.groupBy(CODE).agg(F.sum("weight").alias("weight"), F.sum("total").alias("total")).checkpoint()
-    grand = merged.filter(F.col(CODE).isNull()).select("total").scalar()
-    shares = merged.filter(F.col(CODE).isNotNull()).select(
-        CODE, (F.col("weight").cast("double") / grand.cast("double")).alias("approx_share")
+    units = lines.filter(F.col(CODE).isNotNull()).groupBy(CODE).agg(F.sum(QTY).alias("__units"))
+    share = F.col("__units").cast("double") / units.agg(F.sum("__units")).scalar()
+    return units.select(CODE, share.alias("approx_share")).filter(F.col("approx_share") >= threshold).orderBy(
+        F.col("approx_share").desc()
     )
-    slack = 1.0 / (counters + 1)
-    return shares.filter(F.col("approx_share") >= F.lit(threshold - slack)).orderBy(F.col("approx_share").desc())

@@ -316,20 +316,15 @@ def test_hierarchy_with_loop_and_unknown_manager(spark):
     }
 
 
-def test_heavy_hitter_summary_bound_with_few_counters(spark):
+def test_heavy_hitters_are_exact(spark):
     # made-up lines: one hot code, a few warm ones and a long tail
     rows = [Row(product_code="HOT", quantity_ordered=5)] * 300
     rows += [Row(product_code=f"W{i}", quantity_ordered=3) for i in range(5) for _ in range(40)]
     rows += [Row(product_code=f"T{i}", quantity_ordered=1) for i in range(500)]
-    lines = spark.createDataFrame(rows).repartition(4)
     total = 300 * 5 + 5 * 40 * 3 + 500
-    counters = 9
-    out = {r.product_code: r.approx_share for r in sketches.approx_heavy_hitter_products(lines, 0.05, counters).collect()}
-    true = {"HOT": 1500 / total, **{f"W{i}": 120 / total for i in range(5)}}
-    assert "HOT" in out
-    for code, est in out.items():
-        share = true.get(code, 1 / total)
-        assert share - 1 / (counters + 1) - 1e-9 <= est <= share + 1e-9
+    got = sketches.approx_heavy_hitter_products(spark.createDataFrame(rows).repartition(4), 0.04).collect()
+    assert got[0] == ("HOT", 1500 / total)
+    assert {tuple(r) for r in got[1:]} == {(f"W{i}", 120 / total) for i in range(5)}
 
 
 def test_calendar_and_text_helpers(spark):
