@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHES = 2
+SPREAD = 32  # tasks over which the copies of one text are spread
 
 
 def _bits(text: str, filter_bits: int) -> list[Column]:
@@ -65,7 +66,9 @@ def copy_report(
     )
     ids = rows.filter("maybe").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("rows"))
     groups = ids.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    grouped = ids.join(groups, "text_sha256").select(
+    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    parts = ids.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    grouped = parts.join(groups, ["text_sha256", "part"]).select(
         "doc_id", "keep_id", "group_size", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("rows"))).alias("row"), "text_sha256"
     )
     return single.union(
