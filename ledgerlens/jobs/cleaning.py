@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import cleaning as cln
+from ledgerlens.operators.rows import add_column
 from ledgerlens.sources import read_table
 
 
@@ -257,3 +258,11 @@ SELECT t.unique_id, t.parcel_id, t.property_address,
 FROM property_transfers t LEFT JOIN per_parcel p ON t.parcel_id = p.parcel_id
 WHERE t.property_address = ''
 """
+
+
+def add_address_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the transfers by five empty text columns that later take the split addresses."""
+    transfers = _transfers(spark, data_dir)
+    for name in ("property_street", "property_city", "owner_street", "owner_city", "owner_state"):
+        transfers = add_column(transfers, name, "string")
+    return transfers

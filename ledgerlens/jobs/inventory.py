@@ -436,3 +436,8 @@ SELECT w.warehouse_code, w.warehouse_name, w.warehouse_pct_cap, CAST(COALESCE(s.
          - CAST(COALESCE(s.s, 0) AS DOUBLE) AS free_capacity
 FROM warehouses w LEFT JOIN stock s ON w.warehouse_code = s.warehouse_code
 """
+
+
+def null_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per catalogue column that comparing with NULL finds no row, beside the rows that are NULL."""
+    return inv.null_comparison(read_table(spark, data_dir, "products"))

@@ -588,3 +588,17 @@ def warehouse_capacity_use(warehouses: DataFrame, products: DataFrame) -> DataFr
         capacity.alias("implied_capacity"),
         (capacity - total).alias("free_capacity"),
     )
+
+
+def null_comparison(products: DataFrame) -> DataFrame:
+    """Per column: all rows, rows that ``column = NULL`` keeps (always 0), and rows that are NULL."""
+    counts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(c) == F.lit(None)).alias("equals_null_rows"),
+            F.count_if(F.col(c).isNull()).alias("is_null_rows"),
+        )
+        for c in products.columns
+    ]
+    return products.agg(F.array(*counts).alias("__columns")).select(F.inline("__columns"))

@@ -63,8 +63,8 @@ def delete_join(df: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def add_column(df: DataFrame, name: str, dtype: DataType | str) -> DataFrame:
-    """Append a typed column filled with NULL."""
-    if name in df.columns:
+    """Append a typed column filled with NULL; a name the table has in any letter case is an error."""
+    if name.lower() in (c.lower() for c in df.columns):
         raise ValueError(f"column {name} already exists")
     return df.withColumn(name, F.lit(None).cast(dtype))
 

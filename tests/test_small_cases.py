@@ -3,6 +3,7 @@
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from ledgerlens.functions import (
     substring,
 )
 from ledgerlens.operators import cleaning, epidemic, inventory, relational, sketches
+from ledgerlens.operators.rows import add_column
 from ledgerlens.operators.hierarchy import rep_hierarchy_order_rollup
 from ledgerlens.sources import SCHEMAS
 
@@ -418,3 +420,18 @@ def test_reorganization_report_keeps_rows_that_differ_elsewhere(spark):
     ])
     report = inventory.inventory_reorganization_report(products, _df(spark, "warehouses", []), _df(spark, "order_details", []))
     assert report.count() == 2
+
+
+def test_null_comparison_counts_each_column(spark):
+    products = _df(spark, "products", [{"product_code": None, "product_name": ""}, {"product_code": "P1"}, {"product_code": "P1"}])
+    got = {r.column_name: tuple(r)[1:] for r in inventory.null_comparison(products).collect()}
+    assert len(got) == 10 and got["product_code"] == (3, 0, 1) and got["product_name"] == (3, 0, 2)
+
+
+def test_added_column_is_text_and_must_be_new(spark, tmp_path):
+    wide = add_column(spark.range(2), "note", "string")
+    wide.write.parquet(str(tmp_path / "wide"))
+    again = spark.read.parquet(str(tmp_path / "wide"))
+    assert again.dtypes == [("id", "bigint"), ("note", "string")] and again.filter("note IS NULL").count() == 2
+    with pytest.raises(ValueError):
+        add_column(wide, "NOTE", "string")
