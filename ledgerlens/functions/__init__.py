@@ -13,6 +13,7 @@ from ledgerlens.functions.numbers import (
 from ledgerlens.functions.dates import (
     month_of,
     months_back,
+    parse_any_date,
     parse_day_first,
     parse_month_name,
     hours_since_utc_midnight,
@@ -39,6 +40,7 @@ __all__ = [
     "strict_integer",
     "month_of",
     "months_back",
+    "parse_any_date",
     "parse_day_first",
     "parse_month_name",
     "hours_since_utc_midnight",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import ColumnOrName, _col
 
 DAY_FIRST_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 MONTH_NAME_SHAPE = r"^[A-Za-z]+ \d{1,2}, \d{4}\z"
 
 
@@ -22,6 +23,12 @@ def parse_day_first(c: ColumnOrName) -> Column:
     return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, "d/M/yyyy"))
 
 
+def parse_any_date(c: ColumnOrName) -> Column:
+    """Parse ``d/m/yyyy`` or ``yyyy-mm-dd`` into a date; anything else is NULL."""
+    c = _col(c)
+    return F.coalesce(parse_day_first(c), F.when(c.rlike(ISO_SHAPE), F.try_to_date(c, "yyyy-MM-dd")))
+
+
 def parse_month_name(c: ColumnOrName) -> Column:
     """Parse ``Month d, yyyy`` (``April 9, 2013``) into a date; anything else is NULL."""
     c = _col(c)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.jobs import approximate, cleaning, epidemic, inventory, models, pipelines, streams
+from ledgerlens.jobs import approximate, cleaning, epidemic, inventory, models, pipelines, planning, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +25,7 @@ def all_jobs() -> dict[str, Job]:
     for family, module in (
         ("epidemic", epidemic),
         ("inventory", inventory),
+        ("planning", planning),
         ("cleaning", cleaning),
         ("approximate", approximate),
         ("models", models),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import cleaning as cln
+from ledgerlens.operators import sale_studies
 from ledgerlens.operators.rows import add_column
 from ledgerlens.sources import read_table
 
@@ -266,3 +267,30 @@ def add_address_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("property_street", "property_city", "owner_street", "owner_city", "owner_state"):
         transfers = add_column(transfers, name, "string")
     return transfers
+
+
+def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly house price index from parcels sold more than once."""
+    return sale_studies.repeat_sales_price_index(read_table(spark, data_dir, "property_transfers"))
+
+
+def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely and evenly assessed values follow sale prices in each tax district."""
+    return sale_studies.assessment_ratio_study(read_table(spark, data_dir, "property_transfers"))
+
+
+ASSESSMENT_RATIO_STUDY_SQL = """
+WITH sales AS (
+  SELECT arg_min((tax_district, total_value), unique_id) AS first, TRY_CAST(regexp_replace(sale_price, '[$,]', '', 'g') AS BIGINT) AS price
+  FROM property_transfers GROUP BY parcel_id, sale_date, sale_price, legal_reference
+), ratios AS (
+  SELECT first[1] AS tax_district, first[2] AS value, price, first[2] / price AS ratio
+  FROM sales WHERE first[1] IS NOT NULL AND first[2] > 0 AND price > 0
+), medians AS (
+  SELECT *, MEDIAN(ratio) OVER (PARTITION BY tax_district) AS middle FROM ratios
+)
+SELECT tax_district, COUNT(*) AS sale_count, ANY_VALUE(middle) AS median_ratio,
+       AVG(ABS(ratio - middle)) / ANY_VALUE(middle) * 100 AS dispersion_pct,
+       AVG(ratio) / (SUM(value) / SUM(price)) AS price_related_differential
+FROM medians GROUP BY tax_district
+"""

@@ -13,7 +13,7 @@ from ledgerlens.jobs.epidemic import COVERAGE_SERIES_SQL
 from ledgerlens.jobs.sql_fragments import day_first, strict_int
 from ledgerlens.plans import ingest, snapshots, staging
 from ledgerlens.plans.upsert import LatestTable, yearly_batches
-from ledgerlens.sources import new_run_dir, read_table
+from ledgerlens.sources import new_run_dir, publish_table, read_table, table_path
 
 
 _DAY_FIRST = day_first("date")
@@ -182,3 +182,15 @@ SELECT product_code, product_name, product_line, product_scale, product_vendor,
        msrp, warehouse_code
 FROM products WHERE product_code IS NOT NULL
 """
+
+
+def published_products(spark: SparkSession, data_dir: str, database: str = "order_book") -> DataFrame:
+    """Publish the products as a table of a named database, and read them from there.
+
+    Any job takes ``database:<name>`` in place of a folder; the session's current database stays.
+    """
+    publish_table(spark, database, "products", table_path(data_dir, "products"))
+    return read_table(spark, f"database:{database}", "products")
+
+
+PUBLISHED_PRODUCTS_SQL = "SELECT * FROM products"

@@ -35,6 +35,8 @@ from ledgerlens.functions import (
 from ledgerlens.operators.selection import select_ranks
 
 SALE_KEYS = ("parcel_id", "property_address", "sale_date", "sale_price", "legal_reference")
+#: What makes a sale one sale, however often it is recorded.
+SALE_FIELDS = ("parcel_id", "sale_date", "sale_price", "legal_reference")
 UNUSED_COLUMNS = ("land_use", "owner_address", "tax_district")
 
 
@@ -246,7 +248,7 @@ def parcel_cities(df: DataFrame, key: str = "parcel_id", id_col: str = "unique_i
 
 def distinct_sales(df: DataFrame) -> DataFrame:
     """A sale is a distinct (parcel, date, price, legal reference): copied records count once."""
-    return df.select("parcel_id", "sale_date", "sale_price", "legal_reference").distinct()
+    return df.select(*SALE_FIELDS).distinct()
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, bucket_bits: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ from ledgerlens.sources.catalog import (
     create_view,
     drop_table,
     insert_select,
+    publish_table,
     scan_namespaced,
     scan_table,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "create_view",
     "drop_table",
     "insert_select",
+    "publish_table",
     "scan_namespaced",
     "scan_table",
 ]

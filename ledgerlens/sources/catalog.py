@@ -21,6 +21,16 @@ def scan_namespaced(spark: SparkSession, db: str, name: str) -> DataFrame:
     return spark.table(f"`{db}`.`{name}`")
 
 
+def publish_table(spark: SparkSession, db: str, name: str, location: str) -> None:
+    """Make the Parquet files at ``location`` the table ``db.name``, in place of any table of that name.
+
+    The table is external: replacing it leaves all files as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+    spark.catalog.createTable(f"`{db}`.`{name}`", path=location, source="parquet")
+
+
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
     """Drop a table or temporary view; strictly, or only when it exists."""
     if spark.catalog.tableExists(name) and _is_temp_view(spark, name):

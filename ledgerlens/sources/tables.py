@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledgerlens.sources.catalog import scan_namespaced
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -146,6 +148,9 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+DATABASE_PREFIX = "database:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -153,8 +158,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read every row and column of a table with its declared schema (and only those columns,
-    even when the files sit in partition folders)."""
+    even when the files sit in partition folders).
+
+    ``data_dir`` is a folder, or ``database:<name>`` for the tables of a catalogue database.
+    """
     schema = SCHEMAS[name]
+    if data_dir.startswith(DATABASE_PREFIX):
+        return scan_namespaced(spark, data_dir.removeprefix(DATABASE_PREFIX), name).select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
