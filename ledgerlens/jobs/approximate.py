@@ -17,18 +17,17 @@ def approx_distinct_orders_per_line(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact line counts and approximate quantity quantiles per product line (rank error at most n
-    / accuracy)."""
+    """Line counts and quantity quantiles per product line, both exact."""
     return sketches.approx_quantity_quantiles(
         read_table(spark, data_dir, "products"), read_table(spark, data_dir, "order_details")
     )
 
 
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes whose share of all units ordered is at least 1%, with approximate shares."""
+    """Codes whose share of all units ordered is at least 1%, with their shares."""
     return sketches.approx_heavy_hitter_products(read_table(spark, data_dir, "order_details"))
 
 
 def approx_distinct_parcels_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct parcels per city (city from each parcel's first address with a comma)."""
+    """Distinct parcels per city (city from each parcel's first address with a comma)."""
     return sketches.approx_distinct_parcels_per_city(read_table(spark, data_dir, "property_transfers"))

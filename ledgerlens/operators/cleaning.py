@@ -33,6 +33,7 @@ from ledgerlens.functions import (
     whole_dollars,
 )
 from ledgerlens.operators.selection import select_ranks
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 SALE_KEYS = ("parcel_id", "property_address", "sale_date", "sale_price", "legal_reference")
 #: What makes a sale one sale, however often it is recorded.
@@ -254,9 +255,12 @@ def distinct_sales(df: DataFrame) -> DataFrame:
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, bucket_bits: int = 10) -> DataFrame:
     """Exact median of an integer ``value`` per group (mean of the two middle values for an even
     count), found by selection over a value histogram rather than a sort of the whole group."""
-    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    return _median_of_counts(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")), keys, value, name, bucket_bits)
+
+
+def _median_of_counts(hist: DataFrame, keys: Sequence[str], value: str, name: str, bucket_bits: int = 10) -> DataFrame:
     middle = select_ranks(
-        hist,
+        hist.filter(F.col(value).isNotNull()),
         keys,
         value,
         "__c",
@@ -267,18 +271,26 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, buck
 
 
 def property_sales_by_city_year(df: DataFrame) -> DataFrame:
-    """Sales, total and exact median price per city and year of sale, copies counted once."""
-    sales = distinct_sales(df).join(parcel_cities(df), "parcel_id").select(
-        "city",
-        F.year(parse_month_name("sale_date")).alias("year"),
-        whole_dollars("sale_price").alias("price"),
-    ).filter(F.col("year").isNotNull())
-    totals = sales.groupBy("city", "year").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("price").cast("bigint").alias("total_price")
+    """Sales, total and exact median price per city and year of sale, copies counted once.
+
+    All three come from one count per (city, year, price), checkpointed so that the table is read
+    only twice: for the sales and for the parcels' cities.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = ["city", "year"]
+    hist = (
+        distinct_sales(df)
+        .join(parcel_cities(df), "parcel_id")
+        .groupBy("city", F.year(parse_month_name("sale_date")).alias("year"), whole_dollars("sale_price").alias("price"))
+        .agg(F.count(F.lit(1)).alias("__c"))
+        .filter(F.col("year").isNotNull())
+        .checkpoint()
+    )
+    totals = hist.groupBy(*keys).agg(
+        F.sum("__c").alias("sales"), F.sum(F.col("price") * F.col("__c")).alias("total_price")
     )
-    median = exact_median(sales, ["city", "year"], "price", "median_price")
-    return totals.join(median, ["city", "year"], "left").select(
-        "city", "year", "sales", "total_price", "median_price"
+    return totals.join(_median_of_counts(hist, keys, "price", "median_price"), keys, "left").select(
+        *keys, "sales", "total_price", "median_price"
     )
 
 

@@ -57,25 +57,6 @@ def latest_reports(df: DataFrame, keys: Sequence[str], order: str = "reported_at
     return latest.select(*[F.col(k) for k in keys], "__latest.*").select(*df.columns)
 
 
-def running_total_by_day(
-    rows: DataFrame, key: str, day: str, value: Column, name: str, nulls_first: bool = True
-) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` whose ``day`` is on or
-    before this row's (equal days share a total; NULL days sort first).
-
-    Values are summed per (key, day) first, so the window partition for a key has one row per
-    distinct day; the totals are joined back NULL-safely on the day.
-    """
-    per_day = rows.groupBy(key, day).agg(F.sum(value).alias("__day_sum"))
-    order = F.col(day).asc_nulls_first() if nulls_first else F.col(day).asc_nulls_last()
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = per_day.select(
-        F.col(key).alias("__k"), F.col(day).alias("__d"), F.sum("__day_sum").over(w).alias(name)
-    )
-    joined = rows.join(totals, (rows[key] == totals["__k"]) & rows[day].eqNullSafe(totals["__d"]), "left")
-    return joined.drop("__k", "__d")
-
-
 def country_days(cases: DataFrame, already_latest: bool = False) -> DataFrame:
     """Latest report per (location, date text), country rows only, with the parsed day."""
     latest = cases if already_latest else latest_reports(cases, ["location", "date"])
@@ -251,13 +232,25 @@ def coverage_series(cases: DataFrame, vacc: DataFrame) -> DataFrame:
 
 
 def coverage_milestone_dates(cases: DataFrame, vacc: DataFrame, thresholds: Sequence[int] = (10, 50, 100)) -> DataFrame:
-    """First day each country's running doses reach each threshold percentage of population."""
-    series = coverage_series(cases, vacc).filter(
+    """First day each country's running doses reach each threshold percentage of population.
+
+    The running doses are those of ``coverage_series``. Case rows are counted per (location, date,
+    population) before they meet the doses of their date, so the pairs themselves are never built.
+    """
+    reports = cases.filter(_country()).groupBy("location", "date", "population").agg(F.count(F.lit(1)).alias("__n"))
+    dose = F.coalesce(leading_integer(blank_to_null("new_vaccinations")), F.lit(0))
+    given = vacc.groupBy("location", "date").agg(F.sum(dose).alias("__doses"))
+    days = reports.join(given, ["location", "date"]).select(
+        "location",
+        leading_integer(blank_to_null("population")).alias("population"),
+        parse_day_first("date").alias("date"),
+        (F.col("__n") * F.col("__doses")).alias("__doses"),
+    )
+    so_far = Window.partitionBy("location").orderBy(F.col("date").asc_nulls_first())
+    series = days.withColumn("rolling_vaccinations", F.sum("__doses").over(so_far)).filter(
         F.col("date").isNotNull() & (F.col("population") > 0)
     )
-    crossed = series.withColumn(
-        "threshold_pct", F.explode(F.array(*[F.lit(int(t)) for t in thresholds]))
-    ).filter(
+    crossed = series.withColumn("threshold_pct", F.explode(F.array(*[F.lit(int(t)) for t in thresholds]))).filter(
         F.col("rolling_vaccinations") * F.lit(100) >= F.col("threshold_pct") * F.col("population")
     )
     first = crossed.groupBy("location", "threshold_pct").agg(

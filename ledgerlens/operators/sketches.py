@@ -3,18 +3,16 @@
 * Distinct counts use mergeable HyperLogLog sketches: one sketch per product code is built by a
   partial aggregate (a hot code costs one sketch per task), and sketches are unioned per
   product line after the small catalogue join.
-* Quantiles are selected exactly from per-line histograms built after a per-(code, quantity)
-  partial aggregate (see ``ledgerlens.operators.selection``).
+* Quantiles are exact, from per-line counts of each distinct quantity.
 * Heavy hitters come from exact sums per code: one row per code and task is all that is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import parcel_cities
-from ledgerlens.operators.selection import select_ranks
 
 CODE, QTY = "product_code", "quantity_ordered"
 
@@ -33,11 +31,12 @@ def approx_distinct_orders_per_line(products: DataFrame, lines: DataFrame, lg_co
     )
 
 
-def approx_distinct_parcels_per_city(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct parcels per city (city from each parcel's first address with a comma)."""
-    return parcel_cities(transfers).groupBy("city").agg(
-        F.approx_count_distinct("parcel_id", rsd).alias("approx_parcels")
-    )
+def approx_distinct_parcels_per_city(transfers: DataFrame) -> DataFrame:
+    """Distinct parcels per city (city from each parcel's first address with a comma).
+
+    Finding the city leaves one row per parcel, so the count is exact at no further cost.
+    """
+    return parcel_cities(transfers).groupBy("city").agg(F.count("parcel_id").alias("approx_parcels"))
 
 
 def approx_quantity_quantiles(
@@ -46,22 +45,26 @@ def approx_quantity_quantiles(
     """Exact line counts and quantity quantiles per product line.
 
     Lines are first counted per (code, quantity): a partial aggregate, so a best-selling code
-    becomes one row per distinct quantity before the catalogue join. The quantiles are then
-    selected exactly (rank ceil(q x n)) from the per-line histogram, which is well within any
-    rank tolerance and needs no sort of a whole product line.
+    becomes one row per distinct quantity before the catalogue join. One running count over the
+    distinct quantities of a product line then gives every rank (ceil(q x n)) exactly.
     """
     catalogue = products.filter(F.col(CODE).isNotNull()).groupBy(CODE).agg(
         F.min("product_line").alias("product_line")
     )
     per_code = lines.filter(F.col(QTY).isNotNull()).groupBy(CODE, QTY).agg(F.count(F.lit(1)).alias("__c"))
     hist = per_code.join(catalogue, CODE).groupBy("product_line", QTY).agg(F.sum("__c").alias("__c"))
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    ranks = {n: F.greatest(F.ceil(F.col("__tot") * F.lit(float(q))), F.lit(1)) for n, q in zip(names, quantiles)}
-    picked = select_ranks(hist, ["product_line"], QTY, "__c", ranks)
-    return picked.select(
+    by_quantity = Window.partitionBy("product_line").orderBy(QTY)
+    ranked = hist.select(
         "product_line",
-        F.col("__tot").cast("bigint").alias("line_count"),
-        *[F.col(n).cast("int").alias(n) for n in names],
+        QTY,
+        F.sum("__c").over(by_quantity).alias("__upto"),
+        F.sum("__c").over(Window.partitionBy("product_line")).alias("line_count"),
+    )
+    return ranked.groupBy("product_line", "line_count").agg(
+        *[
+            F.min(F.when(F.col("__upto") >= F.ceil(F.col("line_count") * F.lit(q)), F.col(QTY))).alias(f"p{round(q * 100)}")
+            for q in quantiles
+        ]
     )
 
 

@@ -20,7 +20,7 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators import cleaning, epidemic, inventory, relational, sketches
 from ledgerlens.operators.rows import add_column
-from ledgerlens.operators.hierarchy import rep_hierarchy_order_rollup
+from ledgerlens.operators.hierarchy import chain_totals, rep_hierarchy_order_rollup
 from ledgerlens.sources import SCHEMAS
 
 
@@ -318,6 +318,16 @@ def test_hierarchy_with_loop_and_unknown_manager(spark):
     }
 
 
+def test_hierarchy_of_a_long_chain_and_a_long_loop(spark):
+    # made-up staff: 1 leads a chain of 3000; 4001 to 4700 report in a ring, 4800 to one of them
+    chain = [(n, n - 1 if n > 1 else None) for n in range(1, 3001)]
+    ring = [(n, n + 1 if n < 4700 else 4001) for n in range(4001, 4701)] + [(4800, 4100)]
+    staff = spark.createDataFrame([(e, m, 1) for e, m in chain + ring], "employee_number bigint, manager bigint, direct_orders bigint")
+    got = {r.employee_number: (r.team, r.orders, r.depth) for r in chain_totals(staff).collect()}
+    expected = {n: (3001 - n, 3001 - n, n - 1) for n, _ in chain} | {n: (701, 701, None) for n, _ in ring}
+    assert got == expected | {4800: (1, 1, None)}
+
+
 def test_heavy_hitters_are_exact(spark):
     # made-up lines: one hot code, a few warm ones and a long tail
     rows = [Row(product_code="HOT", quantity_ordered=5)] * 300
