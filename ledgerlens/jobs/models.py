@@ -11,8 +11,8 @@ from ledgerlens.sources import read_table
 
 
 def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per product line for the six months after the last order, from a linear trend times
-    a calendar-month seasonal index fitted on the monthly history."""
+    """Units per product line for the six months after the last order, from the recent level
+    and growth times a factor for each calendar month."""
     return forecast.monthly_demand_forecast(
         read_table(spark, data_dir, "products"),
         read_table(spark, data_dir, "order_details"),
@@ -22,7 +22,7 @@ def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's weekly new cases for four weeks from its last reported week, from a
+    """Each country's weekly new cases for the four weeks after its last reported week, from a
     log-linear trend over its last eight complete weeks (negatives read as 0)."""
     return forecast.case_trend_forecast(read_table(spark, data_dir, "case_reports"), weeks=4, history_weeks=8)
 

@@ -12,7 +12,7 @@ from ledgerlens.jobs.cleaning import CLEAN_PROPERTY_TRANSFERS_SQL
 from ledgerlens.jobs.epidemic import COVERAGE_SERIES_SQL
 from ledgerlens.jobs.sql_fragments import day_first, strict_int
 from ledgerlens.plans import ingest, snapshots, staging
-from ledgerlens.plans.upsert import LatestTable, yearly_batches
+from ledgerlens.plans.upsert import LatestTable, year_of_arrival
 from ledgerlens.sources import new_run_dir, publish_table, read_table, table_path
 
 
@@ -94,7 +94,7 @@ def case_report_upsert(spark: SparkSession, data_dir: str, state_dir: str | None
     """
     reports = read_table(spark, data_dir, "case_reports")
     table = LatestTable(spark, state_dir or new_run_dir(spark, "case_report_upsert"), ["location", "date"])
-    table.merge_all(yearly_batches(reports, "reported_at", "arrived"))
+    table.merge_split(reports, year_of_arrival("reported_at"))
     return table.current()
 
 
@@ -114,7 +114,7 @@ def vaccination_report_upsert(spark: SparkSession, data_dir: str, state_dir: str
     table = LatestTable(
         spark, state_dir or new_run_dir(spark, "vaccination_report_upsert"), ["iso_code", "date"], ascending_ties=["location"]
     )
-    table.merge_all(yearly_batches(reports, "reported_at", "arrived"))
+    table.merge_split(reports, year_of_arrival("reported_at"))
     return table.current()
 
 

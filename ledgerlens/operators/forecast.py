@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import whole_dollars
@@ -66,50 +66,66 @@ def monthly_line_units(products: DataFrame, lines: DataFrame, orders: DataFrame,
 def monthly_demand_forecast(
     products: DataFrame, lines: DataFrame, orders: DataFrame, horizon: int = 6, history_end=None
 ) -> DataFrame:
-    """Units per product line for the ``horizon`` months after the history, from a linear trend
-    times a calendar-month seasonal index fitted on the monthly history."""
-    ensure_checkpoint_dir(lines.sparkSession)
-    hist = monthly_line_units(products, lines, orders, history_end).withColumn("cal", F.col("m") % 12).checkpoint()
-    level = hist.groupBy("product_line").agg(F.avg("units").alias("__mean"))
-    season = (
-        hist.groupBy("product_line", "cal").agg(F.avg("units").alias("__cal_mean"))
-        .join(level, "product_line")
-        .withColumn(
-            "seasonal_factor",
-            F.when(F.col("__mean") > 0, F.col("__cal_mean") / F.col("__mean")).otherwise(F.lit(1.0)),
-        )
-        .select("product_line", "cal", "seasonal_factor")
-    )
-    deseason = hist.join(season, ["product_line", "cal"]).withColumn(
-        "adj", F.when(F.col("seasonal_factor") > 0, F.col("units") / F.col("seasonal_factor")).otherwise(F.col("units"))
-    )
-    fit = _ols(deseason, ["product_line"], "m", "adj")
-    ahead = fit.select(
-        "product_line", "a", "b", F.explode(F.sequence(F.col("t_last") + 1, F.col("t_last") + horizon)).alias("m")
-    ).withColumn("cal", F.col("m") % 12)
-    out = ahead.join(season, ["product_line", "cal"], "left").withColumn(
-        "trend", F.col("a") + F.col("b") * F.col("m")
-    )
-    forecast = F.greatest(F.col("trend") * F.coalesce("seasonal_factor", F.lit(1.0)), F.lit(0.0))
-    return out.select(
+    """Units per product line for the ``horizon`` months after the history."""
+    return seasonal_forecast(monthly_line_units(products, lines, orders, history_end), horizon)
+
+
+def seasonal_forecast(history: DataFrame, horizon: int = 6, fade: float = 0.6) -> DataFrame:
+    """The ``horizon`` months after each product line's monthly ``units``: recent level and growth by season.
+
+    A calendar month's factor is its median ratio to the year around it, so neither growth nor a
+    sudden change of level passes for a season. The level is the mean of the months without their
+    season, each month further back weighing ``fade`` times as much; growth is the median change
+    over a year.
+    """
+    ensure_checkpoint_dir(history.sparkSession)
+    line = Window.partitionBy("product_line").orderBy("m")
+    around = [F.avg("units").over(line.rowsBetween(a, a + 11)) for a in (-6, -5)]
+    whole_year = F.lag("m", 6).over(line).isNotNull() & F.lead("m", 6).over(line).isNotNull()
+    hist = history.select(
+        "product_line", "m", "units", (F.col("m") % 12).alias("cal"), F.when(whole_year, (around[0] + around[1]) / 2).alias("year_mean")
+    ).checkpoint()
+    season = hist.groupBy("product_line", "cal").agg(
+        F.coalesce(F.median(F.try_divide("units", "year_mean")), F.lit(1.0)).alias("seasonal_factor")
+    )
+    plain = hist.join(season, ["product_line", "cal"]).select(
+        "product_line", "m", F.coalesce(F.try_divide("units", "seasonal_factor"), "units").alias("plain")
+    )
+    growth = plain.select(
+        "product_line", "m", "plain", ((F.col("plain") - F.lag("plain", 12).over(line)) / 12).alias("change"),
+        F.max("m").over(Window.partitionBy("product_line")).alias("last"),
+    )
+    slope = F.coalesce(F.median("change"), F.lit(0.0))
+    age = F.col("last") - F.col("m")
+    weight = F.pow(F.lit(fade), age)
+    fit = growth.groupBy("product_line", "last").agg(
+        slope.alias("slope"),
+        ((F.sum(weight * F.col("plain")) + slope * F.sum(weight * age)) / F.sum(weight)).alias("level"),
+    )
+    ahead = fit.withColumn("m", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)))
+    trend = F.greatest(F.col("level") + F.col("slope") * (F.col("m") - F.col("last")), F.lit(0.0))
+    factor = F.coalesce("seasonal_factor", F.lit(1.0))
+    return ahead.withColumn("cal", F.col("m") % 12).join(season, ["product_line", "cal"], "left").select(
         "product_line",
-        (F.floor(F.col("m") / 12)).cast("int").alias("year"),
+        F.floor(F.col("m") / 12).cast("int").alias("year"),
         (F.col("m") % 12 + 1).cast("int").alias("month"),
-        forecast.alias("forecast_quantity"),
-        F.col("trend").alias("trend_quantity"),
-        F.coalesce("seasonal_factor", F.lit(1.0)).alias("seasonal_factor"),
+        (trend * factor).alias("forecast_quantity"),
+        trend.alias("trend_quantity"),
+        factor.alias("seasonal_factor"),
     )
 
 
 def weekly_country_cases(cases: DataFrame, history_end=None) -> DataFrame:
-    """New cases per country and Monday-started week from the latest report of each day."""
+    """New cases and last reported day per country and Monday-started week, from the latest reports."""
     days = country_days(cases).select(
         "location", "report_date", F.coalesce("new_cases", F.lit(0)).alias("new_cases")
     )
     if history_end is not None:
         days = days.filter(F.col("report_date") <= F.lit(history_end).cast("date"))
     week = F.date_trunc("week", F.col("report_date")).cast("date")
-    return days.groupBy("location", week.alias("week_start")).agg(F.sum("new_cases").alias("new_cases"))
+    return days.groupBy("location", week.alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"), F.max("report_date").alias("last_day")
+    )
 
 
 def case_trend_forecast(cases: DataFrame, weeks: int = 4, history_weeks: int = 8, history_end=None) -> DataFrame:
@@ -120,14 +136,15 @@ def case_trend_forecast(cases: DataFrame, weeks: int = 4, history_weeks: int = 8
     weekly = weekly_country_cases(cases, history_end).withColumn(
         "w", ((F.unix_date("week_start") - 4) / 7).cast("int")
     ).checkpoint()
-    last = weekly.groupBy("location").agg(F.max("w").alias("__last"))
-    # the last week may be partial, so the fit uses the complete weeks before it
+    last = weekly.groupBy("location").agg(F.max("w").alias("__last"), F.max("last_day").alias("__day"))
+    # a last week without its Sunday is incomplete, and left out of the fit
+    last = last.select("location", "__last", (F.col("__last") - (F.weekday("__day") < 6).cast("int")).alias("__full"))
     recent = weekly.join(last, "location").filter(
-        (F.col("w") < F.col("__last")) & (F.col("w") >= F.col("__last") - history_weeks)
+        (F.col("w") <= F.col("__full")) & (F.col("w") > F.col("__full") - history_weeks)
     ).withColumn("z", F.log1p(F.greatest(F.col("new_cases"), F.lit(0)).cast("double")))
     fit = _ols(recent, ["location"], "w", "z").join(last, "location")
     ahead = fit.select(
-        "location", "a", "b", F.explode(F.sequence(F.col("__last"), F.col("__last") + weeks - 1)).alias("w")
+        "location", "a", "b", F.explode(F.sequence(F.col("__last") + 1, F.col("__last") + weeks)).alias("w")
     )
     return ahead.select(
         "location",

@@ -34,6 +34,7 @@ from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 BATCH = "merge_batch"
 BUCKET = "merge_bucket"
+UNNAMED = "none"
 # Hidden from partition discovery by its leading underscore.
 FOLDED_AT = "_folded_at"
 BUCKET_COUNT = "_bucket_count"
@@ -114,13 +115,28 @@ class LatestTable:
         A batch that comes after a fold but sorts before it is stored under the fold's name and
         its own, so that it still counts. Ids must not contain ``~``.
         """
-        base, name = self._base(), str(batch_id)
-        if "~" in name:
-            raise ValueError(f"a batch id must not contain '~': {name}")
-        self._write(batch, name if base is None or name > base else f"{base}~{name}")
+        if "~" in str(batch_id):
+            raise ValueError(f"a batch id must not contain '~': {batch_id}")
+        self._write(batch, self._stored_name(F.lit(str(batch_id))))
 
-    def _write(self, batch: DataFrame, name: str) -> None:
-        reduced = self.reduce(batch).withColumn(BATCH, F.lit(name))
+    def merge_split(self, rows: DataFrame, batch_id: Column) -> None:
+        """Merge the whole source ``rows`` as the batches that ``batch_id`` names, in one read and write.
+
+        Batches already merged are skipped, but for the last, which may have grown since; rows
+        without a batch id are always merged.
+        """
+        done = sorted(self.merged_batches() - {UNNAMED})[:-1]
+        named = rows.withColumn(BATCH, batch_id)
+        if done:
+            named = named.filter(F.col(BATCH).isNull() | ~F.col(BATCH).isin(done))
+        self._write(named, self._stored_name(F.coalesce(BATCH, F.lit(UNNAMED))))
+
+    def _stored_name(self, name: Column) -> Column:
+        base = self._base()
+        return name if base is None else F.when(name > base, name).otherwise(F.concat(F.lit(f"{base}~"), name))
+
+    def _write(self, batch: DataFrame, name: Column) -> None:
+        reduced = latest_by(batch.withColumn(BATCH, name), [*self.keys, BATCH], self.newest, self.ascending_ties)
         partitions = [BATCH]
         if self.bucket_by is not None:
             # one writer per bucket: each bucket of a batch becomes one file, not one per task
@@ -168,7 +184,7 @@ class LatestTable:
         """
         ensure_checkpoint_dir(self.spark)
         folded = f"{max(str(batch_id), self._base() or '')}~fold"
-        self._write(self.current().checkpoint(), folded)
+        self._write(self.current().checkpoint(), F.lit(folded))
         self.spark.createDataFrame([(folded,)], "batch string").write.mode("append").parquet(
             f"{self.path}/{FOLDED_AT}"
         )
@@ -201,19 +217,6 @@ def arrival_batches(df: DataFrame, arrival: Column, label: str = "batch") -> lis
     return out
 
 
-def yearly_batches(df: DataFrame, ts_col: str, label: str = "year") -> list[tuple[str, DataFrame]]:
-    """Split ``df`` into one batch per calendar year (UTC) of the timestamp ``ts_col``.
-
-    Each batch is a half-open timestamp range, a predicate Parquet can use to skip row groups;
-    rows with a NULL timestamp form a batch of their own.
-    """
-    utc = F.convert_timezone(None, F.lit("UTC"), F.col(ts_col))
-    years = [r[0] for r in df.select(F.year(utc).alias("__y")).distinct().collect()]
-    out = []
-    for y in sorted(v for v in years if v is not None):
-        start = F.make_timestamp(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-        end = F.make_timestamp(F.lit(y + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-        out.append((f"{label}-{y}", df.filter((F.col(ts_col) >= start) & (F.col(ts_col) < end))))
-    if any(v is None for v in years):
-        out.append((f"{label}-none", df.filter(F.col(ts_col).isNull())))
-    return out
+def year_of_arrival(ts_col: str, label: str = "arrived") -> Column:
+    """A batch id for ``LatestTable.merge_split``: the calendar year (UTC) of a timestamp."""
+    return F.concat(F.lit(f"{label}-"), F.year(F.convert_timezone(None, F.lit("UTC"), F.col(ts_col))))

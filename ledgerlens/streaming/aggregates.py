@@ -1,11 +1,12 @@
-"""Stateful streaming aggregates: per-product demand and de-duplication of transfer records.
-
-Both are Structured Streaming aggregations. The running values live in the state store and
-are checkpointed with the source offsets, so a restarted query neither loses nor re-counts a
-row. Aggregation is partial before the state shuffle, so a product code carrying a large share
-of all lines adds one row per task to the shuffle. In update mode each micro-batch emits the
-keys it changed; they are written to a keyed result log (``ResultLog``) whose newest row per
-key is the current value, folded every 100 micro-batches so reads stay short.
+"""Running product demand, and de-duplication of transfer records, as they arrive.
+
+Demand is a Structured Streaming aggregation: its running values live in the state store and are
+checkpointed with the source offsets, so a restarted query neither loses nor re-counts a row.
+Aggregation is partial before the state shuffle, so a product code carrying a large share of all
+lines adds one row per task to the shuffle. De-duplication needs no state store, which would hold
+nearly the whole table: each micro-batch writes the records it would keep, and reading chooses
+among them. Both write to a keyed log (``ResultLog``), folded every 100 micro-batches so that
+reads stay short.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerlens.streaming.results import ResultLog
 
 
 def _start(
-    agg: DataFrame, results: ResultLog, checkpoint: str, available_now: bool, interval: str, fold_every: int = 100
+    rows: DataFrame, results: ResultLog, checkpoint: str, available_now: bool, interval: str, fold_every: int = 100
 ) -> StreamingQuery:
     def process(df: DataFrame, batch_id: int) -> None:
         results.write(df, batch_id)
@@ -29,7 +30,7 @@ def _start(
             results.fold(batch_id)
 
     writer = (
-        agg.writeStream.outputMode("update")
+        rows.writeStream.outputMode("update")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
@@ -60,19 +61,15 @@ def start_transfer_dedup(
     spark: SparkSession, transfers: DataFrame, out_dir: str, keys: Sequence[str] = SALE_KEYS,
     id_col: str = "unique_id", available_now: bool = True, interval: str = "1 minute", fold_every: int = 100,
 ) -> StreamingQuery:
-    """Pass on one record per group of alike sales: the lowest id, whatever the arrival order.
+    """Keep one record per group of alike sales: the lowest id, whatever the arrival order."""
+    results = _transfer_log(spark, out_dir, keys, id_col)
+    return _start(transfers, results, f"{out_dir.rstrip('/')}/checkpoint", available_now, interval, fold_every)
 
-    The state keeps, per group, the lowest-id record seen so far; a later copy with a higher id
-    changes nothing, and one with a lower id replaces the group's record.
-    """
-    rest = [c for c in transfers.columns if c not in keys and c != id_col]
-    agg = transfers.groupBy(*keys).agg(F.min(F.struct(F.col(id_col), *[F.col(c) for c in rest])).alias("__kept"))
-    records = agg.select(*keys, "__kept.*").select(*transfers.columns)
-    results = ResultLog(spark, f"{out_dir.rstrip('/')}/results", list(keys))
-    return _start(records, results, f"{out_dir.rstrip('/')}/checkpoint", available_now, interval, fold_every)
+
+def _transfer_log(spark: SparkSession, out_dir: str, keys: Sequence[str], id_col: str = "unique_id") -> ResultLog:
+    return ResultLog(spark, f"{out_dir.rstrip('/')}/results", keys, choose=lambda rows: remove_duplicates(rows, keys, id_col))
 
 
 def read_transfer_dedup(spark: SparkSession, out_dir: str, columns: Sequence[str], keys: Sequence[str] = SALE_KEYS) -> DataFrame:
-    """The de-duplicated records: per group, the lowest-id record ever passed on."""
-    log = ResultLog(spark, f"{out_dir.rstrip('/')}/results", list(keys)).log().select(*columns)
-    return remove_duplicates(log, keys)
+    """The de-duplicated records: per group, the lowest-id record that arrived."""
+    return _transfer_log(spark, out_dir, keys).current().select(*columns)

@@ -13,7 +13,7 @@ after which reads skip every older partition by partition pruning. Nothing is de
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,12 @@ FOLDED_AT = "_folded_at"
 
 
 class ResultLog:
-    """Per-key results; the row written by the newest micro-batch wins."""
+    """Per-key results; the row written by the newest micro-batch wins, or the one that ``choose`` keeps."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        self.choose = choose
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -39,6 +42,8 @@ class ResultLog:
         self._write(df, 2 * int(batch_id))
 
     def _write(self, df: DataFrame, slot: int) -> None:
+        if self.choose is not None:
+            df = self.choose(df)
         (
             df.withColumn(STREAM_BATCH, F.lit(int(slot)).cast("bigint"))
             .write.mode("overwrite")
@@ -77,10 +82,12 @@ class ResultLog:
         self.spark.createDataFrame([(slot,)], "batch bigint").write.mode("append").parquet(f"{self.path}/{FOLDED_AT}")
 
     def current(self) -> DataFrame:
-        """The newest row per key over all committed micro-batches."""
+        """The row that counts per key over all committed micro-batches."""
         log = self.log()
         if log is None:
             raise FileNotFoundError(f"no results written yet at {self.path}")
+        if self.choose is not None:
+            return self.choose(log.drop(STREAM_BATCH))
         rest = [c for c in log.columns if c not in self.keys and c != STREAM_BATCH]
         newest = log.groupBy(*self.keys).agg(
             F.max(F.struct(F.col(STREAM_BATCH), *[F.col(c) for c in rest])).alias("__newest")

@@ -40,6 +40,17 @@ def test_monthly_forecast_beats_history_mean_on_held_out_half_year(spark, data_r
     assert row.model < 0.5 * row.mean
 
 
+def test_monthly_forecast_follows_a_new_level_and_keeps_the_seasons(spark):
+    # made-up demand: a December peak, and a third more in every month from month 36 on
+    def units(m):
+        return (200.0 if m % 12 == 11 else 100.0) * (4 / 3 if m >= 36 else 1.0)
+
+    history = spark.createDataFrame([("Cars", m, units(m)) for m in range(42)], "product_line string, m int, units double")
+    got = forecast.seasonal_forecast(history).orderBy("year", "month").collect()
+    assert [12 * r.year + r.month - 1 for r in got] == list(range(42, 48))
+    assert all(abs(r.forecast_quantity / units(m) - 1) < 0.1 for r, m in zip(got, range(42, 48)))
+
+
 def test_monthly_forecast_covers_each_line_and_month(spark, data_root):
     out = models.monthly_demand_forecast(spark, os.path.join(data_root, "odd"))
     rows = out.collect()
@@ -58,8 +69,8 @@ def test_case_trend_recovers_an_exponential_series(spark):
                      datetime.datetime(2021, 6, 1)))
     df = spark.createDataFrame(rows, SCHEMAS["case_reports"])
     out = forecast.case_trend_forecast(df, weeks=2, history_weeks=8).orderBy("week_start").collect()
-    assert [r.week_start for r in out] == [start + datetime.timedelta(weeks=11), start + datetime.timedelta(weeks=12)]
-    for r, k in zip(out, (11, 12)):
+    assert [r.week_start for r in out] == [start + datetime.timedelta(weeks=12), start + datetime.timedelta(weeks=13)]
+    for r, k in zip(out, (12, 13)):
         assert abs(r.forecast_new_cases - (math.exp(5 + 0.1 * k) - 1)) <= 0.01 * math.exp(5 + 0.1 * k)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import rows
 from ledgerlens.plans import ingest, snapshots
-from ledgerlens.plans.upsert import LatestTable, arrival_batches, yearly_batches
+from ledgerlens.plans.upsert import LatestTable, arrival_batches, year_of_arrival
 from ledgerlens.sources.catalog import read_view
 from ledgerlens.sources import (
     create_staging_table,
@@ -195,18 +195,32 @@ def _reports(spark, rows):
     return df.select("location", "value", F.to_timestamp(F.concat("at", F.lit("+00:00")), "yyyy-MM-dd HH:mmXXX").alias("reported_at"))
 
 
-def test_yearly_batches_hold_every_row_in_any_time_zone(spark):
+def test_arrival_years_hold_every_row_in_any_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for zone in ("America/Los_Angeles", "Pacific/Auckland"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            df = _reports(spark, [("a", 1, "2021-01-01 03:00"), ("b", 2, "2021-12-31 22:00")])
-            batches = yearly_batches(df, "reported_at")
-            assert [name for name, _ in batches] == ["year-2021"] and batches[0][1].count() == 2
+            table = LatestTable(spark, new_run_dir(spark, "test-zones"), ["location"])
+            rows = _reports(spark, [("a", 1, "2021-01-01 03:00"), ("b", 2, "2021-12-31 22:00"), ("c", 3, None)])
+            table.merge_split(rows, year_of_arrival("reported_at"))
+            assert table.merged_batches() == {"arrived-2021", "none"} and table.current().count() == 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_split_merge_goes_on_with_the_last_batch(spark):
+    table = LatestTable(spark, new_run_dir(spark, "test-split"), ["location"])
+    rows = [("a", 1, "2020-05-01 00:00"), ("b", 2, "2021-05-01 00:00")]
+    table.merge_split(_reports(spark, rows), year_of_arrival("reported_at"))
+    # the last year has grown, and a merged year (which never grows) is not read again
+    grown = [("never", 0, "2020-06-01 00:00"), *rows, ("a", 3, "2021-06-01 00:00"), ("c", 4, "2022-01-01 00:00")]
+    for fold in (False, True, False):
+        table.merge_split(_reports(spark, grown), year_of_arrival("reported_at"))
+        assert sorted((r.location, r.value) for r in table.current().collect()) == [("a", 3), ("b", 2), ("c", 4)]
+        if fold:
+            table.fold("arrived-2022")
+
+
 def test_batches_merged_after_a_fold_count_whatever_their_name(spark):
     table = LatestTable(spark, new_run_dir(spark, "test-late-batch"), ["location"])
     table.merge(_reports(spark, [("a", 1, "2021-05-01 00:00")]), "y-2021")
