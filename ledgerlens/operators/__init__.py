@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators: general row and relational operators, and the analyses."""
+"""DataFrame-to-DataFrame operators: the analyses and what they share."""

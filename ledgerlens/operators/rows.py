@@ -1,77 +1,14 @@
-"""Row and schema changes expressed as new DataFrames.
-
-Each function returns the whole table after the change. Nothing is updated in place: a caller
-who wants to keep the result writes it as a new snapshot.
-"""
+"""Changes to a table's columns, as new DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
-def update_all(df: DataFrame, col: str, expr: Column) -> DataFrame:
-    """Replace ``col`` with ``expr`` on every row."""
-    return df.withColumn(col, expr)
-
-
-def update_where(df: DataFrame, col: str, expr: Column, cond: Column) -> DataFrame:
-    """Replace ``col`` with ``expr`` where ``cond`` is true, keeping the column's type.
-
-    Rows where ``cond`` is false or NULL keep their value.
-    """
-    old_type = df.schema[col].dataType
-    return df.withColumn(col, F.when(cond, expr).otherwise(F.col(col)).cast(old_type))
-
-
-def update_join(
-    df: DataFrame,
-    source: DataFrame,
-    on: Sequence[str],
-    col: str,
-    value: str,
-    order: str,
-    cond: Column | None = None,
-) -> DataFrame:
-    """Set ``col`` from a matching ``source`` row, changing each target row at most once.
-
-    ``source`` is first reduced to one row per key (the row with the smallest ``order``), so the
-    join cannot multiply target rows; targets without a match, or where ``cond`` is not true,
-    keep their value.
-    """
-    picked = source.groupBy(*on).agg(F.min_by(F.col(value), F.col(order)).alias("__new_value"))
-    joined = df.join(picked, list(on), "left")
-    apply = F.col("__new_value").isNotNull()
-    if cond is not None:
-        apply = apply & F.coalesce(cond, F.lit(False))
-    old_type = df.schema[col].dataType
-    out = joined.withColumn(col, F.when(apply, F.col("__new_value")).otherwise(F.col(col)).cast(old_type))
-    return out.select(*df.columns)
-
-
-def delete_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Remove rows where ``cond`` is true; rows where it is NULL survive."""
-    return df.filter(~F.coalesce(cond, F.lit(False)))
-
-
-def delete_join(df: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Remove rows whose key appears in ``matches``."""
-    return df.join(matches.select(*on).distinct(), list(on), "left_anti")
-
-
 def add_column(df: DataFrame, name: str, dtype: DataType | str) -> DataFrame:
     """Append a typed column filled with NULL; a name the table has in any letter case is an error."""
     if name.lower() in (c.lower() for c in df.columns):
         raise ValueError(f"column {name} already exists")
     return df.withColumn(name, F.lit(None).cast(dtype))
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Remove several columns at once; unknown names are an error rather than ignored."""
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise ValueError(f"unknown columns: {missing}")
-    return df.drop(*names)

@@ -1,64 +1,16 @@
-"""General relational operators, and properties checked against brute force. Every input row
-here is made up for the test."""
+"""Properties checked against brute force. Every input row here is made up for the test."""
 
 import os
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerlens.functions import leading_integer
-from ledgerlens.operators import cleaning, inventory, relational
+from ledgerlens.operators import cleaning, inventory
 from ledgerlens.sources import SCHEMAS, read_table
 
 
-def _people(spark):
-    return spark.createDataFrame(
-        [(1, "Ann", "x", 5), (2, "bob", "", 7), (3, "Cid", None, 7), (4, "ann", "y", None)],
-        "id int, name string, tag string, score int",
-    )
-
-
-def test_filters(spark):
-    df = _people(spark)
-    ids = lambda d: sorted(r.id for r in d.collect())
-    assert ids(relational.filter_equals(df, "name", "ANN", ignore_case=True)) == [1, 4]
-    assert ids(relational.filter_equals(df, "name", "Ann")) == [1]
-    assert ids(relational.filter_range(df, "score", 5, 7)) == []
-    assert ids(relational.filter_range(df, "score", 5, 7, inclusive=True)) == [1, 2, 3]
-    assert ids(relational.filter_null(df, "tag")) == [3]
-    assert ids(relational.filter_null(df, "tag", negate=True)) == [1, 2, 4]
-    assert ids(relational.filter_blank(df, "tag")) == [2]
-    assert ids(relational.filter_blank(df, "tag", negate=True)) == [1, 4]
-    top = spark.createDataFrame([(6,)], "v int")
-    assert ids(relational.filter_scalar(df, "score", top, ">=")) == [2, 3]
-
-
-def test_projection_and_names(spark):
-    df = _people(spark)
-    out = relational.project_computed(df, double=F.col("score") * 2)
-    assert out.columns == ["id", "name", "tag", "score", "double"]
-    assert relational.rename_columns(relational.project_columns(df, "id", "name"), ["a", "b"]).columns == ["a", "b"]
-
-
-def test_peers_numbering_and_sorting(spark):
-    df = spark.createDataFrame([(1, "p"), (2, "p"), (3, "p"), (4, "q")], "id int, k string")
-    pairs = relational.join_peers(df, "k", "id").select("a.id", "b.id").collect()
-    assert len(pairs) == 6 and all(a != b for a, b in pairs)
-    numbered = relational.number_rows(df, ["k"], [F.col("id").desc()]).orderBy("id").collect()
-    assert [r.row_num for r in numbered] == [3, 2, 1, 1]
-    assert [r.k for r in relational.sort_hidden_key(df, [F.col("id").desc()], ["k"]).collect()] == ["q", "p", "p", "p"]
-    ties = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9)], "code string, n int")
-    assert [r.code for r in relational.top_k(ties, F.col("n").desc(), [F.col("code")], k=2).collect()] == ["c", "a"]
-
-
-def test_anti_join(spark):
-    left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
-    right = spark.createDataFrame([(2,), (2,)], "k int")
-    assert sorted((r.k for r in relational.join_left_is_null(left, right, ["k"]).collect()), key=str) == [1, None]
-
-
 def _leading_integer_by_hand(text):
     if text is None:
         return None

@@ -18,7 +18,7 @@ from ledgerlens.functions import (
     strict_integer,
     substring,
 )
-from ledgerlens.operators import cleaning, epidemic, inventory, relational, sketches
+from ledgerlens.operators import cleaning, epidemic, inventory, sketches
 from ledgerlens.operators.rows import add_column
 from ledgerlens.operators.hierarchy import chain_totals, rep_hierarchy_order_rollup
 from ledgerlens.sources import SCHEMAS
@@ -125,12 +125,6 @@ def test_continent_filters_and_rolling_orders(spark):
     assert chrono == {"2021-01-31": 10, "2021-02-01": 15, "2021-02-02": 15}
 
 
-def test_running_sum_shares_ties_and_skips_nulls(spark):
-    df = spark.createDataFrame([(1, None), (2, 5), (2, 7), (3, None)], "k int, v int").withColumn("g", F.lit(1))
-    out = relational.running_sum(df, ["g"], "k", F.col("v"), "total").orderBy("k").collect()
-    assert [r.total for r in out] == [None, 12, 12, 12]
-
-
 def test_latest_reports_pick_newest(spark):
     t = datetime.datetime
     cases = _df(spark, "case_reports", [
@@ -143,13 +137,6 @@ def test_latest_reports_pick_newest(spark):
 
 # --- inventory ----------------------------------------------------------------------------------------
 
-def test_null_comparison_matches_nothing(spark):
-    products = _df(spark, "products", [{"product_code": "1"}, {"product_code": None}])
-    row = relational.count_equals_null(products, "product_code").first()
-    assert (row.equals_null_matches, row.is_null_matches) == (0, 1)
-    assert inventory.null_key_audit(products).count() == 1
-
-
 def test_low_stock_and_discount(spark):
     products = _df(spark, "products", [
         {"product_code": str(i), "quantity_in_stock": s, "buy_price": Decimal("10.99")}

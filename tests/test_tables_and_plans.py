@@ -1,4 +1,4 @@
-"""Row operators, catalog helpers, upserts, ingest and snapshots. Inputs are made up or read
+"""Catalog helpers, upserts, ingest and snapshots. Inputs are made up or read
 from the shared test tables."""
 
 import os
@@ -8,7 +8,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import rows
 from ledgerlens.plans import ingest, snapshots
 from ledgerlens.plans.upsert import LatestTable, arrival_batches, year_of_arrival
 from ledgerlens.sources.catalog import read_view
@@ -23,37 +22,6 @@ from ledgerlens.sources import (
 )
 
 
-@pytest.fixture
-def small(spark):
-    return spark.createDataFrame([(1, "a", 10), (2, "b", None), (3, None, 30)], "id int, k string, v int")
-
-
-def test_update_where_keeps_rows_where_condition_is_null(spark, small):
-    out = rows.update_where(small, "v", F.col("v") * 2, F.col("k") == "a").orderBy("id").collect()
-    assert [r.v for r in out] == [20, None, 30]
-    assert rows.update_where(small, "v", F.lit(1.5), F.lit(True)).schema["v"].dataType.simpleString() == "int"
-
-
-def test_update_join_changes_each_row_once(spark, small):
-    source = spark.createDataFrame([("a", 5, 2), ("a", 6, 1), ("b", 7, 1)], "k string, nv int, ord int")
-    out = rows.update_join(small, source, ["k"], "v", "nv", "ord").orderBy("id").collect()
-    assert [r.v for r in out] == [6, 7, 30] and len(out) == 3
-
-
-def test_delete_where_keeps_null_predicate_rows(spark, small):
-    assert sorted(r.id for r in rows.delete_where(small, F.col("v") > 15).collect()) == [1, 2]
-
-
-def test_delete_join_and_columns(spark, small):
-    matches = spark.createDataFrame([("a",), ("a",)], "k string")
-    assert sorted(r.id for r in rows.delete_join(small, matches, ["k"]).collect()) == [2, 3]
-    added = rows.add_column(small, "extra", "string")
-    assert added.schema["extra"].dataType.simpleString() == "string" and added.filter("extra IS NOT NULL").count() == 0
-    with pytest.raises(ValueError):
-        rows.drop_columns(small, "v", "nope")
-    assert rows.drop_columns(small, "v", "k").columns == ["id"]
-
-
 def test_staging_table_insert_view_and_drop(spark):
     location = new_run_dir(spark, "test-staging")
     schema = "id bigint, amount decimal(10,0)"
