@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -61,26 +59,21 @@ def quarter_levels(pairs: pd.DataFrame) -> pd.DataFrame:
         "year": quarters // 4,
         "quarter": quarters % 4 + 1,
         "resale_count": np.bincount(end, weights=weight, minlength=len(quarters)).astype("int64"),
-        "price_index": [None if np.isnan(value) else value for value in index],
+        "price_index": pd.Series([None if np.isnan(value) else value for value in index.tolist()], dtype=object),
     })
 
 
 def repeat_sales_price_index(transfers: DataFrame) -> DataFrame:
     """Quarterly house price index from parcels sold more than once, 100 in the first quarter.
 
-    Spark reduces the resales to one row per pair of quarters, which the calendar bounds; one task
-    solves the least-squares problem over those.
+    Spark reduces the resales to one row per pair of quarters, which the calendar bounds; the
+    least-squares problem over those few rows is solved in the driver.
     """
     pairs = resales(transfers).groupBy("sold", "resold").agg(
         F.count(F.lit(1)).alias("n"), F.sum("log_ratio").alias("log_ratio")
-    )
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [batch for batch in batches if len(batch)]
-        if parts:
-            yield quarter_levels(pd.concat(parts))
-
-    return pairs.repartition(1).mapInPandas(solve, "year int, quarter int, resale_count bigint, price_index double")
+    ).toPandas()
+    levels = quarter_levels(pairs).to_dict("split")["data"] if len(pairs) else []
+    return transfers.sparkSession.createDataFrame(levels, "year int, quarter int, resale_count bigint, price_index double")
 
 
 def assessment_ratio_study(transfers: DataFrame) -> DataFrame:

@@ -172,6 +172,10 @@ def test_price_index_minimises_the_squared_errors(spark, data_root, folder):
     assert known[0][0] == 100.0 and np.allclose(*zip(*known))
 
 
+def test_price_index_without_resales_is_empty(spark):
+    assert sale_studies.repeat_sales_price_index(_table(spark, "property_transfers", [])).isEmpty()
+
+
 def test_published_table_is_found_by_its_database_only(spark, data_root):
     current = spark.catalog.currentDatabase()
     data_dir = os.path.join(data_root, "odd")
