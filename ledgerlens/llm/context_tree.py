@@ -1,39 +1,38 @@
 """Context-tree weighting over bytes: a prediction from every context depth, weighed by the evidence.
 
-Each byte is eight binary choices, so each context has a binary tree of 255 nodes. A node's own
-Krichevsky-Trofimov estimate competes with the product of its children one byte deeper; the
-weights follow from how well either codes all the training data.
+A gram is a number of seven bytes: the last byte of a context first, then the ones before it, then
+the byte that follows. Each byte is eight binary choices, so each context has a node for every
+way to begin the next byte. A node's own Krichevsky-Trofimov estimate competes with the product
+of the same nodes one byte deeper; the weights follow from how well either codes all the training
+data. The tree is worked out in parts: contexts with the same last ``TOP + 1`` bytes belong to one
+part, and the depths up to ``TOP`` are common to all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-#: For each byte: the nodes on its way down the binary tree (0 is the root), and the choices taken.
-_STEPS = np.arange(7, -1, -1)
-PATH = (1 << np.arange(8)) - 1 + (np.arange(256)[:, None] >> (_STEPS + 1))
-CHOICE = (np.arange(256)[:, None] >> _STEPS) & 1
+DEPTH = 6
+TOP = 2
 
 
-class Counts(NamedTuple):
-    """Of one depth: sorted contexts, and how often a byte follows each (``row`` in contexts, ``byte``, ``n``)."""
+class Nodes(NamedTuple):
+    """Nodes of one depth and choice, how often 0 and 1 followed, and how well deeper contexts code that (in nats)."""
 
-    contexts: np.ndarray
-    row: np.ndarray
-    byte: np.ndarray
-    n: np.ndarray
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None
 
 
-class ContextModel(NamedTuple):
-    """Sorted contexts per depth, the first row of each depth in ``logs``, and log10 probabilities of ``bytes``."""
+class Mixture(NamedTuple):
+    """Per node: the estimates mixed so far, the share still open, and the chance of a 1 if no deeper context is known."""
 
-    contexts: list[np.ndarray]
-    first_row: list[int]
-    column: np.ndarray
-    logs: np.ndarray
+    mixed: np.ndarray
+    left: np.ndarray
+    chance: np.ndarray
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -44,111 +43,85 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + series - np.log(product)
 
 
+_SMALL = {more: _log_gamma(np.arange(4096) + more) for more in (0.5, 1.0)}
+
+
+def _log_gamma_above(n: np.ndarray, more: float) -> np.ndarray:
+    out = _SMALL[more][np.minimum(n, 4095)]
+    large = n > 4095
+    out[large] = _log_gamma(n[large] + more)
+    return out
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural log of the Krichevsky-Trofimov probability of any sequence with these counts."""
-    out, some = np.zeros(zeros.shape), zeros + ones > 0
-    a, b = zeros[some].astype(np.float64), ones[some].astype(np.float64)
-    out[some] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+    return _log_gamma_above(zeros, 0.5) + _log_gamma_above(ones, 0.5) - _log_gamma_above(zeros + ones, 1.0) - np.log(np.pi)
+
+
+def _upwards(nodes: Nodes, step: int, depths: int) -> tuple[list[tuple[np.ndarray, ...]], Nodes]:
+    """Per depth, deepest first: each node's place in the depth before, its counts and its own share. Then the nodes above."""
+    levels = []
+    node, zeros, ones, below = nodes
+    for _ in range(depths):
+        alone = log_estimate(zeros, ones)
+        if below is None:
+            share, weighed = np.ones(len(node)), alone
+        else:
+            share, weighed = 1 / (1 + np.exp(np.minimum(below - alone, 700))), np.logaddexp(alone, below) - np.log(2)
+        node, up = np.unique(node >> (8 + step) << step | node & ((1 << step) - 1), return_inverse=True)
+        levels.append((up, zeros, ones, share))
+        zeros, ones = (np.bincount(up, n).astype(np.int64) for n in (zeros, ones))
+        below = np.bincount(up, weighed)
+    return levels, Nodes(node, zeros, ones, below)
+
+
+def _downwards(levels: list[tuple[np.ndarray, ...]], above: Mixture) -> Mixture:
+    """Mix in each depth's estimate; a node without data leaves its share to the depth before."""
+    for up, zeros, ones, share in reversed(levels):
+        mixed, left, chance = (x[up] for x in above)
+        seen, estimate = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+        above = Mixture(
+            np.where(seen, mixed + left * share * estimate, mixed),
+            np.where(seen, left * (1 - share), left),
+            np.where(seen, mixed + left * estimate, chance),
+        )
+    return above
+
+
+def _deepest(grams: np.ndarray, n: np.ndarray, step: int) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes of choice ``step`` at full depth, each gram's place in them, and its choice."""
+    node, choice = grams >> (8 - step), grams >> (7 - step) & 1
+    new = np.append(True, node[1:] != node[:-1])
+    first = np.flatnonzero(new)
+    ones = np.add.reduceat(n * choice, first)
+    return Nodes(node[first], np.add.reduceat(n, first) - ones, ones, None), np.cumsum(new) - 1, choice
+
+
+def part_totals(grams: np.ndarray, n: np.ndarray) -> list[Nodes]:
+    """What one part adds to the nodes of depth ``TOP``, for each of the eight choices.
+
+    ``grams`` are sorted and distinct, ``n`` tells how often each occurs in training (or 0).
+    """
+    return [_upwards(_deepest(grams, n, step)[0], step, DEPTH - TOP)[1] for step in range(8)]
+
+
+def top_mixtures(totals: list[Nodes]) -> list[tuple[np.ndarray, Mixture]]:
+    """For each choice the sorted nodes of depth ``TOP`` and their mixtures, from the sums over all parts."""
+    out = []
+    for step, nodes in enumerate(totals):
+        levels, root = _upwards(nodes, step, TOP + 1)
+        size = len(root.node)
+        out.append((nodes.node, _downwards(levels, Mixture(np.zeros(size), np.ones(size), np.full(size, 0.5)))))
     return out
 
 
-def _blocks(counts: Counts, nodes: np.ndarray, size: int = 4096) -> Iterator[tuple[slice, np.ndarray]]:
-    """Some contexts at a time, with their choices of 0 and of 1 at each node: 2 x contexts x nodes."""
-    column = np.zeros(255, dtype=np.int64)
-    column[nodes] = np.arange(len(nodes))
-    order = np.argsort(counts.row, kind="stable")
-    row, byte, n = counts.row[order], counts.byte[order], counts.n[order]
-    for start in range(0, len(counts.contexts), size):
-        stop = min(start + size, len(counts.contexts))
-        part = slice(*np.searchsorted(row, [start, stop]))
-        out = np.zeros((2, (stop - start) * len(nodes)))
-        for step in range(8):
-            at = (row[part] - start) * len(nodes) + column[PATH[byte[part], step]]
-            for k in (0, 1):
-                own = CHOICE[byte[part], step] == k
-                out[k] += np.bincount(at[own], n[part][own], minlength=out.shape[1])
-        yield slice(start, stop), out.reshape(2, stop - start, len(nodes))
-
-
-def _leads(levels: list[Counts], parents: list[np.ndarray], nodes: np.ndarray) -> list[np.ndarray]:
-    """For each context and node, how much better (in nats) it codes its data alone than its children do."""
-    leads: list[np.ndarray] = []
-    below = covered = None
-    for depth in range(len(levels) - 1, -1, -1):
-        lead = np.full((len(levels[depth].contexts), len(nodes)), 60, dtype=np.float16)
-        if depth:
-            up = np.zeros((3, len(levels[depth - 1].contexts), len(nodes)))
-        for part, own in _blocks(levels[depth], nodes):
-            weighed = alone = log_estimate(own[0], own[1])
-            if below is not None:
-                rest = np.maximum(own - covered[:, part], 0)  # of contexts that are not listed
-                children = below[part] + log_estimate(rest[0], rest[1])
-                lead[part] = np.clip(alone - children, -60, 60)
-                weighed = np.logaddexp(alone, children) - np.log(2)
-            if depth:
-                for total, value in zip(up, (own[0], own[1], weighed)):
-                    np.add.at(total, parents[depth][part], value)
-        if depth:
-            covered, below = up[:2], up[2]
-        leads.append(lead)
-    return leads[::-1]
-
-
-def build_context_model(levels: list[Counts]) -> ContextModel:
-    """Weigh the depths, from ``levels[0]`` (no context) to the deepest.
-
-    Every context's last bytes must be a context of the depth before. Training data of contexts
-    that are not listed count as one more child of their parent.
-    """
-    if not len(levels[0].byte):
-        return ContextModel([np.zeros(1, np.int64)], [0], np.zeros(256, np.int64), np.full((1, 1), -np.log10(256), np.float32))
-    known = np.unique(levels[0].byte)
-    nodes = np.unique(PATH[known])
-    parents = [np.zeros(1, dtype=np.int64)] + [
-        np.searchsorted(levels[d - 1].contexts, levels[d].contexts & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))
-    ]
-    leads = _leads(levels, parents, nodes)
-    column = np.zeros(255, dtype=np.int64)
-    column[nodes] = np.arange(len(nodes))
-    # Downwards: mix in each depth's estimate; a node without data leaves its share to the depth before.
-    # Kept of the depth before: the mixture so far, the share still open, and the chance if it is the deepest.
-    logs, before = [], np.stack([np.zeros((1, len(nodes))), np.ones((1, len(nodes))), np.full((1, len(nodes)), 0.5)])
-    for depth, level in enumerate(levels):
-        rows, deepest = len(level.contexts), depth == len(levels) - 1
-        after = np.zeros((3, 0 if deepest else rows, len(nodes)), dtype=np.float32)
-        # The last column is for bytes never seen in training: all of them share one more observation.
-        table = np.full((rows, len(known) + 1), -np.log10(levels[0].n.sum() + 1.0) - np.log10(256), dtype=np.float16)
-        for part, own in _blocks(level, nodes):
-            total = own.sum(axis=0)
-            estimate = (own[1] + 0.5) / (total + 1)
-            weight = 1 / (1 + np.exp(-leads[depth][part].astype(np.float32)))
-            mixed, left, chance = before[:, parents[depth][part]]
-            chance = np.where(total > 0, mixed + left * estimate, chance)
-            if not deepest:
-                after[0, part] = np.where(total > 0, mixed + left * weight * estimate, mixed)
-                after[1, part] = np.where(total > 0, left * (1 - weight), left)
-                after[2, part] = chance
-            chance = np.clip(chance, 1e-7, 1 - 1e-7)
-            both = np.log10(1 - chance), np.log10(chance)
-            for i, byte in enumerate(known):
-                table[part, i] = sum(both[choice][:, node] for node, choice in zip(column[PATH[byte]], CHOICE[byte]))
-        before = after
-        logs.append(table)
-    place = np.full(256, len(known), dtype=np.int64)
-    place[known] = np.arange(len(known))
-    sizes = [len(level.contexts) for level in levels]
-    return ContextModel([x.contexts for x in levels], [0, *np.cumsum(sizes)[:-1].tolist()], place, np.concatenate(logs))
-
-
-def log_probabilities(model: ContextModel, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """log10 of each byte's probability after its context (earlier bytes in the higher bits)."""
-    distinct, where = np.unique(contexts, return_inverse=True)
-    rows, open_ = np.zeros(len(distinct), dtype=np.int64), np.arange(len(distinct))
-    for depth in range(len(model.contexts) - 1, -1, -1):
-        known, wanted = model.contexts[depth], distinct[open_] & ((1 << 8 * depth) - 1)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            found = known[at] == wanted
-            rows[open_[found]] = model.first_row[depth] + at[found]
-            open_ = open_[~found]
-    return model.logs[rows[where], model.column[following]].astype(np.float32)
+def log_probabilities(grams: np.ndarray, n: np.ndarray, top: list[tuple[np.ndarray, Mixture]]) -> np.ndarray:
+    """log10 of the probability that each gram's last byte follows its context, for all grams of one part."""
+    logs = np.zeros(len(grams))
+    for step, (known, mixtures) in enumerate(top):
+        nodes, where, choice = _deepest(grams, n, step)
+        levels, above = _upwards(nodes, step, DEPTH - TOP)
+        at = np.searchsorted(known, above.node)
+        chance = _downwards(levels, Mixture(*(x[at] for x in mixtures))).chance[where]
+        logs += np.log10(np.where(choice == 1, chance, 1 - chance))
+    return logs

@@ -1,15 +1,17 @@
 """Corpus operators on small made-up rows: brute-force results, exact round trips and odd rows."""
 
 import hashlib
+import math
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    components, decontamination, exact_copies, language, likelihood, mixing, quality, repeated_lines, simhash, surrogates, urls,
+    components, context_tree, decontamination, exact_copies, language, likelihood, mixing, quality, repeated_lines, simhash, surrogates, urls,
 )
 from ledgerlens.llm.entities import find_entities, surrogate
 from ledgerlens.llm.phrase_index import PhraseIndex
@@ -173,19 +175,72 @@ def test_language_backs_off_to_letters(spark):
 
 
 def test_likelihood_sums_to_one_and_prefers_seen_texts(spark, texts):
-    docs = _frame(spark, texts)
-    model = likelihood.fit_context_model(docs)
-    for row in (0, model.first_row[3], len(model.logs) - 1):
-        assert abs((10.0 ** model.logs[row, :-1].astype(float)).sum() - 1) < 0.02
+    docs = _frame(spark, [*texts, texts[12][::-1]])
+    # Every byte after an unknown context, one of which only the end is known, and a well-known one.
+    contexts = [int.from_bytes(c[::-1]) << 8 for c in (b"\1\2\3\4\5\6", b"\1\2\3 ri", b" river")]
+    grams, n = likelihood._distinct_grams(pa.array(texts), pa.array([True] * len(texts)))
+    grams, n, _ = likelihood._summed(np.append(grams, [c + b for c in contexts for b in range(256)]), np.append(n, [0] * 768))
+    logs = context_tree.log_probabilities(grams, n, context_tree.top_mixtures(context_tree.part_totals(grams, n)))
+    for context in contexts:
+        assert abs((10.0 ** logs[grams >> 8 == context >> 8]).sum() - 1) < 1e-9
     scored = {r.doc_id: r for r in likelihood.score_texts(docs, F.col("doc_id") % 2 == 0, common_words=3).collect()}
-    assert len(scored) == len(texts)
+    assert len(scored) == len(texts) + 1
     training = [(t or "").split() + [None] for i, t in enumerate(texts) if i % 2 == 0]
     seen, total = {w for t in training for w in t}, sum(map(len, training))
     for i, text in enumerate(texts):
         tokens = (text or "").lower().split() + [None]
         row = scored[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in seen for w in tokens), total)
-    assert scored[12].score > likelihood.with_log_probability(_frame(spark, [texts[12][::-1]]), model).first().log10_probability
+    assert scored[12].score > scored[len(texts)].score
+
+
+def test_likelihood_knows_every_context(spark):
+    rng = random.Random(8)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))  # nearly as many contexts of four bytes and more
+    docs = _frame(spark, [text] * 10 + [text[50_000:60_000], text[::-1]])
+    scores = {r.doc_id: r.log10_probability for r in likelihood.with_log_probability(docs, F.col("doc_id") < 10).collect()}
+    assert scores[0] / len(text) > -0.2 and scores[10] / 10_000 > -0.2 and scores[11] / len(text) < -1.4
+
+
+def test_likelihood_matches_plain_context_tree(spark):
+    texts = ["abracadabra", "abra cab", "bard", "cad\u00e9 abra"]
+    scores = {r.doc_id: r.log10_probability for r in likelihood.with_log_probability(_frame(spark, texts), F.col("doc_id") < 2).collect()}
+    places = [[(b[i : i + 6], b[i + 6]) for i in range(len(b) - 6)] for b in (b"\n" * 6 + t.encode() + b"\n" for t in texts)]
+    learnt = [p for own in places[:2] for p in own]
+
+    def bits(context, step, start):
+        return [b >> (7 - step) & 1 for c, b in learnt if c.endswith(context) and b >> (8 - step) == start]
+
+    def alone(own):
+        out = 1.0
+        for i, bit in enumerate(own):
+            out *= (own[:i].count(bit) + 0.5) / (i + 1)
+        return out
+
+    def children(context, step, start):
+        deeper = {c[5 - len(context) :] for c, _ in learnt if c.endswith(context)}
+        return math.prod(weighed(c, step, start) for c in deeper)
+
+    def weighed(context, step, start):
+        own = alone(bits(context, step, start))
+        return own if len(context) == 6 else (own + children(context, step, start)) / 2
+
+    def chance(full, depth, step, start):
+        context = full[6 - depth :]
+        own = bits(context, step, start)
+        estimate = (own.count(1) + 0.5) / (len(own) + 1)
+        if depth == 6 or not bits(full[5 - depth :], step, start):
+            return estimate
+        a, b = alone(own), children(context, step, start)
+        return (a * estimate + b * chance(full, depth + 1, step, start)) / (a + b)
+
+    for i, own in enumerate(places):
+        expected = 0
+        for context, byte in own:
+            for step in range(8):
+                one = chance(context, 0, step, byte >> (8 - step))
+                expected += math.log10(one if byte >> (7 - step) & 1 else 1 - one)
+        assert abs(scores[i] - expected) < 1e-4
 
 
 # People, numbers and keys below are made up for the test.
