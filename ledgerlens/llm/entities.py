@@ -29,16 +29,19 @@ _NAMES = sorted((n for names in GIVEN_NAMES.values() for n in names), key=len, r
 _NAME = r"[^\W\d_][^\W\d_'’-]+"
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
-    r"|(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?<=token = \")\w{16,}|(?<=password=)\w{8,}|(?<=secret=)\w{8,}|(?<=api_key=)\w{8,})"
+    r"|(?:\b(?=AKIA[0-9A-Z]{16}\b)|(?i:password|passwd|secret|api[_-]?key|token(?=\W{1,6}(?:\w*\d|\w{16})))[\"']?\s*[=:]\s*[\"']?)"
+    r"(?P<secret>[^\s\"'`,;&<>(){}\[\]]{7,}[^\s\"'`,;&<>(){}\[\].!?:])"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w))"
+    # With a country code or a leading 0 the number of digits decides, however they are grouped; dates are none.
+    r"|(?P<phone>(?<!\w)(?<!\d[.,])(?:\+\d(?:[ .()/-]{0,2}\d){7,14}|(?!\d\d?[./-]\d\d?[./-]\d{4})\(?0\d(?:[ .()/-]{0,2}\d){7,11}"
+    r"|(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4})(?!\w))"
 )
 PEOPLE = re.compile(
     rf"\b(?:(?P<title>{'|'.join(sorted(TITLES, key=len, reverse=True))})\.?[ ]+(?P<first>{_NAME})(?:[ ]+(?P<last>{_NAME}))?"
     rf"|(?P<given>{'|'.join(_NAMES)})(?:[ ]+(?P<family>{_NAME}))?)\b"
 )
-_HINT = re.compile(r"[0-9@]")
+_HINT = re.compile(r"[0-9@=:]")
 
 
 class Entity(NamedTuple):
@@ -66,8 +69,8 @@ def find_entities(text: str) -> list[Entity]:
     a surname.
     """
     found = []
-    if _HINT.search(text) or "AKIA" in text or "=" in text:
-        found = [Entity(m.start(), m.end(), m.lastgroup, m.group()) for m in PATTERN.finditer(text)]
+    if _HINT.search(text) or "AKIA" in text:
+        found = [Entity(*m.span(m.lastgroup), m.lastgroup, m[m.lastgroup]) for m in PATTERN.finditer(text)]
     taken = {(e.start, e.end) for e in found}
     for m in PEOPLE.finditer(text):
         names = ("first", "last") if m["title"] else ("given", "family")
@@ -150,7 +153,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"{body}{_luhn(re.sub(r'\D', '', body))}"
     if kind == "secret":
         prefix = frozenset(range(4)) if value.startswith("AKIA") else frozenset()
-        return _same_form(key, tweak, value, re.fullmatch(r"[0-9a-f]+", value) is not None, prefix)
+        return _same_form(key, tweak, value, re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None, prefix)
     if kind == "phone":
         code = re.match(r"\+\d{1,3}(?=\D)", value)
         lead = code.group() if code else ""

@@ -260,6 +260,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len(phones) == 1000
 
 
+# Keys and numbers are made up for the test.
+def test_secrets_and_phones_in_any_spelling():
+    value = "9233a8c1d07be45f"
+    for line in ('token = "{}"', 'token="{}"', "password: {}", 'api_key = "{}"', "secret={}", '"Password": "{}"'):
+        text = line.format(value)
+        for own in (text, text.upper()):
+            assert [(e.kind, e.value.lower()) for e in find_entities(own)] == [("secret", value)]
+    for number in ("+33 6 12 34 56 78", "06 12 34 56 78", "+49 30 1234567", "030 1234567", "+1 (212) 555-0199", "212-555-0199"):
+        assert [(e.kind, e.value) for e in find_entities(f"Call {number}, please")] == [("phone", number)]
+        assert [e.kind for e in find_entities(surrogate(b"k", "phone", number))] == ["phone"]
+    assert find_entities("On 01.02.2024 10:30 and 2024-01-15 we sold 10 000 pieces; the token = tokenizer") == []
+
+
 def test_urls(spark):
     pages = [
         "http://a.Example.ORG/es/1", "http://x.org", "https://x.org/a?b", "ftp://m.com/de/x#y", "nonsense", None, "http://com/fr/", "http://b.net/de/1",
