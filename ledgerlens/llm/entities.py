@@ -14,6 +14,17 @@ GIVEN_NAMES = {
     ("cyrillic", "m"): "Иван Пётр Алексей Дмитрий Сергей Николай Михаил Андрей".split(),
     ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
 }
+#: More given names by which people are found.
+OTHER_NAMES = {
+    "m": """William Richard Joseph Charles Christopher Matthew Anthony Mark Donald Steven Paul Andrew Joshua Kenneth Kevin Brian George Edward
+        Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Frank
+        Alexander Patrick Jack Dennis Henry Adam Luca Wolfgang Jürg Stefan Andreas Markus Matthias Tobias Uwe Jens François Philippe Nicolas
+        Louis Olivier Laurent Julien Luis Javier Francisco Antonio Manuel Pedro Diego Pablo Fernando Александр Владимир Павел Никита Илья""".split(),
+    "f": """Patricia Jennifer Elizabeth Barbara Jessica Sarah Nancy Lisa Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda Dorothy
+        Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Helen Samantha Katherine Christine
+        Rachel Carolyn Janet Catherine Maria Heather Diane Ruth Olivia Monika Petra Ursula Claudia Birgit Katharina Nathalie Isabelle Camille
+        Chloé Élodie Sylvie Ana Pilar Teresa Rosa Cristina Marta Paula Екатерина Юлия Людмила Галина""".split(),
+}
 #: Titles that tell a gender, and some that don't.
 TITLES = {
     "Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Señor": "m", "Señora": "f", "Monsieur": "m",
@@ -25,7 +36,8 @@ SYLLABLES = {
     "cyrillic": "бар бел вол гор дан кар кол лаз лук мар мор ник пав пет ром сав сер сол тар фед".split(),
 }
 
-_NAMES = sorted((n for names in GIVEN_NAMES.values() for n in names), key=len, reverse=True)
+_GENDERS = {n: g for g, names in OTHER_NAMES.items() for n in names} | {n: g for (_, g), names in GIVEN_NAMES.items() for n in names}
+_NAMES = sorted(_GENDERS, key=len, reverse=True)
 _NAME = r"[^\W\d_][^\W\d_'’-]+"
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
@@ -39,7 +51,7 @@ PATTERN = re.compile(
 )
 PEOPLE = re.compile(
     rf"\b(?:(?P<title>{'|'.join(sorted(TITLES, key=len, reverse=True))})\.?[ ]+(?P<first>{_NAME})(?:[ ]+(?P<last>{_NAME}))?"
-    rf"|(?P<given>{'|'.join(_NAMES)})(?:[ ]+(?P<family>{_NAME}))?)\b"
+    rf"|(?=[^\W\d_a-zа-я])(?P<given>{'|'.join(_NAMES)})(?:[ ]+(?P<family>{_NAME}))?)\b"
 )
 _HINT = re.compile(r"[0-9@=:]")
 
@@ -55,33 +67,41 @@ def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "latin"
 
 
-def _gender(name: str, title: str | None) -> str:
-    for (_, gender), names in GIVEN_NAMES.items():
-        if name in names:
-            return gender
-    return TITLES.get(title or "", "u")
+def _gender(name: str) -> str:
+    """One gender per name, whatever title it has: as listed, else by its ending."""
+    return _GENDERS.get(name.capitalize()) or ("f" if name.lower().endswith(("a", "а", "я")) else "m")
 
 
 def find_entities(text: str) -> list[Entity]:
     """Emails, keys and passwords, IPv4 addresses, card and phone numbers, and names of people, in order.
 
     A person needs a title or a listed given name, and capitals. After a title a single name is
-    a surname.
+    a surname. Other places in the text where a person's given name or surname stands alone count too.
     """
     found = []
     if _HINT.search(text) or "AKIA" in text:
         found = [Entity(*m.span(m.lastgroup), m.lastgroup, m[m.lastgroup]) for m in PATTERN.finditer(text)]
-    taken = {(e.start, e.end) for e in found}
+    taken, people = bytearray(len(text)), {}
+    for e in found:
+        taken[e.start : e.end] = b"\1" * (e.end - e.start)
+
+    def add(start: int, end: int, kind: str, value: str) -> None:
+        if not any(taken[start:end]):
+            found.append(Entity(start, end, kind, value))
+            taken[start:end] = b"\1" * (end - start)
+
     for m in PEOPLE.finditer(text):
         names = ("first", "last") if m["title"] else ("given", "family")
         parts = [(m.start(k), m.end(k), m[k]) for k in names if m[k] and m[k][0].isupper()]
-        if m["title"] and len(parts) == 1 and _gender(parts[0][2], None) == "u":
-            kinds = ["surname"]
-        else:
-            kinds = [f"given-{_gender(parts[0][2], m['title'])}" if parts else "", "surname"]
+        single = m["title"] and len(parts) == 1 and parts[0][2] not in _GENDERS
+        kinds = ["surname"] if single else [f"given-{_gender(parts[0][2])}" if parts else "", "surname"]
         for (start, end, value), kind in zip(parts, kinds):
-            if not any(a < end and start < b for a, b in taken):
-                found.append(Entity(start, end, kind, value))
+            add(start, end, kind, value)
+            if m["title"] or not value.isupper():  # in capitals, any word can follow a given name
+                people.setdefault(value, kind)
+    if people:
+        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(people, key=len, reverse=True)))})\b", text):
+            add(m.start(), m.end(), people[m.group()], m.group())
     return sorted(found)
 
 

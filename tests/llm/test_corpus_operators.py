@@ -273,6 +273,17 @@ def test_secrets_and_phones_in_any_spelling():
     assert find_entities("On 01.02.2024 10:30 and 2024-01-15 we sold 10 000 pieces; the token = tokenizer") == []
 
 
+# People are made up for the test.
+def test_every_mention_of_a_person_is_found():
+    def found(text):
+        return [(e.kind, e.value) for e in find_entities(text)]
+
+    john = [("given-m", "John"), ("surname", "Smith")]
+    assert found("Mr John Smith called. Smith said that John left.") == [*john, *john[::-1]]
+    assert found("Then Patricia Brown spoke.") == [("given-f", "Patricia"), ("surname", "Brown")]
+    assert found("Dr Torvin Hale")[0] == found("Mr Torvin Hale")[0] == ("given-m", "Torvin")
+
+
 def test_urls(spark):
     pages = [
         "http://a.Example.ORG/es/1", "http://x.org", "https://x.org/a?b", "ftp://m.com/de/x#y", "nonsense", None, "http://com/fr/", "http://b.net/de/1",
