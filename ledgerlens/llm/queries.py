@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, exact_copies, language, likelihood, mixing, quality, repeated_lines, simhash, surrogates, urls
+from ledgerlens.llm import (
+    decontamination, exact_copies, filter_audit, language, likelihood, mixing, quality, repeated_lines, simhash, similar_vectors, surrogates, urls,
+)
 from ledgerlens.llm.folds import held_out
 
 
@@ -95,3 +97,14 @@ def surrogate_documents(spark: SparkSession, data_dir: str, key: bytes = b"ledge
     """
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, key).select("doc_id", "text", "n_replaced")
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label at a cosine of 0.93 or more, and which one of its group stays."""
+    groups = similar_vectors.similar_vector_groups(_read(spark, data_dir, "embeddings"), threshold=0.93)
+    return groups.select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and each filter's fair share."""
+    return filter_audit.audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
