@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.jobs import approximate, cleaning, epidemic, inventory, models, pipelines, planning, streams
+from ledgerlens.jobs import approximate, assessments, cleaning, epidemic, inventory, models, pipelines, planning, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +27,7 @@ def all_jobs() -> dict[str, Job]:
         ("inventory", inventory),
         ("planning", planning),
         ("cleaning", cleaning),
+        ("assessments", assessments),
         ("approximate", approximate),
         ("models", models),
         ("pipelines", pipelines),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import blank_to_null, leading_integer, parse_any_date, percent, strict_integer
+from ledgerlens.functions import blank_to_null, leading_integer, parse_any_date, parse_day_first, percent, strict_integer
 from ledgerlens.operators.epidemic import country_days, latest_reports
 
 
@@ -97,3 +97,34 @@ def fatality_by_vaccination_coverage(
         )
         .withColumn("death_pct", percent("new_deaths", "new_cases"))
     )
+
+
+def vaccinations_known_at_report(cases: DataFrame, vacc: DataFrame) -> DataFrame:
+    """Beside each case report the vaccination total that was known when it arrived.
+
+    Of the dose reports of the same ``iso_code`` that had arrived, the one for the latest day counts,
+    then the latest to arrive, then the greatest total. Case reports sent twice are one.
+
+    Arrivals are cut into days: what earlier days brought is one row per day, and only the reports
+    of a single day are put in order with each other.
+    """
+    total = F.when(F.col("total_vaccinations").rlike(r"^[0-9]{1,18}\z"), F.col("total_vaccinations").cast("bigint"))
+    known = F.struct(parse_day_first("date").alias("day"), "reported_at", total.alias("total"))
+    doses = vacc.select("iso_code", "reported_at", known.alias("known")).filter("known.day IS NOT NULL AND known.total IS NOT NULL")
+    doses = doses.groupBy("iso_code", "reported_at").agg(F.max("known").alias("known"))
+    reports = cases.groupBy("location", "date", "reported_at").agg(F.min(F.struct("iso_code", "new_cases")).alias("row"))
+    arrivals = doses.unionByName(reports.select(F.col("row.iso_code").alias("iso_code"), "reported_at").distinct(), allowMissingColumns=True)
+    arrivals = arrivals.withColumn("arrived", F.floor(F.unix_seconds("reported_at") / 86_400))
+
+    days = Window.partitionBy("iso_code").orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = arrivals.groupBy("iso_code", "arrived").agg(F.max("known").alias("known"))
+    earlier = earlier.select("iso_code", "arrived", F.max("known").over(days).alias("earlier"))
+    within = Window.partitionBy("iso_code", "arrived").orderBy("reported_at")  # equal times count as arrived
+    so_far = arrivals.select("iso_code", "arrived", "reported_at", F.max("known").over(within).alias("same_day")).distinct()
+    latest = so_far.join(earlier, ["iso_code", "arrived"]).select(
+        "iso_code", "reported_at", F.greatest("earlier", "same_day").alias("known")
+    )
+    return reports.select("location", "date", "reported_at", "row.*").join(latest, ["iso_code", "reported_at"], "left").select(
+        "location", "date", "reported_at", "iso_code", "new_cases",
+        F.col("known.day").alias("known_date"), F.col("known.reported_at").alias("known_reported_at"), F.col("known.total").alias("known_vaccinations"),
+    )

@@ -135,6 +135,52 @@ PROPERTY_TRANSFERS = _schema(
     ("half_bath", IntegerType()),
 )
 
+SHIPMENTS = _schema(
+    ("shipment_id", LongType()),
+    ("order_number", LongType()),
+    ("shipped_at", TimestampType()),
+    ("warehouse_code", StringType()),
+    ("cartons", IntegerType()),
+)
+
+ORDER_LINE_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("order_number", LongType()),
+    ("order_line_number", IntegerType()),
+    ("change_type", StringType()),
+    ("product_code", StringType()),
+    ("quantity_ordered", IntegerType()),
+    ("price_each", MONEY),
+    ("order_date", DateType()),
+    ("changed_at", TimestampType()),
+)
+
+PRODUCT_RATINGS = _schema(
+    ("rating_id", LongType()),
+    ("customer_number", LongType()),
+    ("product_code", StringType()),
+    ("stars", IntegerType()),
+    ("rated_at", TimestampType()),
+)
+
+ASSESSED_SALES = _schema(
+    ("sale_id", LongType()),
+    ("land_use", StringType()),
+    ("owner_name", StringType()),
+    ("mailing_address", StringType()),
+    ("sale_date", DateType()),
+    ("sale_price", LongType()),
+    ("acreage", DoubleType()),
+    ("living_area", IntegerType()),
+    ("land_value", LongType()),
+    ("building_value", LongType()),
+    ("total_value", LongType()),
+    ("year_built", IntegerType()),
+    ("bedrooms", IntegerType()),
+    ("full_bath", IntegerType()),
+    ("half_bath", IntegerType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "case_reports": CASE_REPORTS,
     "vaccination_reports": VACCINATION_REPORTS,
@@ -145,6 +191,10 @@ SCHEMAS: dict[str, StructType] = {
     "order_headers": ORDER_HEADERS,
     "order_details": ORDER_DETAILS,
     "property_transfers": PROPERTY_TRANSFERS,
+    "shipments": SHIPMENTS,
+    "order_line_changes": ORDER_LINE_CHANGES,
+    "product_ratings": PRODUCT_RATINGS,
+    "assessed_sales": ASSESSED_SALES,
 }
 
 

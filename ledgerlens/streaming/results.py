@@ -30,9 +30,11 @@ class ResultLog:
     """Per-key results; the row written by the newest micro-batch wins, or the one that ``choose`` keeps."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame] | None = None
+        self, spark: SparkSession, path: str, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame] | None = None,
+        schema: str | None = None,
     ):
         self.choose = choose
+        self.schema = schema  # of the result while no row has been written
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -52,20 +54,28 @@ class ResultLog:
             .parquet(self.path)
         )
 
-    def _base(self) -> int | None:
-        """The newest batch the log was folded into, if any."""
+    def _base(self, before: int | None = None) -> int | None:
+        """The newest slot (below ``before``) that the log was folded into, if any."""
         try:
-            return self.spark.read.parquet(f"{self.path}/{FOLDED_AT}").agg(F.max("batch")).first()[0]
+            folds = self.spark.read.parquet(f"{self.path}/{FOLDED_AT}")
         except AnalysisException:
             return None
+        return (folds if before is None else folds.filter(F.col("batch") < before)).agg(F.max("batch")).first()[0]
 
-    def log(self) -> DataFrame | None:
-        """The partitions that still matter: from the newest fold on (all of them before any)."""
+    def log(self, before_batch: int | None = None) -> DataFrame | None:
+        """The partitions that still matter: from the newest fold on (all of them before any).
+
+        With ``before_batch``, as they were before that micro-batch: a replay sees what the first
+        attempt saw.
+        """
         try:
             df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        base = self._base()
+        before = None if before_batch is None else 2 * int(before_batch)
+        base = self._base(before)
+        if before is not None:
+            df = df.filter(F.col(STREAM_BATCH) < F.lit(before))
         return df if base is None else df.filter(F.col(STREAM_BATCH) >= F.lit(base))
 
     def fold(self, batch_id: int) -> None:
@@ -84,6 +94,8 @@ class ResultLog:
     def current(self) -> DataFrame:
         """The row that counts per key over all committed micro-batches."""
         log = self.log()
+        if log is None and self.schema:
+            return self.spark.createDataFrame([], self.schema)
         if log is None:
             raise FileNotFoundError(f"no results written yet at {self.path}")
         if self.choose is not None:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "case_reports vaccination_reports products warehouses employees customer_accounts "
-    "order_headers order_details property_transfers"
+    "order_headers order_details property_transfers shipments order_line_changes product_ratings assessed_sales"
 ).split()
 
 

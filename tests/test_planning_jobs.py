@@ -22,6 +22,7 @@ CASES = [
     (planning.product_companions, planning.PRODUCT_COMPANIONS_SQL),
     (epidemic.case_series_reconciliation, epidemic.CASE_SERIES_RECONCILIATION_SQL),
     (epidemic.case_report_versions, epidemic.CASE_REPORT_VERSIONS_SQL),
+    (epidemic.vaccinations_known_at_report, epidemic.VACCINATIONS_KNOWN_AT_REPORT_SQL),
     (epidemic.fatality_by_vaccination_coverage, epidemic.FATALITY_BY_VACCINATION_COVERAGE_SQL),
     (cleaning.assessment_ratio_study, cleaning.ASSESSMENT_RATIO_STUDY_SQL),
     (pipelines.published_products, pipelines.PUBLISHED_PRODUCTS_SQL),
