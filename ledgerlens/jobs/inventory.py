@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import inventory as inv
+from ledgerlens.operators import sales_reports
 from ledgerlens.sources import read_table
 
 
@@ -441,3 +442,53 @@ FROM warehouses w LEFT JOIN stock s ON w.warehouse_code = s.warehouse_code
 def null_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per catalogue column that comparing with NULL finds no row, beside the rows that are NULL."""
     return inv.null_comparison(read_table(spark, data_dir, "products"))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month order again in any later span of months."""
+    return sales_reports.customer_retention_cohorts(*_t(spark, data_dir, "order_headers"))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT customer_number, CAST(date_trunc('month', order_date) AS DATE) AS m FROM order_headers WHERE order_date IS NOT NULL
+), months AS (SELECT DISTINCT m FROM active),
+firsts AS (SELECT customer_number, MIN(m) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*) AS n FROM firsts GROUP BY 1),
+counted AS (
+  SELECT cohort, f.m AS a, t.m AS b, COUNT(DISTINCT customer_number) AS n
+  FROM active JOIN firsts USING (customer_number) JOIN months f ON f.m >= cohort AND f.m <= active.m JOIN months t ON t.m >= active.m
+  GROUP BY ALL
+)
+SELECT s.cohort AS cohort_month, f.m AS from_month, t.m AS to_month, s.n AS cohort_size, COALESCE(c.n, 0) AS active_customers,
+       COALESCE(c.n, 0) / s.n * 100 AS active_pct
+FROM sizes s JOIN months f ON f.m >= s.cohort JOIN months t ON t.m >= f.m
+LEFT JOIN counted c ON c.cohort = s.cohort AND c.a = f.m AND c.b = t.m
+"""
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by product line, representative, country and month with every subtotal."""
+    return sales_reports.sales_cube(*_t(spark, data_dir, "products", "order_details", "order_headers", "customer_accounts"))
+
+
+SALES_CUBE_SQL = """
+WITH line_of AS (SELECT product_code, MIN(product_line) AS product_line FROM products WHERE product_code IS NOT NULL GROUP BY 1),
+sales AS (
+  SELECT l.product_line, c.sales_rep_employee_number AS sales_rep, c.country, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+         quantity_ordered, price_each, o.order_number, c.customer_number
+  FROM order_details JOIN line_of l USING (product_code) JOIN order_headers o USING (order_number) JOIN customer_accounts c USING (customer_number)
+)
+SELECT concat_ws(',', CASE WHEN GROUPING(product_line) = 0 THEN 'product_line' END, CASE WHEN GROUPING(sales_rep) = 0 THEN 'sales_rep' END,
+                 CASE WHEN GROUPING(country) = 0 THEN 'country' END, CASE WHEN GROUPING(month) = 0 THEN 'month' END) AS level,
+       product_line, sales_rep, country, month,
+       CAST(SUM(CAST(quantity_ordered AS DECIMAL(18, 0)) * price_each) AS DECIMAL(38, 2)) AS revenue,
+       CAST(SUM(quantity_ordered) AS BIGINT) AS total_quantity,
+       COUNT(DISTINCT order_number) AS order_count, COUNT(DISTINCT customer_number) AS customer_count
+FROM sales GROUP BY CUBE (product_line, sales_rep, country, month) HAVING COUNT(*) > 0
+"""
+
+
+def just_in_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that products would have taken if stock were only replenished when it runs short."""
+    return sales_reports.just_in_time_replay(*_t(spark, data_dir, "products", "order_details", "order_headers"))
