@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,26 +33,21 @@ def _keys(text: str | None, min_chars: int) -> list[bytes | None]:
 
 
 class LineRuns:
-    """Sorted runs of line keys in levels, each a table bucketed by key that joins without a shuffle."""
+    """Sorted runs of line keys in levels: files in the shared folder, as many as their size asks for."""
 
-    def __init__(self, spark: SparkSession, fanout: int = 3, buckets: int = 32):
-        self.spark, self.fanout, self.buckets = spark, fanout, buckets
-        self.name = f"line_runs_{uuid.uuid4().hex}"
-        self.levels: list[list[str]] = []
-        self.made = 0
+    def __init__(self, spark: SparkSession, fanout: int = 3):
+        self.spark, self.fanout = spark, fanout
+        self.levels: list[list[DataFrame]] = []
 
     def _write(self, keys: DataFrame, level: int) -> None:
-        name, self.made = f"{self.name}_{self.made}", self.made + 1
-        keys.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key").saveAsTable(name)
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(name)
+        self.levels[level].append(stored(keys.repartition("key").sortWithinPartitions("key"), "line-runs"))
 
     def unseen(self, keys: DataFrame) -> DataFrame:
         """Rows of ``keys`` whose ``key`` is in no run."""
-        for name in (name for level in self.levels for name in level):
-            keys = keys.join(self.spark.table(name).hint("merge"), "key", "left_anti")
-        return keys
+        runs = [run for level in self.levels for run in level]
+        return keys.join(functools.reduce(DataFrame.union, runs).hint("merge"), "key", "left_anti") if runs else keys
 
     def add(self, keys: DataFrame) -> None:
         """Add distinct unseen keys as a run, and merge every level that is now full into the next."""
@@ -61,20 +55,9 @@ class LineRuns:
         level = 0
         while level < len(self.levels) and len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
-            self._write(functools.reduce(DataFrame.union, map(self.spark.table, full)), level + 1)
-            self._drop(full)
+            self._write(functools.reduce(DataFrame.union, full), level + 1)
             level += 1
 
-    def _drop(self, names: list[str]) -> None:
-        for name in names:
-            self.spark.sql(f"DROP TABLE {name}")
-
-    def close(self) -> None:
-        """Drop the runs that are left."""
-        for level in self.levels:
-            self._drop(level)
-        self.levels = []
-
 
 def repeated_keys(lines: DataFrame, runs: LineRuns) -> DataFrame:
     """Rows of one batch (``doc_id``, ``key``) whose line an earlier document has; adds the batch to ``runs``."""
@@ -111,7 +94,6 @@ def drop_repeated_lines(
         stored(repeated_keys(lines.filter(F.col("batch") == i).select("doc_id", "key"), runs), "repeated-lines")
         for i in range(len(bounds) + 1)
     ]
-    runs.close()
     gone = functools.reduce(DataFrame.union, repeated).groupBy("doc_id").agg(F.collect_set("key").alias("gone"))
 
     def rewrite(batches):
