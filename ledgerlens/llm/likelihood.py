@@ -25,6 +25,8 @@ from ledgerlens.llm.words import SOLID_BYTES, find_words, text_bytes, word_hashe
 GROUP_BYTES = 8 << 20
 #: Text whose grams are in memory one by one.
 STREAM_BYTES = 2 << 20
+#: Grams that wait to be added up, at least.
+MERGED_GRAMS = 1 << 20
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,10 +75,12 @@ def _word_keys(texts: pa.Array) -> np.ndarray:
     return word_hashes(find_words(*text_bytes(texts), SOLID_BYTES)).view(np.int64)
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the sum of ``n`` for each, and the place of every key in them."""
-    distinct, where = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(where, n, minlength=len(distinct)).astype(np.int64), where
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of ``n`` for each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(keys) else n
 
 
 def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,19 +123,34 @@ def _frozen(batch: pa.RecordBatch) -> bytes:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers, then the next ones: small numbers leave runs of zeros, which compress well."""
-    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed: the lowest bytes of all numbers, then the next ones, so that small numbers leave runs of zeros."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="lz4", asbytes=True)
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    size = 8 * int.from_bytes(packed[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=size, codec="lz4"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _part_grams(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Of one part: its distinct grams, their counts, the place of each that was asked for, and how many each row asks for."""
-    keys = [np.cumsum(_unpacked(x)) for x in asked.column("__data").to_pylist()]
-    counts = [_unpacked(x) for x in asked.column("__n").to_pylist()]
-    return *_summed(np.concatenate(keys), np.concatenate(counts)), [len(k) for k in keys]
+def _asked(part: pa.Table) -> Iterator[tuple[np.ndarray, pa.Buffer]]:
+    """The grams that each row of a part asks for, one row at a time, and their packed counts."""
+    for data, n in zip(part.column("__data"), part.column("__n")):
+        yield np.cumsum(_unpacked(data.as_buffer())), n.as_buffer()
+
+
+def _part_grams(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of one part and their counts. What came so far is added up before it outgrows them."""
+    keys, counts, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for grams, n in _asked(part):
+        keys.append(grams)
+        counts.append(_unpacked(n))
+        waiting += len(grams)
+        if waiting > max(MERGED_GRAMS, len(keys[0])):
+            grams, n = _summed(np.concatenate(keys), np.concatenate(counts))
+            keys, counts, waiting = [grams], [n], 0
+    return _summed(np.concatenate(keys), np.concatenate(counts))
 
 
 def with_log_probability(
@@ -178,8 +197,7 @@ def with_log_probability(
     asked = both.filter("__part IS NOT NULL").groupBy("__part")
 
     def add_up(part: pa.Table) -> pa.Table:
-        grams, n, _, _ = _part_grams(part)
-        totals = part_totals(grams, n)
+        totals = part_totals(*_part_grams(part))
         steps = np.repeat(np.arange(8), [len(t.node) for t in totals])
         return pa.table([steps, *map(np.concatenate, zip(*totals))], names=["step", *Nodes._fields])
 
@@ -190,9 +208,10 @@ def with_log_probability(
     top = top_mixtures([Nodes(*x) for x in zip(*(np.split(sums.column(c).to_numpy(), cuts) for c in Nodes._fields))])
 
     def answer(part: pa.Table) -> pa.Table:
-        grams, n, where, sizes = _part_grams(part)
-        logs = np.split(log_probabilities(grams, n, top).astype(np.float32)[where], np.cumsum(sizes)[:-1])
-        return pa.table([part.column("__group"), part.column("__part"), pa.array([x.tobytes() for x in logs], pa.binary())], names=["__group", "__part", "__logs"])
+        grams, n = _part_grams(part)
+        known = log_probabilities(grams, n, top).astype(np.float32)
+        logs = pa.array([known[np.searchsorted(grams, own)].tobytes() for own, _ in _asked(part)], pa.binary())
+        return pa.table([part.column("__group"), part.column("__part"), logs], names=["__group", "__part", "__logs"])
 
     answers = asked.applyInArrow(answer, "__group bigint, __part bigint, __logs binary").groupBy("__group")
     result = then[1] if then else StructType([*(docs.schema[c] for c in kept), StructField(into, DoubleType())])

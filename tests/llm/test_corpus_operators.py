@@ -179,7 +179,7 @@ def test_likelihood_sums_to_one_and_prefers_seen_texts(spark, texts):
     # Every byte after an unknown context, one of which only the end is known, and a well-known one.
     contexts = [int.from_bytes(c[::-1]) << 8 for c in (b"\1\2\3\4\5\6", b"\1\2\3 ri", b" river")]
     grams, n = likelihood._distinct_grams(pa.array(texts), pa.array([True] * len(texts)))
-    grams, n, _ = likelihood._summed(np.append(grams, [c + b for c in contexts for b in range(256)]), np.append(n, [0] * 768))
+    grams, n = likelihood._summed(np.append(grams, [c + b for c in contexts for b in range(256)]), np.append(n, [0] * 768))
     logs = context_tree.log_probabilities(grams, n, context_tree.top_mixtures(context_tree.part_totals(grams, n)))
     for context in contexts:
         assert abs((10.0 ** logs[grams >> 8 == context >> 8]).sum() - 1) < 1e-9
