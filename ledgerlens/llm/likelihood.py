@@ -123,15 +123,16 @@ def _frozen(batch: pa.RecordBatch) -> bytes:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed: the lowest bytes of all numbers, then the next ones, so that small numbers leave runs of zeros."""
-    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="lz4", asbytes=True)
+    """Compressed: one byte of every number after the other, so that small numbers leave runs of zeros."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpacked(packed: pa.Buffer) -> np.ndarray:
-    size = 8 * int.from_bytes(packed[:8].to_pybytes(), "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=size, codec="lz4"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+def _unpacked(packed: pa.Buffer, kind: type = np.int64) -> np.ndarray:
+    bytes_each = np.dtype(kind).itemsize
+    size = bytes_each * int.from_bytes(packed[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(bytes_each, -1).T).view(kind).ravel()
 
 
 def _asked(part: pa.Table) -> Iterator[tuple[np.ndarray, pa.Buffer]]:
@@ -210,7 +211,7 @@ def with_log_probability(
     def answer(part: pa.Table) -> pa.Table:
         grams, n = _part_grams(part)
         known = log_probabilities(grams, n, top).astype(np.float32)
-        logs = pa.array([known[np.searchsorted(grams, own)].tobytes() for own, _ in _asked(part)], pa.binary())
+        logs = pa.array([_packed(known[np.searchsorted(grams, own)]) for own, _ in _asked(part)], pa.binary())
         return pa.table([part.column("__group"), part.column("__part"), logs], names=["__group", "__part", "__logs"])
 
     answers = asked.applyInArrow(answer, "__group bigint, __part bigint, __logs binary").groupBy("__group")
@@ -225,7 +226,7 @@ def with_log_probability(
         grams, first = _sorted(np.concatenate(found))
         grams = grams[first]
         logs = np.empty(len(grams), np.float32)
-        logs[_by_part(grams, parts)[0]] = np.frombuffer(b"".join(answers.sort_by("__part").column("__logs").to_pylist()), np.float32)
+        logs[_by_part(grams, parts)[0]] = np.concatenate([_unpacked(x.as_buffer(), np.float32) for x in answers.sort_by("__part").column("__logs")])
         known, scores = pa.array(grams), []
         for block in text_blocks(batch, text, STREAM_BYTES):
             own, first = _stream(block.column(text))
