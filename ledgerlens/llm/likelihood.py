@@ -22,7 +22,7 @@ from ledgerlens.llm.tables import stored
 from ledgerlens.llm.words import SOLID_BYTES, find_words, text_bytes, word_hashes
 
 #: Text whose distinct grams are looked up together.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 12 << 20
 #: Text whose grams are in memory one by one.
 STREAM_BYTES = 2 << 20
 #: Grams that wait to be added up, at least.
