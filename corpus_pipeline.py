@@ -42,9 +42,9 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document once per epoch it is taken for, numbered in ``epoch``."""
+    """The training mix: each document once per epoch it is taken for, numbered in ``epoch`` (a column of that name is replaced)."""
     mixed = mixing.mix_sources(docs, weights=[5.0, 2.0, 1.0], share=1.5, max_epochs=2, into="__mix")
-    return mixing.repeated(mixed, F.col("__mix.copies")).select(*docs.columns, "epoch")
+    return mixing.repeated(mixed, F.col("__mix.copies")).select(*(c for c in docs.columns if c != "epoch"), "epoch")
 
 
 STAGES = [

@@ -90,12 +90,12 @@ def mix_sources(
         ),
     )
     plan = targets.join(sums.withColumnRenamed("source", "__of"), F.col("source").eqNullSafe(F.col("__of"))).select(
-        F.col("source").alias("__source"), F.col("size").alias("__size"), "target", "epochs", best["stop"].alias("stop")
+        F.col("source").alias("__source"), F.struct("size", "target", "epochs", best["stop"].alias("stop")).alias("__plan")
     )
     rows = docs.join(stored(plan, "source-targets"), F.col(source).eqNullSafe(F.col("__source")))
     mix = F.struct(
-        word_count(text).alias("size"), F.col("__size").alias("source_size"), "target",
-        (F.col("epochs") + (slot <= F.col("stop")).cast("bigint")).alias("copies"),
+        word_count(text).alias("size"), F.col("__plan.size").alias("source_size"), F.col("__plan.target").alias("target"),
+        (F.col("__plan.epochs") + (slot <= F.col("__plan.stop")).cast("bigint")).alias("copies"),
     )
     return rows.select(*[c for c in docs.columns if c != into], mix.alias(into))
 
