@@ -10,6 +10,7 @@ files (ingest, upserts, streams, snapshots) need ``spark.checkpoint.dir`` on sha
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from ledgerlens.jobs.catalog import all_jobs
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    logging.basicConfig()
+    logging.getLogger("ledgerlens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"ledgerlens {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data, **({"state_dir": args.state} if args.state else {}))
     writer = result.write.mode("overwrite")
