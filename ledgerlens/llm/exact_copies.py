@@ -11,7 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHES = 2
-SPREAD = 32  # tasks over which the copies of one text are spread
+SPREAD = 32  # tasks over which the copies of a text with very many are spread
+MANY = 1000  # a text has very many copies if they are over 1 / MANY of all rows, so at most MANY texts do
+BITS_PER_ROW, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 27
+
+
+def filter_size(rows: int) -> int:
+    """Bits of the filter for so many rows: at 16 a row, at most 1.4% of unique texts pass for copies.
+
+    The filter is sent to every executor, so it stops at 2^27 bits (2 million words of 64 bits). Beyond
+    8 million rows more and more unique texts are grouped by their digest too; the result is the same.
+    """
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (rows * BITS_PER_ROW - 1).bit_length()))
 
 
 def _bits(text: str, filter_bits: int) -> list[Column]:
@@ -19,7 +30,7 @@ def _bits(text: str, filter_bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(body, F.lit(k)), F.lit(filter_bits)) for k in range(HASHES)]
 
 
-def repeated_bits(docs: DataFrame, text: str = "text", filter_bits: int = 1 << 24) -> DataFrame:
+def repeated_bits(docs: DataFrame, text: str, filter_bits: int) -> DataFrame:
     """The bits that more than one text hits, packed into words of 64: ``word`` and ``mask``."""
     bits = docs.select(F.explode(F.array(*_bits(text, filter_bits))).alias("bit"))
     twice = bits.groupBy("bit").count().filter("count > 1")
@@ -29,13 +40,13 @@ def repeated_bits(docs: DataFrame, text: str = "text", filter_bits: int = 1 << 2
 
 
 def mark_possible_copies(
-    docs: DataFrame, text: str = "text", into: str = "possible_copy", filter_bits: int = 1 << 24
+    docs: DataFrame, text: str = "text", into: str = "possible_copy", filter_bits: int | None = None
 ) -> DataFrame:
     """``docs`` with ``into``: false only where no other row has the same text.
 
-    The filter is sent to every executor. It has at most ``filter_bits`` / 64 rows (3 MB at
-    the default), whatever the input; a larger one spares more rows of a very large table.
+    ``filter_bits`` follows from the number of rows unless given (see ``filter_size``).
     """
+    filter_bits = filter_bits or filter_size(docs.count())
     words = repeated_bits(docs, text, filter_bits)
     marked, hit = docs, F.lit(True)
     for k, bit in enumerate(_bits(text, filter_bits)):
@@ -50,7 +61,7 @@ def mark_possible_copies(
 
 
 def copy_report(
-    docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", filter_bits: int = 1 << 24
+    docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", filter_bits: int | None = None
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -58,16 +69,22 @@ def copy_report(
     also share their id only one is ``kept``. A null id is smaller than any other.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = mark_possible_copies(rows, "text", "maybe", filter_bits).select(
+    n_rows = docs.count()
+    rows = mark_possible_copies(rows, "text", "maybe", filter_bits or filter_size(n_rows)).select(
         "doc_id", "maybe", F.sha2("text", 256).alias("text_sha256")
     )
     single = rows.filter(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     ids = rows.filter("maybe").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("rows"))
-    groups = ids.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    parts = ids.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    groups = ids.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"), (F.count("*") > n_rows // MANY).alias("many")
+    )
+    many = F.broadcast(groups.filter("many").select("text_sha256", "many"))
+    last_part = F.when(F.col("many"), SPREAD - 1).otherwise(0)
+    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+    part = F.when(F.col("many"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(0).cast("int")
+    parts = ids.join(many, "text_sha256", "left").withColumn("part", part).drop("many")
     grouped = parts.join(groups, ["text_sha256", "part"]).select(
         "doc_id", "keep_id", "group_size", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("rows"))).alias("row"), "text_sha256"
     )
@@ -80,7 +97,7 @@ def copy_report(
 
 
 def without_copies(
-    docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", filter_bits: int = 1 << 24
+    docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", filter_bits: int | None = None
 ) -> DataFrame:
     """``docs`` with one row of each text: the one with the largest id (see ``copy_report``)."""
     marked = mark_possible_copies(docs, text, "__maybe", filter_bits).withColumn(

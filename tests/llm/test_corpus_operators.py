@@ -87,6 +87,26 @@ def test_exact_copies(spark, texts):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(map(max, groups.values())) == sorted(r.doc_id for r in report if r.kept)
     assert exact_copies.copy_report(docs.limit(0)).count() == 0
+    by_default = exact_copies.copy_report(docs).collect()
+    assert sorted(by_default, key=repr) == sorted(report, key=repr)
+
+
+def test_copies_of_few_and_of_many_rows(spark):
+    # 5000 rows: one text with 1500 copies, 1000 texts with two, and 1500 of their own
+    docs = spark.range(5000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") < 1500, "same").when(F.col("id") < 3500, F.concat(F.lit("pair "), F.col("id") % 1000)).otherwise(F.col("id").cast("string")).alias("text"),
+    )
+    report = exact_copies.copy_report(docs)
+    sizes = {r.group_size: (r["count"], r.kept) for r in report.groupBy("group_size").agg(F.count("*").alias("count"), F.sum(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert sizes == {1500: (1500, 1), 2: (2000, 1000), 1: (1500, 1500)}
+
+
+def test_filter_grows_with_the_table(spark):
+    docs = spark.range(2_000_000).select(F.col("id").cast("string").alias("text"))
+    passing = exact_copies.mark_possible_copies(docs).filter("possible_copy").count() / 2_000_000
+    assert passing < 1.1 * (1 - math.exp(-2 / 16)) ** 2  # both bits of a text are hit by others
+    assert exact_copies.filter_size(0) == 1 << 16 and exact_copies.filter_size(10**12) == 1 << 27
 
 
 def test_similar_fingerprints_link_all_pairs(spark):
