@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -304,6 +305,37 @@ def test_every_mention_of_a_person_is_found():
     assert found("Dr Torvin Hale")[0] == found("Mr Torvin Hale")[0] == ("given-m", "Torvin")
 
 
+def test_names_keep_their_script():
+    cases = {
+        "κ. Γιώργος Παπαδόπουλος": "GREEK", "η Ελένη Νικολάου": "GREEK", "السيد أحمد منصور": "ARABIC", "昨天王伟先生来了,王伟说": "CJK",
+        "Dr Վարդան Սարգսյան": "ARMENIAN", "г-жа Анна Петрова": "CYRILLIC", "Wei Zhang and Priya Raman met": "LATIN",
+    }
+    for text, script in cases.items():
+        people = find_entities(text)
+        assert len(people) >= 2 and all(unicodedata.name(e.value[0]).startswith(script) for e in people)
+        for e in people:
+            for attempt in (0, 5):
+                made = surrogate(b"k", e.kind, e.value, attempt)
+                assert all(unicodedata.name(c).startswith(script) for c in made if c != "-")
+    assert [e.value for e in find_entities("昨天王伟先生来了,王伟说")] == ["王伟", "王伟"]
+
+
+def test_verbs_are_no_names():
+    assert find_entities("Mark the date. Then mark it.") == []
+    assert [e.value for e in find_entities("Mark the date, Mark Brown said. Mark left.")] == ["Mark", "Brown", "Mark"]
+
+
+# Account and social security numbers are made up for the test.
+def test_account_and_social_security_numbers():
+    for value in ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606"):
+        assert [(e.kind, e.value) for e in find_entities(f"Pay to {value}, please")] == [("iban", value)]
+        made = surrogate(b"k", "iban", value)
+        assert made != value and [(e.kind, e.value) for e in find_entities(made)] == [("iban", made)]
+    assert [e.kind for e in find_entities("GB83 WEST 1234 5698 7654 32")] != ["iban"]
+    assert [(e.kind, e.value) for e in find_entities("SSN 123-45-6789.")] == [("ssn", "123-45-6789")]
+    assert re.fullmatch(r"1\d\d-\d\d-\d{4}", surrogate(b"k", "ssn", "123-45-6789"))
+
+
 def test_urls(spark):
     pages = [
         "http://a.Example.ORG/es/1", "http://x.org", "https://x.org/a?b", "ftp://m.com/de/x#y", "nonsense", None, "http://com/fr/", "http://b.net/de/1",
