@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import stored
+
 HASHES = 2
 SPREAD = 32  # tasks over which the copies of a text with very many are spread
 MANY = 1000  # a text has very many copies if they are over 1 / MANY of all rows, so at most MANY texts do
@@ -76,7 +78,8 @@ def copy_report(
     single = rows.filter(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
-    ids = rows.filter("maybe").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("rows"))
+    # Stored, so that the joins below don't read and digest the texts again.
+    ids = stored(rows.filter("maybe").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("rows")), "copies")
     groups = ids.groupBy("text_sha256").agg(
         F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"), (F.count("*") > n_rows // MANY).alias("many")
     )
