@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import equals_ignore_case, safe_ratio
+from ledgerlens.operators.tasks import tasks_for
 
 CODE, NAME, STOCK, QTY = "product_code", "product_name", "quantity_in_stock", "quantity_ordered"
 MONEY_TOTAL = "decimal(38,2)"
@@ -321,9 +322,11 @@ def monthly_product_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     Two-level aggregation: lines are first summed per (product, month, order), then counted per
     (product, month), so the distinct order count needs no row expansion, and a best-selling
-    product spreads over its many orders in the first shuffle.
+    product spreads over its many orders in the first shuffle. Rows are dealt by order, then by
+    product and month, to as many tasks as there are lines for.
     """
-    dated = lines.join(
+    tasks = tasks_for(lines)
+    dated = lines.select("order_number", CODE, QTY, "price_each").repartition(tasks, "order_number").join(
         orders.select(
             "order_number",
             F.year("order_date").alias("year"),
@@ -334,7 +337,7 @@ def monthly_product_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per_order = dated.groupBy(CODE, "year", "month", "order_number").agg(
         F.sum(QTY).alias("__units"), F.sum(_line_revenue(dated)).alias("__revenue")
     )
-    return per_order.groupBy(CODE, "year", "month").agg(
+    return per_order.repartition(tasks, CODE, "year", "month").groupBy(CODE, "year", "month").agg(
         F.sum("__units").alias("total_quantity"),
         F.sum("__revenue").cast(MONEY_TOTAL).alias("revenue"),
         F.count(F.lit(1)).alias("order_count"),
