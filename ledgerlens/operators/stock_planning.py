@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.inventory import CODE, MONEY_TOTAL, NAME, QTY, STOCK
 from ledgerlens.operators.running import sums_before
+from ledgerlens.operators.tasks import SLICES, tasks_for
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 LOG = logging.getLogger(__name__)
 
@@ -85,15 +87,24 @@ def product_companions(lines: DataFrame, orders: DataFrame, top: int = 10) -> Da
 
     Each pair is counted once, in code order, and turned round after counting. ``confidence`` is the
     share of the product's orders that hold the companion; ``lift`` compares it with the
-    companion's share of all orders.
+    companion's share of all orders. The pairs are dealt to as many tasks as their number asks for,
+    those of one product to a few of them, where all but its ``top`` pairs are dropped.
     """
-    baskets = lines.select("order_number", CODE).distinct().join(orders.select("order_number"), "order_number", "left_semi")
+    ensure_checkpoint_dir(lines.sparkSession)
+    bought = lines.select("order_number", CODE).repartition(tasks_for(lines), "order_number").distinct()
+    baskets = bought.join(orders.select("order_number"), "order_number", "left_semi").checkpoint()
+    sizes = baskets.groupBy("order_number").count()
+    pair_count = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    tasks = tasks_for(baskets, int(pair_count))
+    part = F.pmod(F.xxhash64("companion_code"), F.lit(SLICES)).alias("__part")
     held = baskets.groupBy(CODE).agg(F.count(F.lit(1)).alias("__orders"))
     total = baskets.select("order_number").distinct().agg(F.count(F.lit(1))).scalar()
     pairs = (
         baskets.join(baskets.withColumnRenamed(CODE, "companion_code"), "order_number")
         .filter(F.col(CODE) < F.col("companion_code"))
-        .groupBy(CODE, "companion_code")
+        .select(CODE, "companion_code", part)
+        .repartition(tasks, CODE, "__part")
+        .groupBy(CODE, "companion_code", "__part")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
     )
     both_ways = pairs.select(

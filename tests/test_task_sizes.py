@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from ledgerlens.operators import inventory, tasks
+from ledgerlens.operators import inventory, stock_planning, tasks
 
 
 @pytest.fixture
@@ -40,3 +40,14 @@ def test_monthly_demand_is_dealt_by_lines(spark, order_book, monkeypatch):
     found = {(r.product_code, r.month): (r.total_quantity, int(r.revenue), r.order_count) for r in rows}
     assert found[("P3", 1)] == (100, 400, 50)
     assert found[("P0", 2)] == (102, 102, 50)
+
+
+def test_companions_are_dealt_by_pairs(spark, order_book, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    _, lines, orders = order_book
+    rows, most = most_tasks(spark, lambda: stock_planning.product_companions(lines, orders, top=2).collect())
+    assert most >= 60  # 100 orders with six pairs each
+    found = {(r.product_code, r.companion_rank): (r.companion_code, r.pair_orders, r.lift) for r in rows}
+    assert len(found) == 8
+    assert found[("P0", 1)] == ("P1", 100, 1.0)
+    assert found[("P3", 2)] == ("P1", 100, 1.0)
