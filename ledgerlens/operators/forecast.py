@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import whole_dollars
 from ledgerlens.operators.epidemic import country_days
+from ledgerlens.operators.tasks import tasks_for
 from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 CODE = "product_code"
@@ -45,14 +46,18 @@ def _month_index(d: Column) -> Column:
 def monthly_line_units(products: DataFrame, lines: DataFrame, orders: DataFrame, history_end=None) -> DataFrame:
     """Units per product line and month index, zero-filled between the book's first and last
     month (or ``history_end``, a date, when given). Undated orders are left out."""
+    ensure_checkpoint_dir(lines.sparkSession)
     catalogue = products.filter(F.col(CODE).isNotNull()).groupBy(CODE).agg(F.min("product_line").alias("product_line"))
     dated = orders.filter(F.col("order_date").isNotNull()).select(
         "order_number", _month_index(F.col("order_date")).alias("m")
     )
     if history_end is not None:
         dated = dated.filter(F.col("m") <= _month_index(F.lit(history_end).cast("date")))
-    per_code = lines.join(dated, "order_number").groupBy(CODE, "m").agg(F.sum("quantity_ordered").alias("units"))
-    per_line = per_code.join(catalogue, CODE).groupBy("product_line", "m").agg(F.sum("units").alias("units"))
+    # Dealt by order, then by product and month, so that a task holds a bounded number of lines.
+    tasks = tasks_for(lines)
+    sold = lines.select("order_number", CODE, "quantity_ordered").repartition(tasks, "order_number").join(dated, "order_number")
+    per_code = sold.repartition(tasks, CODE, "m").groupBy(CODE, "m").agg(F.sum("quantity_ordered").alias("units"))
+    per_line = per_code.join(catalogue, CODE).groupBy("product_line", "m").agg(F.sum("units").alias("units")).checkpoint()
     span = dated.agg(F.min("m").alias("m0"), F.max("m").alias("m1"))
     grid = (
         per_line.select("product_line").distinct()

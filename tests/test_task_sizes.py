@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from ledgerlens.operators import inventory, stock_planning, tasks
+from ledgerlens.operators import forecast, inventory, stock_planning, tasks
 
 
 @pytest.fixture
@@ -51,3 +51,12 @@ def test_companions_are_dealt_by_pairs(spark, order_book, monkeypatch):
     assert len(found) == 8
     assert found[("P0", 1)] == ("P1", 100, 1.0)
     assert found[("P3", 2)] == ("P1", 100, 1.0)
+
+
+def test_monthly_line_units_are_dealt_by_lines(spark, order_book, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    rows, most = most_tasks(spark, lambda: forecast.monthly_line_units(*order_book).collect())
+    assert most >= 41
+    assert sorted((r.product_line, r.m % 12, r.units) for r in rows) == [
+        ("line 0", 0, 200.0), ("line 0", 1, 202.0), ("line 1", 0, 200.0), ("line 1", 1, 200.0),
+    ]
