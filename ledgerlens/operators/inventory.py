@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import equals_ignore_case, safe_ratio
-from ledgerlens.operators.tasks import tasks_for
+from ledgerlens.operators.tasks import join_sliced, tasks_for
 
 CODE, NAME, STOCK, QTY = "product_code", "product_name", "quantity_in_stock", "quantity_ordered"
 MONEY_TOTAL = "decimal(38,2)"
@@ -165,13 +165,13 @@ def never_sold(products: DataFrame, lines: DataFrame) -> DataFrame:
 def product_line_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct orders and units per product line, most orders first.
 
-    Lines are first reduced to one row per (code, order); after the catalogue join they are
-    reduced again per (line, order), so the distinct count is a plain count with no row
-    expansion.
+    Lines are reduced to one row per (line, order), so the distinct count is a plain count with no
+    row expansion. All lines of an order are in one task then, and a task gets a bounded number.
     """
-    per_code_order = lines.groupBy(CODE, "order_number").agg(F.sum(QTY).alias("__units"))
-    joined = products.select(CODE, "product_line").join(per_code_order, CODE)
-    per_line_order = joined.groupBy("product_line", "order_number").agg(F.sum("__units").alias("__units"))
+    tasks = tasks_for(lines)
+    joined = join_sliced(lines.select(CODE, "order_number", QTY), products.select(CODE, "product_line"), CODE, "order_number", tasks)
+    joined = joined.repartition(tasks, "order_number")
+    per_line_order = joined.groupBy("product_line", "order_number").agg(F.sum(QTY).alias("__units"))
     return (
         per_line_order.groupBy("product_line")
         .agg(

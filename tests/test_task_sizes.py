@@ -60,3 +60,11 @@ def test_monthly_line_units_are_dealt_by_lines(spark, order_book, monkeypatch):
     assert sorted((r.product_line, r.m % 12, r.units) for r in rows) == [
         ("line 0", 0, 200.0), ("line 0", 1, 202.0), ("line 1", 0, 200.0), ("line 1", 1, 200.0),
     ]
+
+
+def test_product_line_sales_are_dealt_by_lines(spark, order_book, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    products, lines, _ = order_book
+    rows, most = most_tasks(spark, lambda: inventory.product_line_sales(products, lines).collect())
+    assert most >= 41
+    assert sorted(map(tuple, rows)) == [("line 0", 100, 402), ("line 1", 100, 400)]
