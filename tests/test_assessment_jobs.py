@@ -1,12 +1,13 @@
 """Comparable sales and owner spellings against SQL and brute force."""
 
+import datetime
 import os
 import random
 
 import pytest
 
 from ledgerlens.jobs import assessments as jobs
-from ledgerlens.operators import spelling
+from ledgerlens.operators import comparable_sales, spelling
 from ledgerlens.sources import SCHEMAS
 from tests.sql_check import assert_same
 
@@ -17,6 +18,33 @@ def test_comparable_sales_match_sql(spark, data_root, folder):
     assert_same(jobs.comparable_sales(spark, data_dir), data_dir, jobs.COMPARABLE_SALES_SQL)
 
 
+def test_comparables_where_value_follows_size(spark, monkeypatch):
+    """Most of the extent is empty then: cells must still get small, and large ones are cut into parts."""
+    monkeypatch.setattr(comparable_sales, "PART_SALES", 20)
+    rng = random.Random(5)
+    sales = []
+    for i in range(600):
+        size = rng.randrange(1000)
+        day = datetime.date(2014, 1, 1) + datetime.timedelta(days=rng.randrange(900))
+        sales.append((i, "HOUSE", day, 1000 * i, 400 * size, 500 + 4 * size, 1950 + size // 20))
+    names = "sale_id bigint, land_use string, sale_date date, sale_price bigint, total_value bigint, living_area int, year_built int"
+    table = spark.createDataFrame(sales, names)
+    points = comparable_sales._points(table)
+    edges, filled = comparable_sales._grids(points, len(sales), 400_000)
+    assert edges[0] > 400_000 and len(sales) / filled[-1] <= comparable_sales.CELL_SALES
+
+    def difference(a, b):
+        return abs(a[4] - b[4]) + 100 * abs(a[5] - b[5]) + 1000 * abs(a[6] - b[6]) + 50 * (a[2] - b[2]).days
+
+    expected = {
+        (a[0], rank, b, d, 1000 * b)
+        for a in sales
+        for rank, (d, b) in enumerate(sorted((difference(a, b), b[0]) for b in sales if b[2] < a[2])[:5], 1)
+    }
+    found = comparable_sales.comparable_sales(table).collect()
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
 def _changes(a, b):
     """Edit distance of two texts."""
     row = list(range(len(b) + 1))
