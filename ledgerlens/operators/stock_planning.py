@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.inventory import CODE, MONEY_TOTAL, NAME, QTY, STOCK
@@ -85,7 +85,7 @@ def product_abc_classes(products: DataFrame, lines: DataFrame, a_pct: int = 80,
 def product_companions(lines: DataFrame, orders: DataFrame, top: int = 10) -> DataFrame:
     """For each product, the ``top`` others found in the most orders with it.
 
-    Each pair is counted once, in code order, and turned round after counting. ``confidence`` is the
+    Each pair is counted from both sides, so that a product's pairs are together. ``confidence`` is the
     share of the product's orders that hold the companion; ``lift`` compares it with the
     companion's share of all orders. The pairs are dealt to as many tasks as their number asks for,
     those of one product to a few of them, where all but its ``top`` pairs are dropped.
@@ -94,30 +94,25 @@ def product_companions(lines: DataFrame, orders: DataFrame, top: int = 10) -> Da
     bought = lines.select("order_number", CODE).repartition(tasks_for(lines), "order_number").distinct()
     baskets = bought.join(orders.select("order_number"), "order_number", "left_semi").checkpoint()
     sizes = baskets.groupBy("order_number").count()
-    pair_count = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    pair_count = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0] or 0
     tasks = tasks_for(baskets, int(pair_count))
     part = F.pmod(F.xxhash64("companion_code"), F.lit(SLICES)).alias("__part")
     held = baskets.groupBy(CODE).agg(F.count(F.lit(1)).alias("__orders"))
     total = baskets.select("order_number").distinct().agg(F.count(F.lit(1))).scalar()
     pairs = (
         baskets.join(baskets.withColumnRenamed(CODE, "companion_code"), "order_number")
-        .filter(F.col(CODE) < F.col("companion_code"))
+        .filter(F.col(CODE) != F.col("companion_code"))
         .select(CODE, "companion_code", part)
         .repartition(tasks, CODE, "__part")
         .groupBy(CODE, "companion_code", "__part")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
     )
-    both_ways = pairs.select(
-        "pair_orders",
-        F.inline(
-            F.array(
-                F.struct(F.col(CODE).alias(CODE), F.col("companion_code").alias("companion_code")),
-                F.struct(F.col("companion_code").alias(CODE), F.col(CODE).alias("companion_code")),
-            )
-        ),
-    )
-    best = Window.partitionBy(CODE).orderBy(F.col("pair_orders").desc(), "companion_code")
-    chosen = both_ways.withColumn("companion_rank", F.row_number().over(best)).filter(F.col("companion_rank") <= top)
+
+    def best(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("pair_orders").desc(), "companion_code"))
+
+    first = pairs.withColumn("__rank", best(CODE, "__part")).filter(F.col("__rank") <= top).drop("__rank", "__part")
+    chosen = first.repartition(tasks, CODE).withColumn("companion_rank", best(CODE)).filter(F.col("companion_rank") <= top)
     confidence = F.col("pair_orders") / F.col("product_orders")
     return (
         chosen.join(held.withColumnRenamed("__orders", "product_orders"), CODE)
