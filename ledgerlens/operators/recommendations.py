@@ -6,10 +6,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.best_scores import ROUNDING, best_of_block
 from ledgerlens.sources.storage import ensure_checkpoint_dir, new_run_dir, read_snapshot, write_snapshot
 
 CUSTOMER, PRODUCT = "customer_number", "product_code"
 RATINGS_PER_BLOCK = 2_000_000
+PRODUCTS_PER_BLOCK, CUSTOMERS_PER_GROUP = 65_536, 16_384
 
 
 def split_ratings(ratings: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -55,12 +57,48 @@ def rated_products(learned: DataFrame) -> DataFrame:
     return _stored(latest.join(products, PRODUCT).join(customers, CUSTOMER), "rated-products")
 
 
+def _search(customers: DataFrame, products: DataFrame, group: int) -> DataFrame:
+    """Search for each row of ``customers`` the ``block`` of products that it names, ``group`` customers at a time."""
+    slices = customers.groupBy("block").agg(F.ceil(F.count("*") / group).cast("int").alias("slices"))
+    key = ["block", "slice"]
+    customers = customers.join(slices, "block").withColumn("slice", F.pmod("customer", "slices")).drop("slices")
+    copies = slices.select("block", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    products = products.join(copies, "block")
+    found = customers.groupBy(*key).cogroup(products.groupBy(*key)).applyInArrow(
+        best_of_block, "customer int, places array<int>, ratings array<float>, least float"
+    )
+    return _stored(found, "best-products")
+
+
+def best_products(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``customer``, ``place`` and ``rating`` of at least the ``wanted`` products with the highest scores per customer.
+
+    Both sides have their factors in ``features``. Everybody is scored against the block of products
+    with the longest factors; further blocks only with the customers for whom they may hold a better
+    product than those found. So the result is exact, and most pairs are never scored.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    products = numbered(products.withColumn("length", length), [F.desc("length"), F.asc("place")], "at")
+    products = products.withColumn("block", F.floor(F.col("at") / PRODUCTS_PER_BLOCK).cast("int"))
+    group = min(CUSTOMERS_PER_GROUP, customers.count() // customers.sparkSession.sparkContext.defaultParallelism + 1)
+    start = customers.withColumns({"block": F.lit(0), "least": F.lit(float("-inf")).cast("float")})
+    first = _search(start, products, group)
+    # One row per block of products.
+    others = products.filter("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
+    more = customers.join(first.select("customer", "least"), "customer").join(
+        others, length * F.col("longest") * ROUNDING > F.col("least")
+    )
+    found = first.union(_search(_stored(more.drop("longest"), "further-blocks"), products, group))
+    found = found.select("customer", F.explode(F.arrays_zip("places", "ratings")).alias("r"))
+    return found.select("customer", F.col("r.places").alias("place"), F.col("r.ratings").alias("rating"))
+
+
 def recommend_products(rated: DataFrame, top: int = 10, *, factors: int = 16, seed: int = 7) -> DataFrame:
     """The ``top`` products per customer that they haven't rated, by a factorisation of ``rated``.
 
     Three stars and more speak for a product, fewer against it, the more so the farther from 2.5.
-    Customers are scored against the products block by block. One who rated n products gets
-    between ``top`` + n and ``top`` + 2n candidates, so ``top`` are left after taking out the rated ones.
+    One who rated n products gets at least ``top`` + n candidates, the best of all products, so ``top``
+    are left after taking out the rated ones.
     """
     spark = rated.sparkSession
     if rated.isEmpty():
@@ -73,14 +111,10 @@ def recommend_products(rated: DataFrame, top: int = 10, *, factors: int = 16, se
     )
     model = als.fit(rated.select("customer", "place", (F.col("stars") - 2.5).cast("float").alias("liking")))
 
-    # Customers by the power of two that covers the number of products they rated.
-    customers = rated.groupBy("customer").count().withColumn("power", F.ceil(F.log2("count")).cast("int"))
-    customers = _stored(customers, "rating-customers")
-    candidates = None
-    for power in range(customers.agg(F.max("power")).first()[0] + 1):
-        some = model.recommendForUserSubset(customers.filter(F.col("power") == power), top + (1 << power))
-        candidates = some if candidates is None else candidates.union(some)
-    candidates = candidates.select("customer", F.explode("recommendations").alias("r")).select("customer", "r.place", "r.rating")
+    # Rounded up to a power of two, so that customers who want equally many are scored together.
+    wanted = (top + F.pow(2, F.ceil(F.log2(F.count("*"))))).cast("int").alias("wanted")
+    customers = model.userFactors.withColumnRenamed("id", "customer").join(rated.groupBy("customer").agg(wanted), "customer")
+    candidates = best_products(_stored(customers, "tastes"), model.itemFactors.withColumnRenamed("id", "place"))
     new = candidates.join(rated.select("customer", "place"), ["customer", "place"], "left_anti")
     best = Window.partitionBy("customer").orderBy(F.desc("rating"), "place")
     new = new.withColumn("recommendation_rank", F.row_number().over(best)).filter(F.col("recommendation_rank") <= top)
