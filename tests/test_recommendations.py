@@ -3,11 +3,13 @@
 import datetime
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.jobs import models
 from ledgerlens.operators import recommendations
+from ledgerlens.operators.best_scores import best_in_strips
 from ledgerlens.sources import SCHEMAS, read_table
 
 
@@ -77,3 +79,32 @@ def test_no_ratings_give_no_recommendations(spark):
     recommended = recommendations.recommend_products(rated)
     assert recommended.count() == 0
     assert recommendations.recommendation_hits(recommended, rated, held_out).first().test_cases == 0
+
+
+def test_best_products_are_those_of_scoring_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 50)
+    rng = np.random.default_rng(1)
+    # made-up factors; customer 0 has no taste, so every product scores 0
+    tastes = rng.normal(size=(60, 4)).astype("float32") * (np.arange(60) > 0)[:, None]
+    products = (rng.normal(size=(400, 4)) * rng.pareto(2, size=(400, 1))).astype("float32")
+    wanted = [300 if i == 7 else 12 for i in range(60)]
+    customers = [(i, row.tolist(), n) for i, (row, n) in enumerate(zip(tastes, wanted))]
+    found = recommendations.best_products(
+        spark.createDataFrame(customers, "customer int, features array<float>, wanted int"),
+        spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(products)], "place int, features array<float>"),
+    ).toPandas()
+    assert not found.duplicated(["customer", "place"]).any()
+    for customer, own in found.groupby("customer"):
+        best = np.sort(products @ tastes[customer])[::-1][: wanted[customer]]
+        assert np.allclose(own.rating.sort_values(ascending=False)[: wanted[customer]], best, atol=1e-5)
+    assert found.customer.nunique() == 60
+
+
+def test_products_that_cannot_be_among_the_best_are_not_scored():
+    products = np.full((5000, 2), np.nan, dtype="float32")  # a score with one of the short ones would be NaN
+    products[:600] = [[3, k / 600] for k in range(600)]
+    lengths = np.where(np.arange(5000) < 1024, 3.2, 0.1)
+    products[600:1024] = 0
+    tastes = np.array([[1, 1], [2, 0]], dtype="float32")
+    scores, places = best_in_strips(tastes, np.full(2, -np.inf, dtype="float32"), 10, products, lengths)
+    assert sorted(places[0]) == list(range(590, 600)) and (scores[1] == 6).all()
