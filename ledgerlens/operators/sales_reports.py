@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.tasks import join_sliced, tasks_for
+
 
 def customer_retention_cohorts(orders: DataFrame) -> DataFrame:
     """Per cohort and span of months, how many of its customers ordered in that span.
@@ -39,6 +41,7 @@ def customer_retention_cohorts(orders: DataFrame) -> DataFrame:
 
 
 DIMENSIONS = ["product_line", "sales_rep", "country", "month"]
+SUMS = ["revenue", "total_quantity", "order_count", "customer_count"]
 
 
 def sales_cube(products: DataFrame, lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -46,51 +49,59 @@ def sales_cube(products: DataFrame, lines: DataFrame, orders: DataFrame, custome
 
     ``level`` names the subset. An order has one month and one customer, who has one representative
     and one country; so a subset's orders and customers can only repeat over product lines and
-    months. Each is marked where it comes first in that respect, and the marks add up like revenue.
+    months. Those two are summed up within each customer, where an order counts once and the customer
+    is one; after that all counts add up like revenue. Rows are dealt to as many tasks as there are
+    lines for, and each further dimension is summed up from the subtotals before it.
     """
+    tasks = tasks_for(lines)
+
+    def summed(rows: DataFrame, key: list[str]) -> DataFrame:
+        return rows.repartition(tasks, *key).groupBy(*key).agg(*(F.sum(c).alias(c) for c in SUMS))
+
     line_of = products.filter("product_code IS NOT NULL").groupBy("product_code").agg(F.min("product_line").alias("product_line"))
     revenue = F.sum(F.col("quantity_ordered").cast("decimal(18,0)") * F.col("price_each")).cast("decimal(38,2)").alias("revenue")
-    # Sum the lines per order and code before any join.
-    sold = lines.groupBy("order_number", "product_code").agg(revenue, F.sum("quantity_ordered").alias("total_quantity"))
-    sold = sold.join(line_of, "product_code").groupBy("order_number", "product_line").agg(
-        F.sum("revenue").alias("revenue"), F.sum("total_quantity").alias("total_quantity")
-    )
-    accounts = customers.select("customer_number", F.col("sales_rep_employee_number").alias("sales_rep"), "country")
+    sold = lines.select("order_number", "product_code", "quantity_ordered", "price_each")
+    sold = join_sliced(sold, line_of, "product_code", "order_number", tasks).repartition(tasks, "order_number")
+    sold = sold.groupBy("order_number", "product_line").agg(revenue, F.sum("quantity_ordered").alias("total_quantity"))
     dated = orders.select("order_number", "customer_number", F.trunc("order_date", "month").alias("month"))
     in_order = Window.partitionBy("order_number")
-    sales = sold.join(dated, "order_number").join(accounts, "customer_number")
-    sales = sales.withColumn("first_line", (F.col("product_line") == F.min("product_line").over(in_order)).cast("int"))
-    rows = sales.groupBy("customer_number", *DIMENSIONS).agg(
+    sales = sold.join(dated, "order_number").withColumn(
+        "first_line", (F.col("product_line") == F.min("product_line").over(in_order)).cast("int")
+    )
+    own = ["customer_number", "product_line", "month"]
+    sales = sales.repartition(tasks, *own).groupBy(*own).agg(
         F.sum("revenue").alias("revenue"), F.sum("total_quantity").alias("total_quantity"),
         F.count("*").alias("orders_by_line"), F.sum("first_line").alias("orders"),
     )
 
-    def first(over: list[str], among: list[str]) -> Column:
-        """1 for the first of a customer's rows with these values ``over``, in the order of ``among``."""
-        window = Window.partitionBy("customer_number", *over).orderBy(*among)
-        return (F.row_number().over(window) == 1).cast("int")
-
-    rows = rows.withColumns({
-        "customers_by_line": first(["product_line"], ["month"]),
-        "customers_by_month": first(["month"], ["product_line"]),
-        "customers": first([], ["month", "product_line"]),
+    accounts = customers.select("customer_number", F.col("sales_rep_employee_number").alias("sales_rep"), "country")
+    sales = sales.repartition(tasks, "customer_number").join(accounts, "customer_number")
+    subsets = [F.struct(F.lit(line).alias("by_line"), F.lit(month).alias("by_month")) for line in (True, False) for month in (True, False)]
+    sales = sales.select("*", F.inline(F.array(*subsets))).withColumns({
+        "product_line": F.when(F.col("by_line"), F.col("product_line")),
+        "month": F.when(F.col("by_month"), F.col("month")),
+        "order_count": F.when(F.col("by_line"), F.col("orders_by_line")).otherwise(F.col("orders")),
     })
-    sums = ["revenue", "total_quantity", "orders_by_line", "orders", "customers_by_line", "customers_by_month", "customers"]
-    cells = rows.groupBy(*DIMENSIONS).agg(*(F.sum(c).alias(c) for c in sums), F.count("*").alias("customers_by_both"))
-    inside = {d: F.grouping(d) == 0 for d in DIMENSIONS}
-    cube = cells.cube(*DIMENSIONS).agg(
-        *(F.sum(c).alias(c) for c in [*sums, "customers_by_both"]),
-        F.concat_ws(",", *(F.when(is_in, F.lit(d)) for d, is_in in inside.items())).alias("level"),
-        inside["product_line"].alias("by_line"), inside["month"].alias("by_month"),
-    )
-    by_line, by_month = F.col("by_line"), F.col("by_month")
-    counted = F.when(by_line & by_month, F.col("customers_by_both")).when(by_line, F.col("customers_by_line"))
-    return cube.select(
-        "level", *DIMENSIONS, F.col("revenue").cast("decimal(38,2)").alias("revenue"), "total_quantity",
-        F.when(by_line, F.col("orders_by_line")).otherwise(F.col("orders")).alias("order_count"),
-        counted.when(by_month, F.col("customers_by_month")).otherwise(F.col("customers")).alias("customer_count"),
+    cell = ["by_line", "by_month", *DIMENSIONS]
+    per_customer = sales.groupBy("customer_number", *cell).agg(
+        *(F.sum(c).alias(c) for c in SUMS[:3]), F.lit(1).alias("customer_count")
     )
 
+    cells = summed(per_customer, cell)
+    by_rep = summed(cells, [c for c in cell if c != "country"])
+    by_country = summed(cells, [c for c in cell if c != "sales_rep"])
+    neither = summed(by_rep, [c for c in cell if c not in ("sales_rep", "country")])
+
+    def named(rows: DataFrame) -> DataFrame:
+        inside = {"product_line": F.col("by_line"), "month": F.col("by_month")}
+        inside |= {d: F.lit(d in rows.columns) for d in ("sales_rep", "country")}
+        level = F.concat_ws(",", *(F.when(inside[d], F.lit(d)) for d in DIMENSIONS)).alias("level")
+        missing = {"sales_rep": "bigint", "country": "string"}
+        values = [F.col(d) if d in rows.columns else F.lit(None).cast(missing[d]).alias(d) for d in DIMENSIONS]
+        return rows.select(level, *values, *SUMS)
+
+    return named(cells).union(named(by_rep)).union(named(by_country)).union(named(neither))
+
 
 def just_in_time_replay(products: DataFrame, lines: DataFrame, orders: DataFrame, level: int = 1000) -> DataFrame:
     """The deliveries that each product would have taken if stock were only replenished when it runs short.

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from ledgerlens.operators import forecast, inventory, stock_planning, tasks
+from ledgerlens.operators import forecast, inventory, sales_reports, stock_planning, tasks
 
 
 @pytest.fixture
@@ -68,3 +68,22 @@ def test_product_line_sales_are_dealt_by_lines(spark, order_book, monkeypatch):
     rows, most = most_tasks(spark, lambda: inventory.product_line_sales(products, lines).collect())
     assert most >= 41
     assert sorted(map(tuple, rows)) == [("line 0", 100, 402), ("line 1", 100, 400)]
+
+
+def test_sales_cube_is_dealt_by_lines(spark, order_book, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    products, lines, orders = order_book
+    orders = orders.selectExpr("*", "order_number % 5 AS customer_number")
+    # made-up customers: two of them have no representative
+    accounts = [(n, n if n > 1 else None, f"country {n % 2}") for n in range(5)]
+    accounts = spark.createDataFrame(accounts, "customer_number bigint, sales_rep_employee_number bigint, country string")
+    rows, most = most_tasks(spark, lambda: sales_reports.sales_cube(products, lines, orders, accounts).collect())
+    assert most >= 41
+    found = {tuple(r)[:5]: (int(r.revenue), r.total_quantity, r.order_count, r.customer_count) for r in rows}
+    assert len(found) == len(rows)
+    january, february = datetime.date(2024, 1, 1), datetime.date(2024, 2, 1)
+    assert found[("", None, None, None, None)] == (2002, 802, 100, 5)
+    assert found[("product_line", "line 0", None, None, None)] == (802, 402, 100, 5)
+    assert found[("sales_rep", None, None, None, None)] == (802, 322, 40, 2)
+    assert found[("country,month", None, None, "country 1", february)] == (402, 162, 20, 2)
+    assert found[("product_line,sales_rep,country,month", "line 1", 3, "country 1", january)] == (120, 40, 10, 1)
